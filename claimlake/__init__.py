@@ -13,3 +13,11 @@ folder of input tables.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming", "queries"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's Python functions (pandas UDFs, mapInPandas bodies) to the
+# executors by value, so Python workers do not need the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

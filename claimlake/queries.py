@@ -12,10 +12,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.operators import enrich, ledger, registry, reports, search
-from claimlake.plans import consolidation, publishing
+from claimlake.operators import analytics, enrich, ledger, portal, registry, reports, search
+from claimlake.plans import consolidation, ingestion, publishing
 from claimlake.session import job_folder
-from claimlake.sources import tables
+from claimlake.sources import archives, delimited, tables
 
 
 def _stable_run_id(base_dir: str) -> str:
@@ -243,3 +243,183 @@ def request_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_top_search_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty most frequent search terms of the request log."""
     return search.approx_top_terms(tables.api_requests(spark, base_dir))
+
+
+# Statement-line quality --------------------------------------------------------
+
+def duplicate_ledger_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statement lines delivered more than once with identical content."""
+    return ledger.duplicate_lines(tables.ledger_lines(spark, base_dir))
+
+
+def ledger_amount_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per statement file, counts of usable, negative, missing and unreadable balances."""
+    return ledger.amount_quality(tables.ledger_lines(spark, base_dir))
+
+
+def late_statement_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expense lines received more than 90 days after their quarter ended."""
+    return ledger.late_lines(tables.ledger_lines(spark, base_dir))
+
+
+def expense_by_account_code(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim expenses per account code and quarter."""
+    return ledger.totals_by_account_code(tables.ledger_lines(spark, base_dir))
+
+
+def audit_sample_ledger_lines(spark: SparkSession, base_dir: str, k: int = 5,
+                              seed: int = 17) -> DataFrame:
+    """A seeded uniform random sample of up to k expense lines per registration."""
+    return ledger.audit_sample(tables.ledger_lines(spark, base_dir), k, seed)
+
+
+# Analyses ------------------------------------------------------------------------
+
+def quarter_over_quarter_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change of each quarterly total against the preceding calendar quarter."""
+    return analytics.quarter_over_quarter(quarterly_totals(spark, base_dir))
+
+
+def cumulative_operator_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running total per registration across its quarters in time order."""
+    return analytics.cumulative(quarterly_totals(spark, base_dir))
+
+
+def operator_quarter_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarters reported, first and last quarter and gaps per registration."""
+    return analytics.coverage(quarterly_totals(spark, base_dir))
+
+
+def approx_distinct_operators_per_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct registrations with claim lines per quarter."""
+    return analytics.approx_operators_per_quarter(tables.ledger_lines(spark, base_dir))
+
+
+def approx_expense_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of quarterly totals per quarter."""
+    return analytics.approx_quantiles(quarterly_totals(spark, base_dir))
+
+
+def quarterly_expense_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim expenses per state and quarter over registrations with a valid tax id."""
+    return analytics.by_state_and_quarter(enriched_quarterly_expenses(spark, base_dir))
+
+
+def cnpj_root_group_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim expenses per company group (first eight tax-id digits)."""
+    enriched = enrich.enriched_totals(quarterly_totals(spark, base_dir),
+                                      merge_operator_registry(spark, base_dir),
+                                      extra=["cnpj_digits"])
+    return analytics.by_cnpj_root(enriched)
+
+
+def modality_expense_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim expenses per operator category and each category's share."""
+    enriched = enrich.enriched_totals(quarterly_totals(spark, base_dir),
+                                      merge_operator_registry(spark, base_dir),
+                                      extra=["modalidade"])
+    return analytics.modality_share(enriched)
+
+
+def orphan_ledger_operators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registrations with claim totals that no registry record matches."""
+    return analytics.orphans(quarterly_totals(spark, base_dir),
+                             tables.operator_registry(spark, base_dir))
+
+
+def operators_without_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current registrations with no claim-expense total at all."""
+    return analytics.without_expenses(merge_operator_registry(spark, base_dir),
+                                      quarterly_totals(spark, base_dir))
+
+
+def stage_row_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts at each stage of the flagship job."""
+    from pyspark.sql import functions as F
+    lines = tables.ledger_lines(spark, base_dir)
+    current = merge_operator_registry(spark, base_dir)
+    expense = ledger.expense_lines(lines)
+    totals = ledger.quarterly_totals(lines)
+    joined = totals.join(current, totals["registro_ans"] == current["registro_operadora"])
+    enriched = enrich.enriched_totals(totals, current)
+    grouped = enriched.where(F.col("razao_social").isNotNull() & F.col("uf").isNotNull())
+    stats = enrich.operator_stats_raw(enriched)
+    return analytics.stage_counts([
+        ("ledger_lines", lines), ("expense_lines", expense),
+        ("dated_lines", ledger.counted_lines(lines)), ("quarterly_totals", totals),
+        ("joined", joined), ("valid_cnpj", enriched), ("grouped_input", grouped),
+        ("stats", stats)])
+
+
+# Portal ------------------------------------------------------------------------
+
+def extract_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every link of every stored listing page in document order."""
+    return portal.links(tables.portal_pages(spark, base_dir))
+
+
+def classify_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listing link tagged as year folder, quarter folder, zip, csv or other."""
+    return portal.classified_links(tables.portal_pages(spark, base_dir))
+
+
+def resolve_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listing link as an absolute URL against its page."""
+    return portal.resolved_links(tables.portal_pages(spark, base_dir))
+
+
+def find_registry_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per listing page, the absolute URL of its first CSV link."""
+    return portal.first_csv_links(tables.portal_pages(spark, base_dir))
+
+
+def discover_latest_archives(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """Per crawl root, its newest n statement archives."""
+    return portal.latest_archives(tables.portal_pages(spark, base_dir), n)
+
+
+def extract_archive_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Member files of every fetched ZIP; unreadable archives give one error row."""
+    return archives.expand_archives(tables.portal_files(spark, base_dir))
+
+
+def relevant_member_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive members that look like claim-expense files by name and extension."""
+    return archives.relevant_members(extract_archive_members(spark, base_dir))
+
+
+def archive_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fetched archive: readable, member count and top-level CSV count."""
+    return archives.integrity(extract_archive_members(spark, base_dir))
+
+
+def scan_ledger_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statement lines of every top-level CSV in every readable archive."""
+    return delimited.statement_rows(extract_archive_members(spark, base_dir))
+
+
+def load_registry_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of every downloaded registry CSV as text."""
+    return delimited.registry_rows(tables.portal_files(spark, base_dir))
+
+
+def normalize_registry_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per registry CSV: stripped header names and the id column."""
+    return delimited.registry_headers(tables.portal_files(spark, base_dir))
+
+
+def ingest_statement_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingestion job: each root's newest three archives landed as statement rows."""
+    folder = job_folder(spark, "ingestion", _stable_run_id(base_dir))
+    return ingestion.ingest(tables.portal_pages(spark, base_dir),
+                            tables.portal_files(spark, base_dir),
+                            f"{folder}/landed", f"{folder}/problems")
+
+
+def consolidate_landed_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consolidation over the statement rows landed from the newest archives."""
+    folder = job_folder(spark, "landed_consolidation", _stable_run_id(base_dir))
+    landed = ingestion.ingest(tables.portal_pages(spark, base_dir),
+                              tables.portal_files(spark, base_dir),
+                              f"{folder}/landed", f"{folder}/problems")
+    return ingestion.consolidate_landed(landed, f"{folder}/quarterly_stage")
