@@ -423,3 +423,54 @@ def consolidate_landed_archives(spark: SparkSession, base_dir: str) -> DataFrame
                               tables.portal_files(spark, base_dir),
                               f"{folder}/landed", f"{folder}/problems")
     return ingestion.consolidate_landed(landed, f"{folder}/quarterly_stage")
+
+
+# Incremental and streaming jobs --------------------------------------------------
+
+def incremental_ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarterly totals kept current by resumable batches of newly arrived lines."""
+    from claimlake.streaming.incremental import incremental_ingest
+    return incremental_ingest(tables.ledger_lines(spark, base_dir),
+                              job_folder(spark, "incremental_ledger_ingest"))
+
+
+def stream_quarterly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming: quarterly totals per registration maintained as lines arrive."""
+    from claimlake.streaming import jobs
+    folder = job_folder(spark, "stream_quarterly_totals")
+    lines = jobs.read_stream(spark, tables.table_path(base_dir, "ledger_lines"))
+    return jobs.quarterly_totals_stream(lines, f"{folder}/table", f"{folder}/checkpoint")
+
+
+def stream_late_line_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming: totals split into on-time and late arrivals; late lines set aside."""
+    from claimlake.streaming import jobs
+    folder = job_folder(spark, "stream_late_line_split")
+    lines = jobs.read_stream(spark, tables.table_path(base_dir, "ledger_lines"))
+    return jobs.late_split_stream(lines, f"{folder}/table", f"{folder}/late_lines",
+                                  f"{folder}/checkpoint")
+
+
+def stream_registry_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming: registry snapshots merged into one current record per id."""
+    from claimlake.streaming import jobs
+    folder = job_folder(spark, "stream_registry_upserts")
+    snapshots = jobs.read_stream(spark, tables.table_path(base_dir, "operator_registry"))
+    return jobs.registry_upsert_stream(snapshots, f"{folder}/table", f"{folder}/checkpoint")
+
+
+def stream_request_counts_by_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming: requests per route in one-minute windows."""
+    from claimlake.streaming import jobs
+    folder = job_folder(spark, "stream_request_counts_by_minute")
+    requests = jobs.read_stream(spark, tables.table_path(base_dir, "api_requests"))
+    return jobs.request_counts_stream(requests, f"{folder}/table", f"{folder}/checkpoint")
+
+
+def stream_operator_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming: per-operator statistics kept current from lines and registry changes."""
+    from claimlake.streaming import jobs
+    folder = job_folder(spark, "stream_operator_stats")
+    lines = jobs.read_stream(spark, tables.table_path(base_dir, "ledger_lines"))
+    snapshots = jobs.read_stream(spark, tables.table_path(base_dir, "operator_registry"))
+    return jobs.operator_stats_stream(lines, snapshots, f"{folder}/tables", f"{folder}/checkpoint")
