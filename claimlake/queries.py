@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlake.operators import analytics, enrich, ledger, portal, registry, reports, search
 from claimlake.plans import consolidation, ingestion, publishing
@@ -335,7 +336,6 @@ def operators_without_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_row_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts at each stage of the flagship job."""
-    from pyspark.sql import functions as F
     lines = tables.ledger_lines(spark, base_dir)
     current = merge_operator_registry(spark, base_dir)
     expense = ledger.expense_lines(lines)
@@ -474,3 +474,47 @@ def stream_operator_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = jobs.read_stream(spark, tables.table_path(base_dir, "ledger_lines"))
     snapshots = jobs.read_stream(spark, tables.table_path(base_dir, "operator_registry"))
     return jobs.operator_stats_stream(lines, snapshots, f"{folder}/tables", f"{folder}/checkpoint")
+
+
+# Registry graph and models ------------------------------------------------------
+
+def operator_name_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registrations grouped transitively by shared valid tax-id root or cleaned name."""
+    from claimlake.operators.groups import name_groups
+    from claimlake.session import checkpoint_root
+    checkpoint_root(spark)
+    return name_groups(merge_operator_registry(spark, base_dir))
+
+
+def forecast_next_quarter_expense(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-quarter (2025 Q4) forecast per registration from its history up to 2025 Q3."""
+    from claimlake.operators.models import forecast_next_quarter
+    return forecast_next_quarter(quarterly_totals(spark, base_dir))
+
+
+def expense_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Robust anomaly score of every registration-quarter against its own history,
+    with the registration's current name and state."""
+    from claimlake.operators.models import anomaly_scores
+    scores = anomaly_scores(quarterly_totals(spark, base_dir))
+    names = merge_operator_registry(spark, base_dir).select(
+        F.col("registro_operadora").alias("registro_ans"), "razao_social", "uf")
+    return scores.join(names, "registro_ans", "left")
+
+
+def operator_cost_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Peer groups of registrations by the quarterly shape of their claim expenses."""
+    from claimlake.operators.models import cost_clusters
+    clusters = cost_clusters(quarterly_totals(spark, base_dir))
+    names = merge_operator_registry(spark, base_dir).select(
+        F.col("registro_operadora").alias("registro_ans"), "razao_social", "uf")
+    return clusters.join(names, "registro_ans", "left")
+
+
+def full_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entry point: ingestion, consolidation, enrichment and publishing end to end."""
+    from claimlake.plans.refresh import full_refresh
+    return full_refresh(tables.portal_pages(spark, base_dir), tables.portal_files(spark, base_dir),
+                        tables.operator_registry(spark, base_dir),
+                        tables.ledger_lines(spark, base_dir),
+                        job_folder(spark, "full_refresh"))
