@@ -117,12 +117,15 @@ def search_requests(requests: DataFrame) -> DataFrame:
 
 def _grams(text: Column) -> Column:
     """Every distinct substring of length 1 to GRAM of ``text``."""
+    def take(size: int):
+        return lambda start: text.substr(start, F.lit(size))
+
     n = F.length(text)
     parts = []
     for size in range(1, GRAM + 1):
         starts = F.when(n >= size, F.sequence(F.lit(1), n - size + 1)).otherwise(
             F.array().cast("array<int>"))
-        parts.append(F.transform(starts, lambda i, s=size: text.substr(i, F.lit(s))))
+        parts.append(F.transform(starts, take(size)))
     return F.flatten(F.array(*parts))
 
 
