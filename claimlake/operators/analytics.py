@@ -129,3 +129,51 @@ def stage_counts(stages: list[tuple[str, DataFrame]]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect) over the quarterly totals of the statement lines.
+
+def _over_totals(body: str) -> str:
+    from claimlake.operators.ledger import QUARTERLY_TOTALS_SQL
+    return f"WITH totals AS ({QUARTERLY_TOTALS_SQL})\n{body}"
+
+
+QUARTER_OVER_QUARTER_SQL = _over_totals("""
+SELECT t.registro_ans, t.ano, t.trimestre, t.valor_despesas, p.valor_despesas AS previous,
+       CAST(t.valor_despesas - p.valor_despesas AS DECIMAL(28,2)) AS change,
+       CASE WHEN p.valor_despesas <> 0
+            THEN CAST(t.valor_despesas - p.valor_despesas AS DOUBLE) / CAST(p.valor_despesas AS DOUBLE)
+       END AS change_ratio
+FROM totals t LEFT JOIN totals p
+  ON p.registro_ans = t.registro_ans
+ AND p.ano * 4 + p.trimestre = t.ano * 4 + t.trimestre - 1
+""")
+
+CUMULATIVE_SQL = _over_totals("""
+SELECT registro_ans, ano, trimestre, valor_despesas,
+       CAST(sum(valor_despesas) OVER (PARTITION BY registro_ans ORDER BY ano, trimestre
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS cumulative
+FROM totals
+""")
+
+COVERAGE_SQL = _over_totals("""
+SELECT registro_ans, count(*) AS quarters,
+       CAST(floor(min(ano * 4 + trimestre - 1) / 4) AS BIGINT) || 'Q' || (min(ano * 4 + trimestre - 1) % 4 + 1) AS first_quarter,
+       CAST(floor(max(ano * 4 + trimestre - 1) / 4) AS BIGINT) || 'Q' || (max(ano * 4 + trimestre - 1) % 4 + 1) AS last_quarter,
+       max(ano * 4 + trimestre) - min(ano * 4 + trimestre) + 1 - count(*) AS missing_quarters
+FROM totals GROUP BY registro_ans
+""")
+
+ORPHANS_SQL = _over_totals("""
+SELECT registro_ans, count(*) AS quarters, CAST(sum(valor_despesas) AS DECIMAL(28,2)) AS valor_despesas
+FROM totals
+WHERE registro_ans NOT IN (SELECT registro_operadora FROM operator_registry)
+GROUP BY registro_ans
+""")
+
+WITHOUT_EXPENSES_SQL = _over_totals("""
+SELECT registro_operadora, cnpj, razao_social, uf
+FROM operator_registry
+WHERE registro_operadora NOT IN (SELECT registro_ans FROM totals)
+QUALIFY row_number() OVER (PARTITION BY registro_operadora ORDER BY snapshot_at DESC) = 1
+""")

@@ -192,3 +192,55 @@ FROM ({_COUNTED_LINES}) AS counted
 WHERE reg_ans IS NOT NULL AND ano IS NOT NULL AND trimestre IS NOT NULL
 GROUP BY reg_ans, ano, trimestre
 """
+
+DUPLICATE_LINES_SQL = """
+SELECT file_name, line_no, data, reg_ans, cd_conta_contabil, descricao, vl_saldo_inicial,
+       vl_saldo_final, count(*) AS copies, count(DISTINCT received_at) AS arrivals
+FROM ledger_lines
+GROUP BY file_name, line_no, data, reg_ans, cd_conta_contabil, descricao, vl_saldo_inicial,
+         vl_saldo_final
+HAVING count(*) > 1
+"""
+
+AMOUNT_QUALITY_SQL = r"""
+WITH c AS (
+  SELECT file_name,
+    regexp_replace(vl_saldo_final, '^\s+|\s+$', '', 'g') AS t,
+    replace(regexp_replace(vl_saldo_final, '^\s+|\s+$', '', 'g'), ',', '.') AS n
+  FROM ledger_lines)
+SELECT file_name,
+  CASE WHEN t IS NULL OR t = '' THEN 'missing'
+       WHEN regexp_full_match(t, '-?[0-9]{1,3}(\.[0-9]{3})+,[0-9]+') THEN 'thousands_separator'
+       WHEN NOT regexp_full_match(n, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN 'not_a_number'
+       WHEN starts_with(n, '-') AND regexp_matches(regexp_replace(n, '[eE].*$', ''), '[1-9]')
+            THEN 'negative'
+       ELSE 'valid' END AS amount_class,
+  count(*) AS lines
+FROM c GROUP BY 1, 2
+"""
+
+LATE_LINES_SQL = f"""
+WITH d AS (
+  SELECT file_name, line_no, received_at, reg_ans,
+         CAST(year({_BALANCE_DAY}) AS INTEGER) AS ano,
+         CAST(quarter({_BALANCE_DAY}) AS INTEGER) AS trimestre
+  FROM ledger_lines WHERE {_EXPENSE_PREDICATE}),
+e AS (
+  SELECT *, (epoch_us(received_at) - epoch_us(
+      make_timestamptz(CASE WHEN trimestre = 4 THEN ano + 1 ELSE ano END,
+                       CASE WHEN trimestre = 4 THEN 1 ELSE trimestre * 3 + 1 END, 1, 0, 0, 0,
+                       'UTC'))) AS elapsed
+  FROM d WHERE ano IS NOT NULL AND trimestre IS NOT NULL)
+SELECT file_name, line_no, received_at, reg_ans, ano, trimestre,
+       CAST(floor(elapsed / 86400000000) AS INTEGER) AS days_late
+FROM e WHERE elapsed > 90 * 86400000000
+"""
+
+ACCOUNT_CODE_TOTALS_SQL = f"""
+SELECT cd_conta_contabil, ano, trimestre, count(*) AS lines,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS valor_despesas
+FROM ({_COUNTED_LINES}) AS counted
+WHERE ano IS NOT NULL AND trimestre IS NOT NULL
+GROUP BY cd_conta_contabil, ano, trimestre
+"""
