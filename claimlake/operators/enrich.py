@@ -77,7 +77,9 @@ def operator_stats(enriched: DataFrame) -> DataFrame:
 
 
 def stats_rows(enriched: DataFrame) -> DataFrame:
-    """Rows of the reporting table: id = rank, stripped name, cent-rounded measures."""
+    """Rows of the reporting table: id = rank, stripped name, cent-rounded
+    measures.  A measure beyond 16 integer digits does not fit and is NULL,
+    which the load rejects."""
     raw = operator_stats_raw(enriched)
     ranked = with_row_number(raw, [F.col("total_despesas").desc(), F.col("razao_social").asc(),
                                    F.col("uf").asc()], "rank")
@@ -87,5 +89,4 @@ def stats_rows(enriched: DataFrame) -> DataFrame:
         "uf",
         F.col("total_despesas").try_cast(STORED_TYPE).alias("total_despesas"),
         F.round(F.col("mean_exact"), 2).try_cast(STORED_TYPE).alias("media_trimestral"),
-        F.col("desvio_padrao").try_cast(STORED_TYPE).alias("desvio_padrao"),
-        F.col("total_despesas").alias("__total_exact"))
+        F.col("desvio_padrao").try_cast(STORED_TYPE).alias("desvio_padrao"))

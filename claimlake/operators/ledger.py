@@ -20,15 +20,20 @@ TOTAL_TYPE = "decimal(28,2)"
 LATE_AFTER_DAYS = 90
 
 
-def expense_lines(lines: DataFrame, keywords: list[str] | None = None) -> DataFrame:
-    """Lines whose description contains a claim keyword, case-insensitively.
-    NULL and empty descriptions never match; repeated lines are kept."""
-    lowered = F.lower(F.col("descricao"))
+def is_expense_description(description, keywords: list[str] | None = None):
+    """Column: the description contains a claim keyword in any case; NULL is false."""
+    lowered = F.lower(description)
     match = None
     for word in keywords or EXPENSE_KEYWORDS:
         test = lowered.contains(word.lower())
         match = test if match is None else (match | test)
-    return lines.where(F.coalesce(match, F.lit(False)))
+    return F.coalesce(match, F.lit(False))
+
+
+def expense_lines(lines: DataFrame, keywords: list[str] | None = None) -> DataFrame:
+    """Lines whose description contains a claim keyword, case-insensitively.
+    NULL and empty descriptions never match; repeated lines are kept."""
+    return lines.where(is_expense_description(F.col("descricao"), keywords))
 
 
 def with_amount(lines: DataFrame, source: str = "vl_saldo_final", name: str = "amount") -> DataFrame:
@@ -59,6 +64,21 @@ def quarterly_totals(lines: DataFrame, key: str = "reg_ans") -> DataFrame:
             .agg(F.sum("amount").cast(TOTAL_TYPE).alias("valor_despesas")))
 
 
+def line_stage_counts(lines: DataFrame) -> DataFrame:
+    """(stage, rows) for all lines, expense lines and dated expense lines with
+    an id, counted in a single pass."""
+    dated = with_year_quarter(lines)
+    expense = is_expense_description(F.col("descricao"))
+    counted = (expense & F.col("reg_ans").isNotNull() & F.col("ano").isNotNull()
+               & F.col("trimestre").isNotNull())
+    sums = dated.agg(F.count(F.lit(1)).alias("ledger_lines"),
+                     F.count_if(expense).alias("expense_lines"),
+                     F.count_if(counted).alias("dated_lines"))
+    return sums.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("stage"), F.col(name).cast("long").alias("rows"))
+        for name in ["ledger_lines", "expense_lines", "dated_lines"]])).alias("s")).select("s.*")
+
+
 def amounts_report(lines: DataFrame) -> DataFrame:
     return with_amount(lines).select("file_name", "line_no", "received_at", "vl_saldo_final",
                                      "amount")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.operators.analytics import quarter_index
+from claimlake.session import checkpoint_root
 
 # Candidate forecasters, each a per-registration aggregate of its history.
 FORECASTERS = ["naive", "mean_last4", "median_last4", "median_last8", "median_all"]
@@ -54,6 +55,10 @@ def forecast_next_quarter(totals: DataFrame, ano: int = 2025, trimestre: int = 4
     ``min_rows`` earlier quarters, using the forecaster with the lowest
     backtest error on the preceding quarters (the naive one on ties)."""
     target = ano * 4 + (trimestre - 1)
+    checkpoint_root(totals.sparkSession)
+    # Quarterly totals are read by every backtest fold and the final fit:
+    # materialise them once in the shared checkpoint folder.
+    totals = totals.checkpoint()
     errors = backtest_errors(totals, target, min_rows=min_rows).first()
     scores = {m: (errors[m] if errors and errors[m] is not None else float("inf"))
               for m in FORECASTERS}
@@ -101,6 +106,10 @@ def cost_clusters(totals: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         F.element_at(F.col("__by_q"), q) / F.when(F.col("total") > 0, F.col("total")), F.lit(0.0)))
     features = gridded.select("registro_ans", "total", "quarters",
                               array_to_vector(shape).alias("features"))
+    # K-means passes over the features once per iteration: materialise them
+    # (one small row per registration) instead of recomputing the totals.
+    checkpoint_root(totals.sparkSession)
+    features = features.checkpoint()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     return (model.transform(features)
             .select("registro_ans", F.col("cluster").cast("int").alias("cluster"), "quarters",

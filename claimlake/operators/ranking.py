@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.session import checkpoint_root
+
 _PART = "__rn_part"
 _MONO = "__rn_mono"
 _OFFSET = "__rn_offset"
@@ -29,16 +31,22 @@ def with_row_number(df: DataFrame, order_by: list[Column], name: str,
     """Add ``name`` = 1-based position of each row in ``order_by`` order, within
     ``partition_by`` groups if given.  Order keys should make rows unique.
 
-    The range exchange has a fixed partition count so that the partition ids
-    seen by the counting branch and the numbering branch are the same.
+    The range exchange has a fixed partition count, so adaptive execution
+    does not coalesce it and every tag names one range.
     """
     groups = list(partition_by or [])
     sort_keys = [F.col(g).asc_nulls_first() for g in groups] + list(order_by)
     n = num_partitions or _range_partitions(df)
+    checkpoint_root(df.sparkSession)
+    # The tags are materialised once in the shared checkpoint folder: range
+    # bounds come from sampling, and shuffle fetch order is not fixed, so two
+    # separate executions could split rows differently.  Both the counting
+    # and the numbering branch read this one copy.
     tagged = (df.repartitionByRange(n, *sort_keys)
               .sortWithinPartitions(*sort_keys)
               .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_MONO, F.monotonically_increasing_id()))
+              .withColumn(_MONO, F.monotonically_increasing_id())
+              .checkpoint())
     counts = (tagged.groupBy(_PART, *groups)
               .agg(F.count(F.lit(1)).alias("__rn_n"), F.min(_MONO).alias(_FIRST)))
     before = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(

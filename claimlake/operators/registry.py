@@ -17,18 +17,15 @@ def current_registry(snapshots: DataFrame, key: str = "registro_operadora",
                      version: str = "snapshot_at") -> DataFrame:
     """One row per registration id (compared exactly): its latest snapshot.
 
-    An aggregation keeps, per id, the record with the greatest ``snapshot_at``;
-    partial aggregation means each map task ships one candidate per id.  The
-    result does not depend on the order or batching of the snapshots, and
-    exact repeats are harmless.
+    Rows with the same id and snapshot time are exact copies, so "latest"
+    is well defined and the result does not depend on the order or batching
+    of the snapshots.  ``row_number() = 1`` is planned with a map-side group
+    limit, so each task ships at most one row per id to the shuffle, and only
+    the columns used downstream are read.
     """
-    columns = [c for c in snapshots.columns]
-    others = [c for c in columns if c != key]
-    record = F.struct(F.col(version).alias("__v"), *[F.col(c) for c in others])
-    return (snapshots.groupBy(key)
-            .agg(F.max(record).alias("__latest"))
-            .select(key, *[F.col(f"__latest.{c}").alias(c) for c in others])
-            .select(*columns))
+    latest_first = Window.partitionBy(key).orderBy(F.col(version).desc())
+    return (snapshots.withColumn("__latest", F.row_number().over(latest_first))
+            .where(F.col("__latest") == 1).drop("__latest"))
 
 
 def cnpj_checks(registry: DataFrame) -> DataFrame:

@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 from claimlake.operators.registry import operator_violations
 
 STATS_LIMITS = {"razao_social": 255, "uf": 2}
-MAX_MEASURE = 10 ** 16  # decimal(18,2) holds 16 integer digits
 
 
 class LoadRejected(Exception):
     """Raised when a load finds violations; carries them as a DataFrame."""
 
-    def __init__(self, table: str, violations: DataFrame):
+    def __init__(self, table: str, violations: DataFrame, staged: DataFrame):
         super().__init__(f"load of {table} rejected: rows break the table's limits")
         self.violations = violations
+        self.staged = staged
 
 
 def _current_marker(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -52,41 +52,44 @@ def read_published(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replace_table(rows: DataFrame, violations: DataFrame, table_path: str) -> DataFrame:
-    """Validate, then replace the table; returns the loaded table."""
+def replace_table(rows: DataFrame, check, table_path: str) -> DataFrame:
+    """Stage the rows as a new version, validate the staged copy with
+    ``check`` (rows -> violations), and make it current only when nothing is
+    violated.  The rows are computed once; a rejected version is never made
+    current and stays beside the table for inspection."""
     spark = rows.sparkSession
-    if violations.limit(1).count() > 0:
-        raise LoadRejected(table_path, violations)
     version = f"v-{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(f"{table_path}/{version}")
+    staged = spark.read.parquet(f"{table_path}/{version}")
+    violations = check(staged)
+    if violations.limit(1).count() > 0:
+        raise LoadRejected(table_path, violations, staged)
     spark.createDataFrame([(version,)], "value string").coalesce(1) \
         .write.mode("overwrite").text(f"{table_path}/_current")
-    return spark.read.parquet(f"{table_path}/{version}")
+    return staged
 
 
 def stats_violations(rows: DataFrame) -> DataFrame:
-    """Statistics rows that break a column limit; one row per (row, rule)."""
+    """Statistics rows that break a column limit; one row per (row, rule).
+    Measures that did not fit decimal(18,2) arrive as NULL."""
     def rule(name: str, broken, value) -> DataFrame:
         return rows.where(broken).select(F.col("id").cast("string").alias("id"),
                                          F.lit(name).alias("rule"),
                                          F.col(value).cast("string").alias("value"))
 
-    measures = [rule(f"{m}_too_large", F.abs(F.col(exact)) >= MAX_MEASURE, exact)
-                for m, exact in [("total_despesas", "__total_exact")]]
     out = (rule("name_too_long", F.length("razao_social") > STATS_LIMITS["razao_social"],
                 "razao_social")
            .unionByName(rule("uf_too_long", F.length("uf") > STATS_LIMITS["uf"], "uf")))
-    for m in measures:
-        out = out.unionByName(m)
+    for measure in ["total_despesas", "media_trimestral", "desvio_padrao"]:
+        out = out.unionByName(rule(f"{measure}_out_of_range", F.col(measure).isNull(), measure))
     return out
 
 
 def publish_operators(rows: DataFrame, table_path: str) -> DataFrame:
     """Load the operators table (registro_ans, cnpj, razao_social, uf)."""
-    return replace_table(rows, operator_violations(rows), table_path)
+    return replace_table(rows, operator_violations, table_path)
 
 
 def publish_stats(rows: DataFrame, table_path: str) -> DataFrame:
     """Load the statistics table; ids are numbered from 1 on every load."""
-    checked = rows
-    return replace_table(checked.drop("__total_exact"), stats_violations(checked), table_path)
+    return replace_table(rows, stats_violations, table_path)

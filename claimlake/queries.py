@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlake.operators import analytics, enrich, ledger, portal, registry, reports, search
 from claimlake.plans import consolidation, ingestion, publishing
-from claimlake.session import job_folder
+from claimlake.session import checkpoint_root, job_folder
 from claimlake.sources import archives, delimited, tables
 
 
@@ -110,7 +110,7 @@ def operator_expense_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def expense_stats_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rows the statistics table is loaded with (no side effects)."""
-    return enrich.stats_rows(enriched_quarterly_expenses(spark, base_dir)).drop("__total_exact")
+    return enrich.stats_rows(enriched_quarterly_expenses(spark, base_dir))
 
 
 # Reports -----------------------------------------------------------------------
@@ -165,13 +165,12 @@ def quarantine_bad_ledger_lines(spark: SparkSession, base_dir: str) -> DataFrame
 # Published tables --------------------------------------------------------------
 
 def _publish(load, rows: DataFrame, table_path: str) -> DataFrame:
-    """Run a validated load; the rows offered to the table are returned either
-    way (a rejected load leaves the previous table in place)."""
+    """Run a validated load and return the rows it staged; a rejected load
+    leaves the previous table current and its staged rows unused."""
     try:
-        load(rows, table_path)
-    except publishing.LoadRejected:
-        pass
-    return rows
+        return load(rows, table_path)
+    except publishing.LoadRejected as rejected:
+        return rejected.staged
 
 
 def publish_operators_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,8 +183,7 @@ def publish_expense_stats_table(spark: SparkSession, base_dir: str) -> DataFrame
     """Load the operator statistics into the reporting table with ids from 1."""
     rows = enrich.stats_rows(enriched_quarterly_expenses(spark, base_dir))
     table = job_folder(spark, "stats_table", _stable_run_id(base_dir))
-    _publish(publishing.publish_stats, rows, table)
-    return rows.drop("__total_exact")
+    return _publish(publishing.publish_stats, rows, table)
 
 
 # Search service ----------------------------------------------------------------
@@ -335,20 +333,21 @@ def operators_without_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_row_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row counts at each stage of the flagship job."""
+    """Row counts at each stage of the flagship job.  Line-level stages are
+    counted in one pass over the statement lines; later stages from the
+    quarterly totals, which are materialised once."""
     lines = tables.ledger_lines(spark, base_dir)
     current = merge_operator_registry(spark, base_dir)
-    expense = ledger.expense_lines(lines)
-    totals = ledger.quarterly_totals(lines)
+    line_counts = ledger.line_stage_counts(lines)
+    checkpoint_root(spark)
+    totals = ledger.quarterly_totals(lines).checkpoint()
     joined = totals.join(current, totals["registro_ans"] == current["registro_operadora"])
     enriched = enrich.enriched_totals(totals, current)
     grouped = enriched.where(F.col("razao_social").isNotNull() & F.col("uf").isNotNull())
     stats = enrich.operator_stats_raw(enriched)
-    return analytics.stage_counts([
-        ("ledger_lines", lines), ("expense_lines", expense),
-        ("dated_lines", ledger.counted_lines(lines)), ("quarterly_totals", totals),
-        ("joined", joined), ("valid_cnpj", enriched), ("grouped_input", grouped),
-        ("stats", stats)])
+    return line_counts.unionByName(analytics.stage_counts([
+        ("quarterly_totals", totals), ("joined", joined), ("valid_cnpj", enriched),
+        ("grouped_input", grouped), ("stats", stats)]))
 
 
 # Portal ------------------------------------------------------------------------
