@@ -177,3 +177,49 @@ FROM operator_registry
 WHERE registro_operadora NOT IN (SELECT registro_ans FROM totals)
 QUALIFY row_number() OVER (PARTITION BY registro_operadora ORDER BY snapshot_at DESC) = 1
 """)
+
+
+def market_concentration(enriched: DataFrame) -> DataFrame:
+    """Per state and quarter: operators, total claim expenses, the largest
+    operator's share and the Herfindahl-Hirschman index (sum of squared
+    shares, 0 to 1).  Enriched rows hold one row per registration and
+    quarter, so HHI = sum(v^2) / sum(v)^2 comes from one aggregation."""
+    v = F.col("valor_despesas")
+    per = enriched.groupBy("uf", "ano", "trimestre").agg(
+        F.count(F.lit(1)).alias("operators"),
+        F.sum(v).cast(TOTAL_TYPE).alias("valor_despesas"),
+        F.max(v).alias("__top"),
+        F.sum((v * v).cast("decimal(38,4)")).alias("__squares"))
+    total = F.col("valor_despesas").cast("double")
+    return per.select(
+        "uf", "ano", "trimestre", "operators", "valor_despesas",
+        F.when(total > 0, F.col("__top").cast("double") / total).alias("top_share"),
+        F.when(total > 0, F.col("__squares").cast("double") / (total * total)).alias("hhi"))
+
+
+MARKET_CONCENTRATION_SQL_BODY = """
+SELECT uf, ano, trimestre, count(*) AS operators,
+       CAST(sum(valor_despesas) AS DECIMAL(28,2)) AS valor_despesas,
+       CASE WHEN sum(valor_despesas) > 0
+            THEN CAST(max(valor_despesas) AS DOUBLE) / CAST(sum(valor_despesas) AS DOUBLE) END AS top_share,
+       CASE WHEN sum(valor_despesas) > 0
+            THEN CAST(sum(valor_despesas * valor_despesas) AS DOUBLE)
+                 / (CAST(sum(valor_despesas) AS DOUBLE) * CAST(sum(valor_despesas) AS DOUBLE)) END AS hhi
+FROM enriched GROUP BY uf, ano, trimestre
+"""
+
+
+def _market_concentration_sql() -> str:
+    from claimlake.operators.registry import VALIDATED_CNPJS_SQL
+    return _over_totals(f"""
+, valid AS ({VALIDATED_CNPJS_SQL}),
+current AS (SELECT * FROM operator_registry
+            QUALIFY row_number() OVER (PARTITION BY registro_operadora ORDER BY snapshot_at DESC) = 1),
+enriched AS (
+  SELECT t.registro_ans, t.ano, t.trimestre, t.valor_despesas, c.uf
+  FROM totals t JOIN current c ON t.registro_ans = c.registro_operadora
+  JOIN valid v ON v.registro_operadora = c.registro_operadora AND v.cnpj_valid)
+{MARKET_CONCENTRATION_SQL_BODY}""")
+
+
+MARKET_CONCENTRATION_SQL = _market_concentration_sql()

@@ -153,3 +153,47 @@ SELECT registro_operadora, snapshot_at AS valid_from,
        cnpj, razao_social, uf
 FROM (SELECT DISTINCT ON (registro_operadora, snapshot_at) * FROM operator_registry) AS v
 """
+
+
+# Fields whose change between two versions of a registration is reported.
+TRACKED_FIELDS = ["cnpj", "razao_social", "nome_fantasia", "modalidade", "cidade", "uf"]
+
+
+def change_log(snapshots: DataFrame) -> DataFrame:
+    """Every new version of a registration after its first, with the previous
+    snapshot time and the tracked fields that changed (NULLs compared as
+    values); versions that change none of them are listed with an empty list."""
+    versions = snapshots.dropDuplicates(["registro_operadora", "snapshot_at"])
+    earlier = Window.partitionBy("registro_operadora").orderBy("snapshot_at")
+    with_prev = versions.select(
+        "registro_operadora", "snapshot_at",
+        F.lag("snapshot_at").over(earlier).alias("previous_snapshot_at"),
+        *[F.col(c) for c in TRACKED_FIELDS],
+        *[F.lag(c).over(earlier).alias(f"__prev_{c}") for c in TRACKED_FIELDS])
+    changed = F.filter(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"__prev_{c}")), F.lit(c)) for c in TRACKED_FIELDS]),
+        lambda x: x.isNotNull())
+    return (with_prev.where(F.col("previous_snapshot_at").isNotNull())
+            .select("registro_operadora", "snapshot_at", "previous_snapshot_at",
+                    changed.alias("changed_fields")))
+
+
+CHANGE_LOG_SQL = """
+WITH v AS (SELECT DISTINCT ON (registro_operadora, snapshot_at) * FROM operator_registry),
+p AS (
+  SELECT *,
+    lag(snapshot_at) OVER w AS previous_snapshot_at,
+    lag(cnpj) OVER w AS p_cnpj, lag(razao_social) OVER w AS p_razao_social,
+    lag(nome_fantasia) OVER w AS p_nome_fantasia, lag(modalidade) OVER w AS p_modalidade,
+    lag(cidade) OVER w AS p_cidade, lag(uf) OVER w AS p_uf
+  FROM v WINDOW w AS (PARTITION BY registro_operadora ORDER BY snapshot_at))
+SELECT registro_operadora, snapshot_at, previous_snapshot_at,
+  list_filter([
+    CASE WHEN cnpj IS DISTINCT FROM p_cnpj THEN 'cnpj' END,
+    CASE WHEN razao_social IS DISTINCT FROM p_razao_social THEN 'razao_social' END,
+    CASE WHEN nome_fantasia IS DISTINCT FROM p_nome_fantasia THEN 'nome_fantasia' END,
+    CASE WHEN modalidade IS DISTINCT FROM p_modalidade THEN 'modalidade' END,
+    CASE WHEN cidade IS DISTINCT FROM p_cidade THEN 'cidade' END,
+    CASE WHEN uf IS DISTINCT FROM p_uf THEN 'uf' END], lambda x: x IS NOT NULL) AS changed_fields
+FROM p WHERE previous_snapshot_at IS NOT NULL
+"""

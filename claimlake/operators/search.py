@@ -247,3 +247,15 @@ SELECT r.request_id, b.registro_ans
 FROM api_requests r LEFT JOIN best b ON r.cnpj = b.cnpj
 WHERE r.route = '/api/operadoras/{cnpj}'
 """
+
+
+def zero_result_terms(operators: DataFrame, requests: DataFrame) -> DataFrame:
+    """Search terms of valid logged requests that matched no operator, with
+    how often and when they were asked: candidates for synonyms or fixes."""
+    answered = batch_search(operators, requests)
+    zero = answered.where((F.col("status") == "ok") & (F.col("total_matches") == 0))
+    logged = requests.select("request_id", "busca", "requested_at")
+    return (zero.join(logged, "request_id")
+            .groupBy("busca").agg(F.count(F.lit(1)).alias("requests"),
+                                  F.min("requested_at").alias("first_requested_at"),
+                                  F.max("requested_at").alias("last_requested_at")))

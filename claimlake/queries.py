@@ -517,3 +517,21 @@ def full_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
                         tables.operator_registry(spark, base_dir),
                         tables.ledger_lines(spark, base_dir),
                         job_folder(spark, "full_refresh"))
+
+
+# Further analyses ----------------------------------------------------------------
+
+def state_market_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per state and quarter: operators, claim total, top operator's share and HHI."""
+    return analytics.market_concentration(enriched_quarterly_expenses(spark, base_dir))
+
+
+def zero_result_search_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logged search terms that found no operator, with request counts."""
+    return search.zero_result_terms(operators_table_rows(spark, base_dir),
+                                    tables.api_requests(spark, base_dir))
+
+
+def registry_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each new registry version with the fields it changed."""
+    return registry.change_log(tables.operator_registry(spark, base_dir))
