@@ -20,8 +20,12 @@ THOUSANDS_PATTERN = r"^-?[0-9]{1,3}(\.[0-9]{3})+,[0-9]+$"
 AMOUNT_TYPE = "decimal(18,2)"
 
 
+# White space removed from both ends of an amount: space, tab, LF, VT, FF, CR.
+AMOUNT_WHITESPACE = " \t\n\x0b\f\r"
+
+
 def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(AMOUNT_WHITESPACE))
 
 
 def normalized_number(text: Column) -> Column:

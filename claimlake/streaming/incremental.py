@@ -1,13 +1,16 @@
 """Resumable batch ingest of statement lines in arrival order.
 
-Lines are taken in ``received_at`` order in time slices.  After each slice the
-slice's partial totals are added to the stored quarterly totals (a new
-version of the keyed table), then the slice's upper bound is recorded as the
-progress of that batch.  A restart reads the last recorded progress and
-continues after it; a batch whose totals were written but whose progress was
-not is simply redone, building on the version before it, so no line is lost
-or counted twice.  All copies of a repeated line share ``received_at`` and so
-always fall in the same slice, where each copy counts.
+Lines are taken in ``received_at`` order in fixed time slices aligned to the
+epoch, ``[k * span, (k + 1) * span)``.  One scan of the not-yet-processed lines
+computes every slice's partial totals per (registration, quarter); that small
+table is checkpointed.  Slices are then applied in order: each adds its
+partial totals to the stored quarterly totals (a new version of the keyed
+table) and only then records its upper bound as progress.  A restart reads
+the last recorded progress and continues with the lines at or after it; a
+slice whose totals were written but whose progress was not is simply redone,
+building on the version before it, so no line is lost or counted twice.  All
+copies of a repeated line share ``received_at`` and so fall in the same
+slice, where each copy counts.
 """
 
 from __future__ import annotations
@@ -18,36 +21,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.operators import ledger
+from claimlake.session import checkpoint_root
 from claimlake.streaming import store
 from claimlake.streaming.jobs import QUARTERLY_KEYS, QUARTERLY_SCHEMA
 
 PROGRESS_SCHEMA = "batch long, upper_bound timestamp"
+_DAY_MICROS = 86_400_000_000
 
 
 def incremental_ingest(lines: DataFrame, folder: str, slice_days: int = 180,
                        max_batches: int | None = None) -> DataFrame:
-    """Process lines newer than the recorded progress in ``slice_days`` slices
-    (at most ``max_batches`` of them in this run) and return the stored totals."""
+    """Process lines at or after the recorded progress, one time slice per
+    batch (at most ``max_batches`` in this run); return the stored totals."""
     spark = lines.sparkSession
     totals_path, progress_path = f"{folder}/quarterly", f"{folder}/progress"
     progress = store.read_version(spark, progress_path, PROGRESS_SCHEMA).collect()
-    batch, lower = (progress[0]["batch"], progress[0]["upper_bound"]) if progress else (-1, None)
-    pending = lines if lower is None else lines.where(F.col("received_at") > F.lit(lower))
-    bounds = pending.agg(F.min("received_at"), F.max("received_at")).collect()[0]
-    if bounds[0] is None:
-        return store.read_version(spark, totals_path, QUARTERLY_SCHEMA)
-    lower = lower or (bounds[0] - dt.timedelta(microseconds=1))
-    done = 0
-    while lower < bounds[1] and (max_batches is None or done < max_batches):
+    batch, done_until = (progress[0]["batch"], progress[0]["upper_bound"]) if progress else (-1, None)
+    pending = lines if done_until is None else lines.where(
+        F.col("received_at") >= F.lit(done_until))
+    span = slice_days * _DAY_MICROS
+    sliced = pending.withColumn("__slice", F.floor(F.unix_micros("received_at") / F.lit(span)))
+    checkpoint_root(spark)
+    partials = (ledger.counted_lines(sliced)
+                .groupBy("__slice", F.col("reg_ans").alias("registro_ans"), "ano", "trimestre")
+                .agg(F.sum("amount").cast("decimal(28,2)").alias("valor_despesas"))
+                .checkpoint())
+    slices = [r[0] for r in partials.select("__slice").distinct().orderBy("__slice").collect()]
+    for number in slices[:max_batches] if max_batches is not None else slices:
         batch += 1
-        upper = min(lower + dt.timedelta(days=slice_days), bounds[1])
-        sliced = lines.where((F.col("received_at") > F.lit(lower))
-                             & (F.col("received_at") <= F.lit(upper)))
-        partial = ledger.quarterly_totals(sliced)
+        part = partials.where(F.col("__slice") == number).drop("__slice")
         store.apply_batch(spark, totals_path, QUARTERLY_SCHEMA, batch,
-                          lambda base: store.add_by_key(base, partial, QUARTERLY_KEYS,
+                          lambda base: store.add_by_key(base, part, QUARTERLY_KEYS,
                                                         "valor_despesas"))
+        upper = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(
+            microseconds=(number + 1) * span)
         store.write_version(spark.createDataFrame([(batch, upper)], PROGRESS_SCHEMA),
                             progress_path, batch)
-        lower, done = upper, done + 1
     return store.read_version(spark, totals_path, QUARTERLY_SCHEMA)
