@@ -4,6 +4,9 @@ The consolidation totals claim expenses per registration and quarter and
 writes them as a UTF-8 CSV stage (header, no byte-order mark), replacing the
 previous stage.  The enrichment step reads that stage back with a declared
 schema so registration ids keep their leading zeros and spaces.
+
+The rows read back are returned as a checkpointed copy, so they stay valid
+when a later run replaces the stage folder.
 """
 
 from __future__ import annotations
@@ -11,16 +14,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from claimlake.operators import enrich, ledger
+from claimlake.session import checkpoint_root
 from claimlake.sources.stage import QUARTERLY_SCHEMA, read_stage_csv, write_stage_csv
 
 STATS_SCHEMA = ("razao_social string, uf string, total_despesas decimal(28,2), "
                 "media_trimestral double, desvio_padrao double, rank int")
 
 
+def read_back(spark, stage_path: str, schema: str) -> DataFrame:
+    """The stage as read with its declared schema, materialised in the checkpoint folder."""
+    checkpoint_root(spark)
+    return read_stage_csv(spark, stage_path, schema).checkpoint()
+
+
 def consolidate(lines: DataFrame, stage_path: str) -> DataFrame:
     """Write quarterly totals of ``lines`` to ``stage_path`` and return the stage as read back."""
     write_stage_csv(ledger.quarterly_totals(lines), stage_path)
-    return read_stage_csv(lines.sparkSession, stage_path, QUARTERLY_SCHEMA)
+    return read_back(lines.sparkSession, stage_path, QUARTERLY_SCHEMA)
 
 
 def consolidate_with_quarantine(lines: DataFrame, stage_path: str,
@@ -37,4 +47,4 @@ def write_operator_stats(enriched: DataFrame, stage_path: str) -> DataFrame:
     order, replacing the previous stage; return the stage as read back."""
     stats = enrich.operator_stats(enriched)
     write_stage_csv(stats.orderBy("rank"), stage_path, with_bom=True)
-    return read_stage_csv(enriched.sparkSession, stage_path, STATS_SCHEMA)
+    return read_back(enriched.sparkSession, stage_path, STATS_SCHEMA)

@@ -151,13 +151,14 @@ def consolidate_quarterly_expenses(spark: SparkSession, base_dir: str) -> DataFr
 
 def reload_quarterly_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quarterly stage written by the consolidation, read back with its declared schema."""
-    return consolidate_quarterly_expenses(spark, base_dir)
+    stage = job_folder(spark, "reloaded_quarterly_stage", _stable_run_id(base_dir))
+    return consolidation.consolidate(tables.ledger_lines(spark, base_dir), stage)
 
 
 def quarantine_bad_ledger_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expense lines the consolidation zeroes or drops, one row per problem,
     written to a side table while the totals are consolidated as usual."""
-    folder = job_folder(spark, "quarantine", _stable_run_id(base_dir))
+    folder = job_folder(spark, "quarantine")
     return consolidation.consolidate_with_quarantine(
         tables.ledger_lines(spark, base_dir), f"{folder}/quarterly_stage", f"{folder}/quarantine")
 
@@ -409,7 +410,7 @@ def normalize_registry_headers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_statement_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingestion job: each root's newest three archives landed as statement rows."""
-    folder = job_folder(spark, "ingestion", _stable_run_id(base_dir))
+    folder = job_folder(spark, "ingestion")
     return ingestion.ingest(tables.portal_pages(spark, base_dir),
                             tables.portal_files(spark, base_dir),
                             f"{folder}/landed", f"{folder}/problems")
@@ -417,7 +418,7 @@ def ingest_statement_archives(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def consolidate_landed_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consolidation over the statement rows landed from the newest archives."""
-    folder = job_folder(spark, "landed_consolidation", _stable_run_id(base_dir))
+    folder = job_folder(spark, "landed_consolidation")
     landed = ingestion.ingest(tables.portal_pages(spark, base_dir),
                               tables.portal_files(spark, base_dir),
                               f"{folder}/landed", f"{folder}/problems")
