@@ -141,3 +141,28 @@ def test_registry_files_match_csv_module(spark, data_root, tables_dir):
                                            [key, "CNPJ", "Razao_Social", "UF"]))
     got = {tuple(r) for r in q.load_registry_file(spark, base).collect()}
     assert got == want
+
+
+def test_statement_and_registry_files_bind_by_header(spark, tmp_path):
+    from claimlake.sources.files import read_registry_files, read_statement_files
+    folder = tmp_path / "statements"
+    folder.mkdir()
+    # Made-up statement files with different column orders, Latin-1, CRLF and a doubled quote.
+    (folder / "a.csv").write_bytes(
+        ("DATA;REG_ANS;CD_CONTA_CONTABIL;DESCRICAO;VL_SALDO_INICIAL;VL_SALDO_FINAL\r\n"
+         '2024-01-01;000001;411;"Eventos ""avisados"" MÉDICOS";1,00;2,50\r\n'
+         "2024-01-01;000002;411;EVENTOS;NA;\r\n").encode("latin-1"))
+    (folder / "b.csv").write_bytes(
+        ("REG_ANS;DATA;DESCRICAO;CD_CONTA_CONTABIL;VL_SALDO_FINAL;VL_SALDO_INICIAL\n"
+         "000003;2024-04-01;SINISTROS;41;7,00;1,00\n").encode("latin-1"))
+    rows = {r.REG_ANS: r for r in read_statement_files(spark, str(folder)).collect()}
+    assert set(rows) == {"000001", "000002", "000003"}
+    assert rows["000001"].DESCRICAO == 'Eventos "avisados" MÉDICOS'
+    assert rows["000002"].VL_SALDO_INICIAL is None and rows["000002"].VL_SALDO_FINAL is None
+    assert (rows["000003"].DATA, rows["000003"].VL_SALDO_FINAL) == ("2024-04-01", "7,00")
+    reg = tmp_path / "registry"
+    reg.mkdir()
+    (reg / "r.csv").write_bytes(" Registro_ANS ;CNPJ;Razao_Social;UF\n000009;123;X;SP\n"
+                                .encode("utf-8"))
+    out = [tuple(r)[1:] for r in read_registry_files(spark, str(reg)).collect()]
+    assert out == [("000009", "123", "X", "SP")]
