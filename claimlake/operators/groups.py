@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from claimlake.functions.text import repair_mojibake, strip_text
 from claimlake.operators.registry import cnpj_checks
 
-MAX_ROUNDS = 64
-
-
 def link_keys(current: DataFrame) -> DataFrame:
     """(registro_operadora, key) edges of the registration-key graph."""
     checked = cnpj_checks(current)
@@ -33,12 +30,16 @@ def link_keys(current: DataFrame) -> DataFrame:
     return roots.unionByName(names).distinct()
 
 
-def name_groups(current: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """registro_operadora, group_id (smallest id of its component), group_size."""
+def name_groups(current: DataFrame) -> DataFrame:
+    """registro_operadora, group_id (smallest id of its component), group_size.
+
+    Rounds continue until no label changes; labels only decrease, so this
+    ends after at most as many rounds as the longest shortest path in a
+    component."""
     nodes = current.select("registro_operadora").distinct()
     edges = link_keys(current).checkpoint()
     labels = nodes.select("registro_operadora", F.col("registro_operadora").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         key_labels = (edges.join(labels, "registro_operadora")
                       .groupBy("key").agg(F.min("label").alias("key_label")))
         offered = (edges.join(key_labels, "key")

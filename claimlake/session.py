@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Archives reach Python in Arrow batches; cap a batch by bytes so a task
+    # holds a bounded amount of archive data at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(256 * 1024 * 1024),
     "spark.ui.enabled": "false",
 }
 
