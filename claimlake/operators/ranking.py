@@ -64,3 +64,31 @@ def with_row_number(df: DataFrame, order_by: list[Column], name: str,
     return (joined.withColumn(name, (F.col(_OFFSET) + F.col(_MONO) - F.col(_FIRST) + 1)
                               .cast("long"))
             .drop(_PART, _MONO, _FIRST, _OFFSET, "__rn_opart", *renamed.values()))
+
+
+def with_previous(df: DataFrame, key: str, order_by: list[Column], columns: list[str],
+                  prefix: str = "previous_") -> DataFrame:
+    """Add, for every row, ``columns`` of the row just before it within its
+    ``key`` group in ``order_by`` order (NULL for a group's first row).
+
+    Like ``lag()`` over ``partition by key``, but a key holding a large share
+    of all rows is numbered across many tasks and the neighbour is found by
+    an equi-join on (key, position), whose keys are unique."""
+    numbered = with_row_number(df, order_by, "__pos", partition_by=[key])
+    earlier = numbered.select(F.col(key).alias("__k"), (F.col("__pos") + 1).alias("__p"),
+                              *[F.col(c).alias(prefix + c) for c in columns])
+    joined = numbered.join(earlier, F.col(key).eqNullSafe(F.col("__k"))
+                           & (F.col("__pos") == F.col("__p")), "left")
+    return joined.drop("__k", "__p")
+
+
+def with_next(df: DataFrame, key: str, order_by: list[Column], columns: list[str],
+              prefix: str = "next_") -> DataFrame:
+    """Add ``columns`` of the row just after each row within its ``key``
+    group (NULL for the last row); the counterpart of ``with_previous``."""
+    numbered = with_row_number(df, order_by, "__pos", partition_by=[key])
+    later = numbered.select(F.col(key).alias("__k"), (F.col("__pos") - 1).alias("__p"),
+                            *[F.col(c).alias(prefix + c) for c in columns])
+    joined = numbered.join(later, F.col(key).eqNullSafe(F.col("__k"))
+                           & (F.col("__pos") == F.col("__p")), "left")
+    return joined.drop("__k", "__p")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.cnpj import cnpj_digits, cnpj_invalid_reason, is_valid_cnpj
 from claimlake.functions.text import repair_mojibake, strip_text
+from claimlake.operators.ranking import with_next, with_previous
 from claimlake.sources.tables import REGISTRY_COLUMNS
 
 # Column limits of the published operators table.
@@ -62,8 +63,11 @@ def operators_rows(current: DataFrame) -> DataFrame:
 def operator_violations(rows: DataFrame) -> DataFrame:
     """Every operators row that breaks a column limit or key uniqueness; one
     row per (row, broken rule).  Lengths count characters."""
-    per_key = Window.partitionBy("registro_ans")
-    keyed = rows.withColumn("__occurrences", F.count(F.lit(1)).over(per_key))
+    # Occurrences per key from a partial-aggregated count, joined back: a key
+    # repeated in a large share of the rows is never gathered in one task.
+    counts = (rows.groupBy(F.col("registro_ans").alias("__key"))
+              .agg(F.count(F.lit(1)).alias("__occurrences")))
+    keyed = rows.join(counts, F.col("registro_ans").eqNullSafe(F.col("__key")), "left")
     limit = OPERATOR_LIMITS
 
     def rule(name: str, broken, value) -> DataFrame:
@@ -91,13 +95,15 @@ def duplicate_cnpjs(current: DataFrame) -> DataFrame:
 
 
 def version_history(snapshots: DataFrame) -> DataFrame:
-    """Validity interval of every distinct registry version of an id."""
+    """Validity interval of every distinct registry version of an id: from its
+    snapshot time to the next later snapshot of the same id."""
     versions = snapshots.dropDuplicates(["registro_operadora", "snapshot_at"])
-    following = Window.partitionBy("registro_operadora").orderBy("snapshot_at")
-    return (versions
-            .withColumn("valid_to", F.lead("snapshot_at").over(following))
-            .select("registro_operadora", F.col("snapshot_at").alias("valid_from"), "valid_to",
-                    F.col("valid_to").isNull().alias("is_current"), "cnpj", "razao_social", "uf"))
+    linked = with_next(versions, "registro_operadora", [F.col("snapshot_at").asc()],
+                       ["snapshot_at"])
+    return linked.select("registro_operadora", F.col("snapshot_at").alias("valid_from"),
+                         F.col("next_snapshot_at").alias("valid_to"),
+                         F.col("next_snapshot_at").isNull().alias("is_current"),
+                         "cnpj", "razao_social", "uf")
 
 
 __all__ = ["REGISTRY_COLUMNS", "current_registry", "cnpj_checks", "validated_cnpjs",
@@ -164,17 +170,14 @@ def change_log(snapshots: DataFrame) -> DataFrame:
     snapshot time and the tracked fields that changed (NULLs compared as
     values); versions that change none of them are listed with an empty list."""
     versions = snapshots.dropDuplicates(["registro_operadora", "snapshot_at"])
-    earlier = Window.partitionBy("registro_operadora").orderBy("snapshot_at")
-    with_prev = versions.select(
-        "registro_operadora", "snapshot_at",
-        F.lag("snapshot_at").over(earlier).alias("previous_snapshot_at"),
-        *[F.col(c) for c in TRACKED_FIELDS],
-        *[F.lag(c).over(earlier).alias(f"__prev_{c}") for c in TRACKED_FIELDS])
+    linked = with_previous(versions, "registro_operadora", [F.col("snapshot_at").asc()],
+                           ["snapshot_at", *TRACKED_FIELDS], prefix="__prev_")
     changed = F.filter(F.array(*[
         F.when(~F.col(c).eqNullSafe(F.col(f"__prev_{c}")), F.lit(c)) for c in TRACKED_FIELDS]),
         lambda x: x.isNotNull())
-    return (with_prev.where(F.col("previous_snapshot_at").isNotNull())
-            .select("registro_operadora", "snapshot_at", "previous_snapshot_at",
+    return (linked.where(F.col("__prev_snapshot_at").isNotNull())
+            .select("registro_operadora", "snapshot_at",
+                    F.col("__prev_snapshot_at").alias("previous_snapshot_at"),
                     changed.alias("changed_fields")))
 
 
