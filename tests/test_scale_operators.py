@@ -166,3 +166,32 @@ def test_audit_sample_counts_and_seed(spark, sf001):
     got = sample.groupBy("reg_ans").count().withColumnRenamed("count", "k")
     check = units.join(got, "reg_ans", "left").collect()
     assert all((r.k or 0) == min(5, r["count"]) for r in check)
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_previous_and_next_match_lag_and_lead(spark, partitions):
+    from claimlake.operators.ranking import with_next, with_previous
+    rnd = random.Random(11)
+    # One key holds a third of the rows; order values are unique per key.
+    rows = [("hot" if i % 3 == 0 else (None if i % 17 == 0 else f"k{rnd.randint(0, 9)}"), i, i * 7)
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        got_prev = with_previous(df, "k", [F.col("t").asc()], ["v"])
+        got_next = with_next(df, "k", [F.col("t").asc()], ["v"])
+        w = Window.partitionBy("k").orderBy("t")
+        want = df.select("t", F.lag("v").over(w).alias("p"), F.lead("v").over(w).alias("n"))
+        prev = {r.t: r.previous_v for r in got_prev.collect()}
+        nxt = {r.t: r.next_v for r in got_next.collect()}
+        for r in want.collect():
+            assert prev[r.t] == r.p and nxt[r.t] == r.n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_zero_result_terms_really_match_nothing(spark, sf001):
+    terms = [r.busca for r in q.zero_result_search_terms(spark, sf001).collect()]
+    assert terms
+    for term in terms[:10]:
+        assert q.search_count(spark, sf001, term).collect()[0].total == 0
