@@ -104,3 +104,16 @@ def test_incremental_ingest_resumes(spark, base, tmp_path):
     want = normalize_rows(spark_rows(q.quarterly_totals(spark, base)))
     assert normalize_rows(spark_rows(final)) == want
     assert normalize_rows(spark_rows(rerun)) == want
+
+
+def test_late_table_holds_exactly_the_late_counted_lines(spark, base, tmp_path):
+    from claimlake.operators import ledger
+    lines = tables.ledger_lines(spark, base)
+    stream = jobs.read_stream(spark, tables.table_path(base, "ledger_lines"))
+    late_path = str(tmp_path / "late")
+    jobs.late_split_stream(stream, str(tmp_path / "t"), late_path, str(tmp_path / "c"))
+    got = spark.read.parquet(late_path).select("file_name", "line_no", "received_at")
+    counted = ledger.counted_lines(lines)
+    want = counted.where(ledger.is_late(F.col("received_at"), F.col("ano"), F.col("trimestre"))) \
+        .select("file_name", "line_no", "received_at")
+    assert normalize_rows(spark_rows(got)) == normalize_rows(spark_rows(want))
