@@ -117,3 +117,21 @@ def test_late_table_holds_exactly_the_late_counted_lines(spark, base, tmp_path):
     want = counted.where(ledger.is_late(F.col("received_at"), F.col("ano"), F.col("trimestre"))) \
         .select("file_name", "line_no", "received_at")
     assert normalize_rows(spark_rows(got)) == normalize_rows(spark_rows(want))
+
+
+def test_operator_stats_stream_over_many_batches(spark, base, tmp_path):
+    lines = tables.ledger_lines(spark, base)
+    snaps = tables.operator_registry(spark, base)
+    line_parts = _split_into_files(lines, str(tmp_path / "lp"), 3, "received_at")
+    snap_parts = _split_into_files(snaps, str(tmp_path / "sp"), 2, F.col("snapshot_at").desc())
+    line_dir, snap_dir = str(tmp_path / "lines"), str(tmp_path / "snaps")
+    _stage_files(spark, line_parts, line_dir)
+    _stage_files(spark, snap_parts, snap_dir)
+    line_stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1) \
+        .parquet(line_dir)
+    snap_stream = spark.readStream.schema(snaps.schema).option("maxFilesPerTrigger", 1) \
+        .parquet(snap_dir)
+    got = jobs.operator_stats_stream(line_stream, snap_stream, str(tmp_path / "tables"),
+                                     str(tmp_path / "ckpt"))
+    want = q.operator_stats(spark, base).drop("rank")
+    assert normalize_rows(spark_rows(got)) == normalize_rows(spark_rows(want))
