@@ -15,7 +15,7 @@ into its page positions and joining on (term, position).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions.text import ascii_lower, strip_text
@@ -27,6 +27,9 @@ DEFAULT_PAGE = 1
 DEFAULT_LIMIT = 10
 MAX_LIMIT = 100
 GRAM = 3
+# Pages ending at or before this position are cut with a top-k; deeper pages
+# are numbered across all tasks.
+SHALLOW_PAGE_ROWS = 10_000
 
 
 def like_body(term: Column) -> Column:
@@ -82,8 +85,16 @@ def page(operators: DataFrame, page_number: int = 2, limit: int = DEFAULT_LIMIT,
     matches = search(operators, busca)
     total = matches.select(F.count(F.lit(1))).scalar()
     first = (page_number - 1) * limit + 1
-    numbered = with_row_number(matches, page_order(), "position")
-    return (numbered.where(F.col("position").between(first, first + limit - 1))
+    last = first + limit - 1
+    if last <= SHALLOW_PAGE_ROWS:
+        # A shallow page needs only the first ``last`` matches: a distributed
+        # top-k keeps at most that many rows per task, then numbers them.
+        head = matches.orderBy(*page_order()).limit(last)
+        numbered = head.withColumn("position",
+                                   F.row_number().over(Window.orderBy(*page_order())).cast("long"))
+    else:
+        numbered = with_row_number(matches, page_order(), "position")
+    return (numbered.where(F.col("position").between(first, last))
             .select("position", "registro_ans", "cnpj", "razao_social", "uf",
                     total.alias("total_matches"),
                     F.ceil(total / F.lit(limit)).cast("long").alias("total_pages")))

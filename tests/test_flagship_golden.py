@@ -90,3 +90,16 @@ def test_stage_reconciliation(spark, golden):
     assert counts["valid_cnpj"] == 7
     assert counts["grouped_input"] == 6
     assert counts["stats"] == 3
+
+
+def test_deep_and_shallow_pages_agree(spark, sf001):
+    from claimlake.operators import search
+    operators = q.operators_table_rows(spark, sf001)
+    shallow = [tuple(r) for r in search.page(operators, 3, 7, None).orderBy("position").collect()]
+    old = search.SHALLOW_PAGE_ROWS
+    search.SHALLOW_PAGE_ROWS = 0
+    try:
+        deep = [tuple(r) for r in search.page(operators, 3, 7, None).orderBy("position").collect()]
+    finally:
+        search.SHALLOW_PAGE_ROWS = old
+    assert shallow == deep and [r[0] for r in shallow] == list(range(15, 22))
