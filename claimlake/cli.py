@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import os
 import sys
 
 from claimlake import queries
@@ -34,7 +33,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--show", type=int, default=0, help="print this many rows instead")
     args = parser.parse_args(argv)
-    spark = build_session(master=os.environ.get("SPARK_MASTER", "local[*]"))
+    # Under spark-submit the master comes from its --master option.
+    spark = build_session(master=None)
     result = jobs()[args.job](spark, args.base_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
