@@ -223,3 +223,44 @@ enriched AS (
 
 
 MARKET_CONCENTRATION_SQL = _market_concentration_sql()
+
+
+def year_over_year(totals: DataFrame) -> DataFrame:
+    """Each quarterly total against the same registration's total in the same
+    quarter of the previous year (NULL when that quarter has no row)."""
+    current = totals.withColumn("__q", quarter_index(F.col("ano"), F.col("trimestre")))
+    year_before = current.select(F.col("registro_ans").alias("__p_reg"),
+                                 (F.col("__q") + 4).alias("__p_q"),
+                                 F.col("valor_despesas").alias("previous_year"))
+    joined = current.join(year_before, (F.col("registro_ans") == F.col("__p_reg"))
+                          & (F.col("__q") == F.col("__p_q")), "left")
+    change = (F.col("valor_despesas") - F.col("previous_year")).cast(TOTAL_TYPE)
+    return joined.select(
+        "registro_ans", "ano", "trimestre", "valor_despesas",
+        F.col("previous_year").cast(TOTAL_TYPE).alias("previous_year"), change.alias("change"),
+        F.when(F.col("previous_year") != 0,
+               change.cast("double") / F.col("previous_year").cast("double")).alias("change_ratio"))
+
+
+YEAR_OVER_YEAR_SQL = _over_totals("""
+SELECT t.registro_ans, t.ano, t.trimestre, t.valor_despesas, p.valor_despesas AS previous_year,
+       CAST(t.valor_despesas - p.valor_despesas AS DECIMAL(28,2)) AS change,
+       CASE WHEN p.valor_despesas <> 0
+            THEN CAST(t.valor_despesas - p.valor_despesas AS DOUBLE) / CAST(p.valor_despesas AS DOUBLE)
+       END AS change_ratio
+FROM totals t LEFT JOIN totals p
+  ON p.registro_ans = t.registro_ans AND p.ano = t.ano - 1 AND p.trimestre = t.trimestre
+""")
+
+
+def group_totals(enriched: DataFrame, groups: DataFrame) -> DataFrame:
+    """Claim totals per group of related registrations and quarter: the
+    enriched rows of all registrations in a group, with how many of them
+    reported in that quarter."""
+    members = groups.select(F.col("registro_operadora").alias("registro_ans"), "group_id",
+                            "group_size")
+    return (enriched.join(members, "registro_ans")
+            .groupBy("group_id", "ano", "trimestre")
+            .agg(F.first("group_size").alias("group_size"),
+                 F.count(F.lit(1)).alias("reporting_registrations"),
+                 F.sum("valor_despesas").cast(TOTAL_TYPE).alias("valor_despesas")))

@@ -536,3 +536,17 @@ def zero_result_search_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 def registry_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each new registry version with the fields it changed."""
     return registry.change_log(tables.operator_registry(spark, base_dir))
+
+
+def expense_year_over_year_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each quarterly total against the same quarter of the previous year."""
+    return analytics.year_over_year(quarterly_totals(spark, base_dir))
+
+
+def operator_group_expense_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim totals per group of related registrations (shared tax-id root or name) and quarter."""
+    from claimlake.operators.groups import name_groups
+    checkpoint_root(spark)
+    current = merge_operator_registry(spark, base_dir)
+    return analytics.group_totals(
+        enrich.enriched_totals(quarterly_totals(spark, base_dir), current), name_groups(current))

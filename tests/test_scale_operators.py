@@ -195,3 +195,12 @@ def test_zero_result_terms_really_match_nothing(spark, sf001):
     assert terms
     for term in terms[:10]:
         assert q.search_count(spark, sf001, term).collect()[0].total == 0
+
+
+def test_group_totals_add_up_to_enriched_totals(spark, sf001):
+    groups = q.operator_group_expense_totals(spark, sf001)
+    enriched = q.enriched_quarterly_expenses(spark, sf001)
+    got = groups.agg(F.sum("valor_despesas")).collect()[0][0]
+    want = enriched.agg(F.sum("valor_despesas")).collect()[0][0]
+    assert got == want
+    assert groups.where("reporting_registrations > group_size").count() == 0
