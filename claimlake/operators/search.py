@@ -140,37 +140,77 @@ def _grams(text: Column) -> Column:
     return F.flatten(F.array(*parts))
 
 
-def gram_index(operators: DataFrame) -> DataFrame:
+def _folded(operators: DataFrame) -> DataFrame:
+    """Operators rows with ASCII-folded name and tax id, computed once."""
+    return operators.select("registro_ans", "cnpj", "razao_social", "uf",
+                            ascii_lower(F.col("razao_social")).alias("__fname"),
+                            ascii_lower(F.col("cnpj")).alias("__fcnpj"))
+
+
+def gram_index(folded: DataFrame) -> DataFrame:
     """(gram, registro_ans) for every gram of the folded name and tax id, plus
     the empty gram for every operator (candidates of wildcard-only terms)."""
-    name = F.coalesce(ascii_lower(F.col("razao_social")), F.lit(""))
-    cnpj = F.coalesce(ascii_lower(F.col("cnpj")), F.lit(""))
+    name = F.coalesce(F.col("__fname"), F.lit(""))
+    cnpj = F.coalesce(F.col("__fcnpj"), F.lit(""))
     grams = F.array_distinct(F.concat(F.array(F.lit("")), _grams(name), _grams(cnpj)))
-    return operators.select("registro_ans", F.explode(grams).alias("gram"))
+    return folded.select("registro_ans", F.explode(grams).alias("gram"))
 
 
-def term_gram(term: Column) -> Column:
-    """First GRAM characters of the longest literal run of the term (empty when
-    the term is only wildcards).  Any match must contain it."""
+def literal_runs(term: Column) -> Column:
+    """The literal (wildcard-free, unescaped) runs of the folded term."""
     runs = F.regexp_extract_all(like_body(term), F.lit(r"((?:\\.|[^%_\\])+)"), 1)
-    literal = F.transform(runs, lambda r: F.regexp_replace(r, r"\\(.)", "$1"))
-    longest = F.array_sort(literal, lambda a, b: F.length(b) - F.length(a))
-    return F.coalesce(F.substring(F.element_at(longest, 1), 1, GRAM), F.lit(""))
+    return F.transform(runs, lambda r: F.regexp_replace(r, r"\\(.)", "$1"))
+
+
+def term_grams(term: Column) -> Column:
+    """Grams every match of the term must contain: each run's substrings of
+    length min(GRAM, run length); the empty gram when the term is only wildcards."""
+    def pieces(run):
+        size = F.least(F.length(run), F.lit(GRAM))
+        starts = F.sequence(F.lit(1), F.length(run) - size + 1)
+        return F.transform(starts, lambda i: run.substr(i, size))
+    grams = F.array_distinct(F.flatten(F.transform(literal_runs(term), pieces)))
+    return F.when(F.size(grams) > 0, grams).otherwise(F.array(F.lit("")))
+
+
+def _has_wildcard(term: Column) -> Column:
+    """True when the term has an unescaped % or _ (so LIKE is needed)."""
+    return like_body(term).rlike(r"^(?:[^\\%_]|\\.)*[%_]")
 
 
 def term_matches(operators: DataFrame, terms: DataFrame) -> DataFrame:
     """(term, operator row) for each distinct term and every operator it
-    matches.  The key '' matches every operator."""
-    rows = operators.select("registro_ans", "cnpj", "razao_social", "uf")
-    everything = rows.withColumn("term", F.lit(""))
-    specific = (terms.where(F.col("term") != "")
-                .select("term", term_gram(F.col("term")).alias("gram"),
-                        like_pattern(F.col("term")).alias("pattern")))
-    candidates = specific.join(gram_index(rows), "gram").join(rows, "registro_ans")
-    verified = (candidates.where(row_matches(F.col("pattern")))
+    matches.  The key '' matches every operator.
+
+    Each term is looked up by its rarest required gram (gram frequencies come
+    from the index itself; a gram no operator has means no match), and the
+    candidates are verified with a substring test, or LIKE when the term has
+    wildcards."""
+    folded = _folded(operators)
+    specific = terms.where(F.col("term") != "").select(
+        "term", like_pattern(F.col("term")).alias("pattern"),
+        _has_wildcard(F.col("term")).alias("__wild"),
+        F.concat_ws("", literal_runs(F.col("term"))).alias("__literal"),
+        F.explode(term_grams(F.col("term"))).alias("gram"))
+    # Only grams some term requires are kept in the index; the filter runs
+    # right after the grams are generated, before any shuffle of the index.
+    needed = specific.select("gram").distinct()
+    index = gram_index(folded).join(needed, "gram", "left_semi")
+    frequency = index.groupBy("gram").agg(F.count(F.lit(1)).alias("__freq"))
+    rated = specific.join(frequency, "gram", "left").withColumn(
+        "__freq", F.coalesce(F.col("__freq"), F.lit(0)))
+    chosen = rated.groupBy("term", "pattern", "__wild", "__literal").agg(
+        F.min_by("gram", F.struct("__freq", "gram")).alias("gram"))
+    candidates = chosen.join(index, "gram").join(folded, "registro_ans")
+    exact = (F.coalesce(F.col("__fname").contains(F.col("__literal")), F.lit(False))
+             | F.coalesce(F.col("__fcnpj").contains(F.col("__literal")), F.lit(False)))
+    wild = (F.coalesce(F.like(F.col("__fname"), F.col("pattern")), F.lit(False))
+            | F.coalesce(F.like(F.col("__fcnpj"), F.col("pattern")), F.lit(False)))
+    verified = (candidates.where(F.when(F.col("__wild"), wild).otherwise(exact))
                 .select("term", "registro_ans", "cnpj", "razao_social", "uf"))
-    return verified.unionByName(everything.select("term", "registro_ans", "cnpj",
-                                                  "razao_social", "uf"))
+    everything = operators.select(F.lit("").alias("term"), "registro_ans", "cnpj",
+                                  "razao_social", "uf")
+    return verified.unionByName(everything)
 
 
 def batch_search(operators: DataFrame, requests: DataFrame) -> DataFrame:
@@ -191,15 +231,18 @@ def batch_search(operators: DataFrame, requests: DataFrame) -> DataFrame:
 
 def batch_pages(operators: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, position, registro_ans) of every row each valid logged
-    search request receives."""
+    search request receives.  Each request is expanded only into the
+    positions it actually receives (its page, cut at the term's match count)
+    and joined to the numbered matches on (term, position)."""
     reqs = search_requests(requests).where(F.col("status") == "ok")
     terms = reqs.select("term").distinct()
-    numbered = with_row_number(term_matches(operators, terms), page_order(), "position",
-                               partition_by=["term"])
+    matches = term_matches(operators, terms)
+    counts = matches.groupBy("term").agg(F.count(F.lit(1)).alias("__total"))
+    numbered = with_row_number(matches, page_order(), "position", partition_by=["term"])
     first = (F.col("eff_page") - 1).cast("long") * F.col("eff_limit") + 1
-    wanted = reqs.select("request_id", "term",
-                         F.explode(F.sequence(first, first + F.col("eff_limit") - 1))
-                         .alias("position"))
+    last = F.least(first + F.col("eff_limit") - 1, F.col("__total"))
+    wanted = (reqs.join(counts, "term").where(first <= F.col("__total"))
+              .select("request_id", "term", F.explode(F.sequence(first, last)).alias("position")))
     return (wanted.join(numbered.select("term", "position", "registro_ans"),
                         ["term", "position"])
             .select("request_id", "position", "registro_ans"))
