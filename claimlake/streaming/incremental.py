@@ -15,8 +15,6 @@ slice, where each copy counts.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,20 +23,27 @@ from claimlake.session import checkpoint_root
 from claimlake.streaming import store
 from claimlake.streaming.jobs import QUARTERLY_KEYS, QUARTERLY_SCHEMA
 
-PROGRESS_SCHEMA = "batch long, upper_bound timestamp"
 _DAY_MICROS = 86_400_000_000
 
 
+def recorded_progress(spark, progress_path: str) -> tuple[int, int | None]:
+    """(last batch number, its exclusive upper bound in epoch microseconds)."""
+    markers = store.read_markers(spark, progress_path)
+    if not markers:
+        return -1, None
+    last = max(markers, key=lambda name: int(name.split("-")[1]))
+    return int(last.split("-")[1]), int(markers[last])
+
+
 def incremental_ingest(lines: DataFrame, folder: str, slice_days: int = 180,
                        max_batches: int | None = None) -> DataFrame:
     """Process lines at or after the recorded progress, one time slice per
     batch (at most ``max_batches`` in this run); return the stored totals."""
     spark = lines.sparkSession
     totals_path, progress_path = f"{folder}/quarterly", f"{folder}/progress"
-    progress = store.read_version(spark, progress_path, PROGRESS_SCHEMA).collect()
-    batch, done_until = (progress[0]["batch"], progress[0]["upper_bound"]) if progress else (-1, None)
+    batch, done_until = recorded_progress(spark, progress_path)
     pending = lines if done_until is None else lines.where(
-        F.col("received_at") >= F.lit(done_until))
+        F.unix_micros("received_at") >= F.lit(done_until))
     span = slice_days * _DAY_MICROS
     sliced = pending.withColumn("__slice", F.floor(F.unix_micros("received_at") / F.lit(span)))
     checkpoint_root(spark)
@@ -53,8 +58,8 @@ def incremental_ingest(lines: DataFrame, folder: str, slice_days: int = 180,
         store.apply_batch(spark, totals_path, QUARTERLY_SCHEMA, batch,
                           lambda base: store.add_by_key(base, part, QUARTERLY_KEYS,
                                                         "valor_despesas"))
-        upper = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(
-            microseconds=(number + 1) * span)
-        store.write_version(spark.createDataFrame([(batch, upper)], PROGRESS_SCHEMA),
-                            progress_path, batch)
-    return store.read_version(spark, totals_path, QUARTERLY_SCHEMA)
+        # Progress is recorded only after the slice's totals version is written.
+        store.write_marker(spark, progress_path, f"batch-{batch:012d}", str((number + 1) * span))
+    # The totals that match the recorded progress (a version written by a run
+    # that stopped before recording it is redone later, not shown).
+    return store.read_version(spark, totals_path, QUARTERLY_SCHEMA, before=batch + 1)

@@ -135,3 +135,17 @@ def test_operator_stats_stream_over_many_batches(spark, base, tmp_path):
                                      str(tmp_path / "ckpt"))
     want = q.operator_stats(spark, base).drop("rank")
     assert normalize_rows(spark_rows(got)) == normalize_rows(spark_rows(want))
+
+
+def test_incremental_ingest_redoes_a_batch_whose_progress_was_lost(spark, base, tmp_path):
+    lines = tables.ledger_lines(spark, base)
+    folder = tmp_path / "inc"
+    incremental_ingest(lines, str(folder), slice_days=120, max_batches=3)
+    markers = sorted((folder / "progress").iterdir())
+    # Simulate a stop after the third batch's totals were written but before
+    # its progress was recorded: the test removes the marker it caused.
+    last = [m for m in markers if m.name.startswith("batch-")][-1]
+    last.unlink()
+    final = incremental_ingest(lines, str(folder), slice_days=120)
+    want = normalize_rows(spark_rows(q.quarterly_totals(spark, base)))
+    assert normalize_rows(spark_rows(final)) == want
