@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from claimlake.functions.cnpj import cnpj_digits, cnpj_invalid_reason, is_valid_cnpj
 from claimlake.functions.text import repair_mojibake, strip_text
 from claimlake.operators.ranking import with_next, with_previous
-from claimlake.sources.tables import REGISTRY_COLUMNS
 
 # Column limits of the published operators table.
 OPERATOR_LIMITS = {"registro_ans": 20, "cnpj": 14, "razao_social": 255, "uf": 2}
@@ -106,10 +105,6 @@ def version_history(snapshots: DataFrame) -> DataFrame:
                          "cnpj", "razao_social", "uf")
 
 
-__all__ = ["REGISTRY_COLUMNS", "current_registry", "cnpj_checks", "validated_cnpjs",
-           "invalid_cnpjs", "cleaned_names", "operators_rows", "operator_violations",
-           "duplicate_cnpjs", "version_history"]
-
 
 # Reference SQL (DuckDB dialect) stating what the registry jobs return.
 
