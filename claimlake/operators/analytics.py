@@ -264,3 +264,40 @@ def group_totals(enriched: DataFrame, groups: DataFrame) -> DataFrame:
             .agg(F.first("group_size").alias("group_size"),
                  F.count(F.lit(1)).alias("reporting_registrations"),
                  F.sum("valor_despesas").cast(TOTAL_TYPE).alias("valor_despesas")))
+
+
+def _valid_enriched_sql(body: str) -> str:
+    from claimlake.operators.registry import VALIDATED_CNPJS_SQL
+    return _over_totals(f"""
+, valid AS ({VALIDATED_CNPJS_SQL}),
+current AS (SELECT * FROM operator_registry
+            QUALIFY row_number() OVER (PARTITION BY registro_operadora ORDER BY snapshot_at DESC) = 1),
+enriched AS (
+  SELECT t.registro_ans, t.ano, t.trimestre, t.valor_despesas, c.uf, c.modalidade, v.cnpj_digits
+  FROM totals t JOIN current c ON t.registro_ans = c.registro_operadora
+  JOIN valid v ON v.registro_operadora = c.registro_operadora AND v.cnpj_valid)
+{body}""")
+
+
+STATE_QUARTER_TOTALS_SQL = _valid_enriched_sql("""
+SELECT uf, ano, trimestre, CAST(sum(valor_despesas) AS DECIMAL(28,2)) AS valor_despesas,
+       count(DISTINCT registro_ans) AS operators
+FROM enriched GROUP BY uf, ano, trimestre
+""")
+
+CNPJ_ROOT_TOTALS_SQL = _valid_enriched_sql("""
+SELECT substr(cnpj_digits, 1, 8) AS cnpj_root, count(DISTINCT registro_ans) AS registrations,
+       CAST(sum(valor_despesas) AS DECIMAL(28,2)) AS valor_despesas
+FROM enriched GROUP BY 1
+""")
+
+MODALITY_SHARE_SQL = _valid_enriched_sql("""
+, per AS (SELECT modalidade, CAST(sum(valor_despesas) AS DECIMAL(28,2)) AS valor_despesas,
+                 count(DISTINCT registro_ans) AS registrations
+          FROM enriched GROUP BY modalidade)
+SELECT modalidade, valor_despesas, registrations,
+       CASE WHEN (SELECT sum(valor_despesas) FROM per) <> 0
+            THEN CAST(valor_despesas AS DOUBLE) / CAST((SELECT sum(valor_despesas) FROM per) AS DOUBLE)
+       END AS share
+FROM per
+""")
