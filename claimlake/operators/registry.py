@@ -195,3 +195,11 @@ SELECT registro_operadora, snapshot_at, previous_snapshot_at,
     CASE WHEN uf IS DISTINCT FROM p_uf THEN 'uf' END], lambda x: x IS NOT NULL) AS changed_fields
 FROM p WHERE previous_snapshot_at IS NOT NULL
 """
+
+DUPLICATE_CNPJS_SQL = f"""
+WITH d AS (
+  SELECT registro_operadora, regexp_replace(cnpj, '[^0-9]', '', 'g') AS cnpj_digits
+  FROM ({CURRENT_REGISTRY_SQL}) AS cur WHERE cnpj IS NOT NULL)
+SELECT cnpj_digits, count(*) AS registrations, list_sort(list(registro_operadora)) AS ids
+FROM d GROUP BY cnpj_digits HAVING count(*) >= 2
+"""
