@@ -147,3 +147,14 @@ def test_registry_file(spark, portal):
     heads = q.normalize_registry_headers(spark, portal).collect()
     assert heads[0].columns == ["Registro_ANS", "CNPJ", "Razao_Social", "UF"]
     assert heads[0].key_column == "Registro_ANS"
+
+
+def test_registry_header_keeps_empty_names(spark, tmp_path):
+    from claimlake.sources.delimited import registry_headers
+    # A made-up registry file whose header has an empty column name.
+    files = spark.createDataFrame(
+        [("u/r.csv", "r.csv", b"REGISTRO_OPERADORA;;CNPJ\n1;x;2\n", T)],
+        "url string, file_name string, content binary, fetched_at timestamp")
+    row = registry_headers(files).collect()[0]
+    assert row.columns == ["REGISTRO_OPERADORA", "", "CNPJ"]
+    assert row.key_column == "REGISTRO_OPERADORA"
