@@ -21,28 +21,25 @@ _OFFSET = "__rn_offset"
 _FIRST = "__rn_first"
 
 
-def _range_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_row_number(df: DataFrame, order_by: list[Column], name: str,
                     partition_by: list[str] | None = None,
                     num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order_by`` order, within
     ``partition_by`` groups if given.  Order keys should make rows unique.
 
-    The range exchange has a fixed partition count, so adaptive execution
-    does not coalesce it and every tag names one range.
+    Adaptive execution may coalesce neighbouring ranges; the tags are taken
+    after that and materialised, so every tag names one final partition.
     """
     groups = list(partition_by or [])
     sort_keys = [F.col(g).asc_nulls_first() for g in groups] + list(order_by)
-    n = num_partitions or _range_partitions(df)
     checkpoint_root(df.sparkSession)
     # The tags are materialised once in the shared checkpoint folder: range
     # bounds come from sampling, and shuffle fetch order is not fixed, so two
     # separate executions could split rows differently.  Both the counting
     # and the numbering branch read this one copy.
-    tagged = (df.repartitionByRange(n, *sort_keys)
+    ranged = (df.repartitionByRange(num_partitions, *sort_keys) if num_partitions
+              else df.repartitionByRange(*sort_keys))
+    tagged = (ranged
               .sortWithinPartitions(*sort_keys)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_MONO, F.monotonically_increasing_id())
