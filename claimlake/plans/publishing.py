@@ -5,7 +5,7 @@ uniqueness where the table has a key).  On any violation nothing is written,
 the previous table stays as it was and the violations are returned.
 Otherwise the table's whole contents are replaced.  Tables are Parquet
 folders; a load writes a new version folder and then records it as current,
-so readers never see a half-written table and a failed load leaves the old
+so readers never see a half-written table and a failed write leaves the old
 version in place.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.operators.registry import operator_violations
+from claimlake.session import checkpoint_root
 
 STATS_LIMITS = {"razao_social": 255, "uf": 2}
 
@@ -53,20 +54,23 @@ def read_published(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def replace_table(rows: DataFrame, check, table_path: str) -> DataFrame:
-    """Stage the rows as a new version, validate the staged copy with
-    ``check`` (rows -> violations), and make it current only when nothing is
-    violated.  The rows are computed once; a rejected version is never made
-    current and stays beside the table for inspection."""
+    """Validate the rows with ``check`` (rows -> violations) and, only when
+    nothing is violated, write them as the table's new current version.
+
+    The rows are materialised once in the checkpoint folder, so validating
+    and writing do not compute them twice; nothing is written into the table
+    folder before the check has passed."""
     spark = rows.sparkSession
-    version = f"v-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(f"{table_path}/{version}")
-    staged = spark.read.parquet(f"{table_path}/{version}")
+    checkpoint_root(spark)
+    staged = rows.checkpoint()
     violations = check(staged)
     if violations.limit(1).count() > 0:
         raise LoadRejected(table_path, violations, staged)
+    version = f"v-{uuid.uuid4().hex}"
+    staged.write.mode("errorifexists").parquet(f"{table_path}/{version}")
     spark.createDataFrame([(version,)], "value string").coalesce(1) \
         .write.mode("overwrite").text(f"{table_path}/_current")
-    return staged
+    return spark.read.parquet(f"{table_path}/{version}")
 
 
 def stats_violations(rows: DataFrame) -> DataFrame:

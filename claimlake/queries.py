@@ -166,8 +166,8 @@ def quarantine_bad_ledger_lines(spark: SparkSession, base_dir: str) -> DataFrame
 # Published tables --------------------------------------------------------------
 
 def _publish(load, rows: DataFrame, table_path: str) -> DataFrame:
-    """Run a validated load and return the rows it staged; a rejected load
-    leaves the previous table current and its staged rows unused."""
+    """Run a validated load and return the rows offered to the table; a
+    rejected load leaves the previous table current."""
     try:
         return load(rows, table_path)
     except publishing.LoadRejected as rejected:
