@@ -68,3 +68,24 @@ def with_key_totals(rows: DataFrame, keys: list[str], deal_by: Column,
         combined = combined.where(at_least)
     return dealt.join(combined, [*keys, _SLICE],
                       "inner" if at_least is None else "left").drop(_SLICE)
+
+
+def numbered_in_place(work: Workspace, rows: DataFrame, key: str, order: list[Column],
+                      name: str) -> DataFrame:
+    """Store ``rows`` and add ``name``: 0-based positions, gapless within ``key``.
+
+    Rows stay in their partitions.  They are sorted there by ``key`` and
+    ``order``, and a table of row counts per partition and key turns local
+    positions into global ones, so nothing but that table is shuffled.
+    ``key`` must not be NULL.
+    """
+    stored = work.store(rows.sortWithinPartitions(key, *order)
+                        .withColumn("__part", F.spark_partition_id())
+                        .withColumn("__at", F.monotonically_increasing_id()))
+    counts = stored.groupBy("__part", key).agg(F.count(F.lit(1)).alias("__n"),
+                                               F.min("__at").alias("__first"))
+    earlier = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n")
+    return (stored.join(offsets, ["__part", key])
+            .withColumn(name, F.col("__before") + F.col("__at") - F.col("__first"))
+            .drop("__part", "__at", "__first", "__before"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm import exact_dedup, tokens
+from claimlake.llm import articles, exact_dedup, mixing, sharding, tokens
 from claimlake.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -39,3 +39,30 @@ def document_tokens(spark: SparkSession, base_dir: str,
     return encoded.select(
         "document.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per page: the article's text, one block per line, and its length."""
+    pages = read_table(spark, base_dir, "pages")
+    extracted = pages.select("page_id", "url", articles.extract_article(F.col("html")).alias("text"))
+    return extracted.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its place in an order in which every source keeps its
+    target weight (square root of its size) at any point."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "source")
+    return mixing.mix_sources(docs, carry=["doc_id"]).select(
+        "document.doc_id", "source", "block", "slot", "position")
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: one of 8 shards with equal row counts, and its slot there.
+    Documents with equal texts share a shard as far as the counts allow."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, base_dir, "documents").select(
+        "doc_id", "text", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"))
+    placed = sharding.assign_shards(docs, shards=8, carry=["doc_id", "size", "text_crc32"])
+    return placed.select("document.*", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
