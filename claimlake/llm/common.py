@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimlake.session import job_folder
 
 # Slices that one key's rows are dealt into before they are totalled or joined.
-SLICES = 256
+SLICES = 128
 _SLICE = "__slice"
 
 

@@ -11,12 +11,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm import articles, exact_dedup, mixing, sharding, tokens
+from claimlake.llm import articles, exact_dedup, mixing, sharding, tokens, toxicity
 from claimlake.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its toxicity score.  The lexicon is learned from labelled
+    documents outside the held-out fifth (CRC-32 of the id divisible by 5)."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, base_dir, "labels").where(~held_out)
+    lexicon = toxicity.learn_lexicon(docs, labels)
+    scored = docs.select("doc_id", held_out.alias("held_out"),
+                         toxicity.toxicity(F.col("text"), lexicon).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def equal_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: the id that stays for its text, the group's size and the
     SHA-256 of its text.  Of equal texts the largest doc_id stays."""
