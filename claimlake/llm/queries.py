@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm import articles, exact_dedup, mixing, sharding, tokens, toxicity
+from claimlake.llm import articles, exact_dedup, mixing, near_text, sharding, tokens, toxicity
 from claimlake.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -78,3 +78,11 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     placed = sharding.assign_shards(docs, shards=8, carry=["doc_id", "size", "text_crc32"])
     return placed.select("document.*", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: the class of near-duplicates it belongs to (smallest
+    doc_id in it), the class size and whether the document stays."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    marked = near_text.mark_near_duplicates(docs, carry=["doc_id"])
+    return marked.select("document.doc_id", "class_id", "class_size", "kept")
