@@ -11,10 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm import articles, exact_dedup, mixing, near_text, sharding, tokens, toxicity
+from claimlake.llm import articles, exact_dedup, mixing, near_text, sharding, tokens, toxicity, url_rules
 from claimlake.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+URL_RULES = [
+    url_rules.Rule("com", "/", "allow"),
+    url_rules.Rule("example.com", "/en/", "block"),
+    url_rules.Rule("www.example.com", "/en/", "allow"),
+    url_rules.Rule("net", "/es/", "block"),
+    url_rules.Rule("net", "/fr/", "block"),
+]
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,3 +93,11 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     marked = near_text.mark_near_duplicates(docs, carry=["doc_id"])
     return marked.select("document.doc_id", "class_id", "class_size", "kept")
+
+
+def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per page: host and path of its URL, the longest of ``URL_RULES`` that
+    fits, and whether the page is allowed or blocked."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url")
+    return pages.select("page_id", url_rules.judge_urls(pages, URL_RULES).alias("v")).select(
+        "page_id", "v.*")
