@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm import articles, exact_dedup, mixing, near_text, sharding, tokens, toxicity, url_rules
+from claimlake.llm import (
+    articles, exact_dedup, mixing, near_text, near_vectors, sharding, tokens, toxicity, url_rules)
 from claimlake.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -101,3 +102,9 @@ def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "pages").select("page_id", "url")
     return pages.select("page_id", url_rules.judge_urls(pages, URL_RULES).alias("v")).select(
         "page_id", "v.*")
+
+
+def linked_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per embedding: how many others have a cosine of at least 0.9 with it,
+    and the smallest vec_id it is linked with over any number of steps."""
+    return near_vectors.link_near_vectors(read_table(spark, base_dir, "embeddings"))
