@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.llm import (
@@ -25,14 +25,21 @@ URL_RULES = [
 ]
 
 
+def held_out(doc_id: str = "doc_id") -> Column:
+    """The fifth of all documents (CRC-32 of the id divisible by 5) that no model learns from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def learning_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels of documents outside the held-out fifth."""
+    return read_table(spark, base_dir, "labels").where(~held_out())
+
+
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per document: its toxicity score.  The lexicon is learned from labelled
-    documents outside the held-out fifth (CRC-32 of the id divisible by 5)."""
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    """Per document: its toxicity score, from a lexicon learned outside the held-out fifth."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, base_dir, "labels").where(~held_out)
-    lexicon = toxicity.learn_lexicon(docs, labels)
-    scored = docs.select("doc_id", held_out.alias("held_out"),
+    lexicon = toxicity.learn_lexicon(docs, learning_labels(spark, base_dir))
+    scored = docs.select("doc_id", held_out().alias("held_out"),
                          toxicity.toxicity(F.col("text"), lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -213,8 +213,3 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     slope, offset = _calibrate(scored["density"].to_numpy(), scored["label"].to_numpy(),
                                known[1] / (known[0] + known[1]))
     return Lexicon(weights, slope, offset)
-
-
-def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below one half, with their columns unchanged."""
-    return docs.where(toxicity(F.col("text"), learn_lexicon(docs, labels)) < 0.5)
