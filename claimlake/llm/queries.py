@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.llm import (
-    articles, exact_dedup, mixing, near_text, near_vectors, sharding, tokens, toxicity, url_rules)
+    articles, exact_dedup, mixing, near_text, near_vectors, repeats, sharding, tokens, toxicity,
+    url_rules)
 from claimlake.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -115,3 +116,14 @@ def linked_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per embedding: how many others have a cosine of at least 0.9 with it,
     and the smallest vec_id it is linked with over any number of steps."""
     return near_vectors.link_near_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its size, what is removed because a string of 200 bytes
+    also starts elsewhere, and the SHA-256 of the rest."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, base_dir, "documents").select(
+        "doc_id", "text", F.sha2(text, 256).alias("text_sha256"))
+    found = repeats.find_repeats(docs, carry=["doc_id", "text_sha256"])
+    return found.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.coalesce(
+        F.sha2("kept", 256), "document.text_sha256").alias("kept_sha256"))
