@@ -1,6 +1,8 @@
 """Near-duplicate documents by DartMinHash signatures and banding.
 
-A document is a weighted set of word shingles.  Each shingle owns a region of
+A document is a weighted set of word shingles.  Every distinct shingle weighs
+the same: a line that is repeated many times would otherwise make documents
+similar that share nothing else.  Each shingle owns a region of
 the plane, as wide as its weight, on which darts fall by a fixed random
 process.  A document throws only the darts that arrive early, about the same
 number whatever its length, and keeps the earliest one for each coordinate of
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from claimlake.llm.bloom import build_filter, passing
 from claimlake.llm.common import SLICES, Workspace, with_key_totals
 from claimlake.llm.components import connected_components
 from claimlake.llm.hashing import byte_chunks, counted, mixed, shingles
@@ -98,8 +101,8 @@ def text_signature(words: Column) -> Column:
     def sign(texts: pa.Array) -> pa.Array:
         parts = []
         for _, data, offsets in byte_chunks(texts):
-            text, value, count = counted(*shingles(data, offsets, SHINGLE_WORDS))
-            rows = dart_signatures(text, value, count.astype(float), len(offsets) - 1)
+            text, value, _ = counted(*shingles(data, offsets, SHINGLE_WORDS))
+            rows = dart_signatures(text, value, np.ones(len(text)), len(offsets) - 1)
             lengths = np.where(np.diff(offsets) > 0, COORDINATES, 0)
             parts.append(pa.ListArray.from_arrays(
                 pa.array(np.append(0, np.cumsum(lengths)), pa.int32()),
@@ -109,7 +112,7 @@ def text_signature(words: Column) -> Column:
 
 
 def shingle_similarity(first: Column, second: Column) -> Column:
-    """Weighted Jaccard similarity of the shingles of two prepared texts."""
+    """Jaccard similarity of the shingles of two prepared texts."""
     @arrow_udf("double")
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
         found = np.zeros(len(left))
@@ -118,18 +121,14 @@ def shingle_similarity(first: Column, second: Column) -> Column:
             # As many pairs as the first column's chunk holds.
             _, data, offsets = next(byte_chunks(left[begin:]))
             size = len(offsets) - 1
-            sets = [counted(*shingles(data, offsets, SHINGLE_WORDS))]
-            others = []
+            sets = [counted(*shingles(data, offsets, SHINGLE_WORDS))[:2]]
             for first_text, data, offsets in byte_chunks(right[begin:begin + size]):
-                text, value, count = counted(*shingles(data, offsets, SHINGLE_WORDS))
-                others.append((text + first_text, value, count))
-            sets.append(tuple(map(np.concatenate, zip(*others))))
-            text, value, count = (np.concatenate(x) for x in zip(*sets))
-            order = np.lexsort((value, text))
-            text, value, count = text[order], value[order], count[order]
-            twin = np.flatnonzero((text[1:] == text[:-1]) & (value[1:] == value[:-1]))
-            common = np.bincount(text[twin], np.minimum(count[twin], count[twin + 1]), size)
-            union = np.bincount(text, count, size) - common
+                text, value, _ = counted(*shingles(data, offsets, SHINGLE_WORDS))
+                sets.append((text + first_text, value))
+            text, value = map(np.concatenate, zip(*sets))
+            distinct, _, held = counted(text, value)
+            common = np.bincount(distinct[held > 1], minlength=size)
+            union = np.bincount(distinct, minlength=size)
             found[begin:begin + size] = np.divide(common, union, out=np.zeros(size), where=union > 0)
             begin += size
         return pa.array(found, pa.float64())
@@ -159,17 +158,22 @@ def _candidates(work: Workspace, signatures: DataFrame) -> DataFrame:
         hubs = work.store(with_key_totals(large, ["bucket"], F.col("t"), {
             "middle": (F.max(F.struct("shared", "t")), F.max), "low": (F.min("t"), F.min),
             "high": (F.max("t"), F.max)}))
-        pairs.append(hubs.select(F.explode(F.array("middle.t", "low", "high")).alias("h"), "t")
-                     .where("h <> t").select(F.least("h", "t").alias("a"), F.greatest("h", "t").alias("b")))
-        if depth == BANDS or hubs.isEmpty():
+        # The same few members are central to most buckets of a text.
+        partners = hubs.groupBy("t").agg(F.array_distinct(F.concat(
+            F.collect_set("middle.t"), F.collect_set("low"), F.collect_set("high"))).alias("partners"))
+        pairs.append(partners.select("t", F.explode("partners").alias("h")).where("h <> t").select(
+            F.least("h", "t").alias("a"), F.greatest("h", "t").alias("b")))
+        if 2 * depth > BANDS or hubs.isEmpty():
             break
-        position = ((F.col("band") + depth) % BANDS) * BAND_ROWS + 1
+        # As many further bands as the key has by now, beginning after them.
+        more = F.flatten(F.transform(
+            F.sequence(F.lit(depth), F.lit(2 * depth - 1)),
+            lambda i: F.slice("signature", (F.col("band") + i) % BANDS * BAND_ROWS + 1, BAND_ROWS)))
         deeper = hubs.select("t", "band", "bucket", "shared").join(signatures, "t").select(
-            "t", "band", "shared",
-            F.xxhash64("bucket", F.slice("signature", position, BAND_ROWS)).alias("bucket"))
+            "t", "band", "shared", F.xxhash64("bucket", more).alias("bucket"))
         members = work.store(with_key_totals(
             deeper, ["bucket"], F.col("t"), {"n": (F.count(F.lit(1)), F.sum)}).where("n > 1"))
-        depth += 1
+        depth *= 2
     result = pairs[0]
     for more in pairs[1:]:
         result = result.unionByName(more)
@@ -202,13 +206,16 @@ def mark_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     key = F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
     rows = work.store(docs.select(F.struct(*columns).alias("document"), F.col(doc_id).alias("id"),
                                   key.alias("t"), F.monotonically_increasing_id().alias("row")))
-    prepared = docs.select(key.alias("t"), plain_words(F.col(text)).alias("words"))
-    signatures = work.store(prepared.select("t", text_signature(F.col("words")).alias("signature"))
+    texts = docs.select(key.alias("t"), F.col(text).alias("text"))
+    signatures = work.store(texts.select("t", text_signature(plain_words(F.col("text"))).alias("signature"))
                             .where(F.size("signature") > 0).dropDuplicates(["t"]))
     pairs = _candidates(work, signatures)
-    wanted = pairs.select(F.col("a").alias("t")).unionByName(pairs.select(F.col("b").alias("t"))).distinct()
-    texts = work.store(prepared.join(wanted, "t", "left_semi").dropDuplicates(["t"]))
-    links = work.store(_verified(pairs, texts))
+    wanted = work.store(pairs.select(F.explode(F.array("a", "b")).alias("t")).distinct())
+    # Few texts are in any pair; a filter keeps most of the others out of the join.
+    bloom = build_filter(wanted.select(F.hex("t").alias("key")), wanted.count(), signatures.count())
+    paired = passing(texts, F.hex("t"), bloom).join(wanted, "t", "left_semi").dropDuplicates(["t"])
+    links = work.store(_verified(pairs, work.store(
+        paired.select("t", plain_words(F.col("text")).alias("words")))))
     roots = connected_components(work, links)
     classed = rows.join(roots.withColumnRenamed("node", "t"), "t", "left").withColumn(
         "root", F.coalesce("root", "t"))

@@ -16,17 +16,15 @@ bits in proportion to its logarithm.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from claimlake.llm.bloom import Bloom, build_filter, passing
 from claimlake.llm.common import Workspace
 
 VERDICTS = ("block", "allow")
@@ -66,50 +64,6 @@ def url_keys(url: str | None, lengths: Iterable[int]) -> list[str]:
     return [h + p for h, p in sorted(keys, key=lambda k: (-len(k[0]) - len(k[1]), -len(k[0])))]
 
 
-class Bloom:
-    """Bits of one filter; ``level`` makes its hashes differ from other levels'."""
-
-    def __init__(self, level: int, size: int, hashes: int, words: np.ndarray):
-        self.level, self.size, self.hashes, self.words = level, size, hashes, words
-
-    @staticmethod
-    def positions(key: str, level: int, size: int, hashes: int) -> list[int]:
-        value = xxhash.xxh3_128_intdigest(key.encode("utf-8", "surrogatepass"), seed=level)
-        step, start = value >> 64 | 1, value & (1 << 64) - 1
-        return [(start + i * step) % size for i in range(hashes)]
-
-    def __contains__(self, key: str) -> bool:
-        return all(self.words[p >> 6] >> np.uint64(p & 63) & np.uint64(1)
-                   for p in self.positions(key, self.level, self.size, self.hashes))
-
-
-def build_filter(keys: DataFrame, count: int, others: int, level: int) -> Bloom:
-    """A filter for the column ``key``, which has ``count`` rows.  Of ``others``
-    further keys about ``count`` pass wrongly, at most half."""
-    rate = min(0.5, max(count, 1) / max(others, 1))
-    size = 64 * math.ceil(max(64.0, -count * math.log(rate) / math.log(2) ** 2) / 64)
-    hashes = max(1, round(-math.log2(rate)))
-
-    @arrow_udf("array<long>")
-    def positions(column: pa.Array) -> pa.Array:
-        return pa.array([Bloom.positions(k.as_py(), level, size, hashes) for k in column],
-                        pa.list_(pa.int64()))
-
-    bits = keys.select(F.explode(positions("key")).alias("p"))
-    words = bits.groupBy(F.floor(F.col("p") / 64).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(p % 64 as int))")).alias("bits")).toPandas()
-    packed = np.zeros(size // 64, np.uint64)  # the filter itself, no list of keys
-    packed[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    return Bloom(level, size, hashes, packed)
-
-
-def _passing(keys: DataFrame, bloom: Bloom) -> DataFrame:
-    @arrow_udf("boolean")
-    def passes(column: pa.Array) -> pa.Array:
-        return pa.array([k.as_py() in bloom for k in column], pa.bool_())
-    return keys.where(passes("key"))
-
-
 class Cascade:
     """Exact membership for the keys of the universe it was built over."""
 
@@ -133,7 +87,7 @@ def build_cascade(work: Workspace, listed: DataFrame, universe: DataFrame) -> Ca
     while counts[0]:
         bloom = build_filter(sides[0], counts[0], counts[1], len(filters))
         filters.append(bloom)
-        wrong = work.store(_passing(sides[1], bloom))
+        wrong = work.store(passing(sides[1], F.col("key"), bloom))
         sides, counts = [wrong, sides[0]], [wrong.count(), counts[0]]
     return Cascade(filters)
 
