@@ -32,6 +32,8 @@ SAMPLE_PER_CLASS = 4000
 LEAST_DOCUMENTS = 4
 LEAST_SHARE = 0.03
 LEAST_RATIO = 8.0
+# Words this much more frequent are tried with exception phrases before they are judged.
+SUSPECT_RATIO = 2.0
 # A longer beginning replaces a shorter one if it still finds this share of its documents.
 SAME_WORD = 0.95
 BEGINNINGS = (4, 5, 6, 7, 8)
@@ -118,8 +120,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     return docs.join(ids, "doc_id").select(folded(F.col("text")).alias("text"), "label")
 
 
-def _entries(sample: DataFrame) -> list[tuple[str, int, int]]:
-    """(entry, toxic documents, clean documents) of frequent entries."""
+def _entries(sample: DataFrame, toxic: int, clean: int) -> list[tuple[str, int, int]]:
+    """(entry, toxic documents, clean documents) of entries that may be worth listing."""
     words = F.array_distinct(F.split(F.trim("text"), " +"))
     starts = F.flatten(F.transform(words, lambda w: F.array(
         F.concat(F.lit(" "), w, F.lit(" ")),
@@ -128,25 +130,25 @@ def _entries(sample: DataFrame) -> list[tuple[str, int, int]]:
         F.length("entry") > 2).groupBy("entry").agg(
         F.count(F.when(F.col("label") == 1, 1)).alias("toxic"),
         F.count(F.when(F.col("label") == 0, 1)).alias("clean"))
-    frequent = counted.where((F.col("toxic") >= LEAST_DOCUMENTS)
-                             & (F.col("toxic") > F.col("clean")))
+    frequent = counted.where((F.col("toxic") >= max(LEAST_DOCUMENTS, LEAST_SHARE * toxic))
+                             & (F.col("toxic") * clean > F.col("clean") * SUSPECT_RATIO * toxic))
     return [tuple(row) for row in frequent.collect()]
 
 
-def _choose(entries: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
-    """Weights (log ratios) of the entries worth listing: of a word and its
-    beginnings the most specific one that still finds nearly all documents."""
-    weights, support = {}, {}
-    for entry, with_toxic, with_clean in entries:
-        ratio = (with_toxic / (toxic + 1)) / ((with_clean + 0.5) / (clean + 1))
-        if with_toxic >= LEAST_SHARE * toxic and ratio >= min(LEAST_RATIO, with_toxic * clean / toxic):
-            weights[entry], support[entry] = math.log(ratio), with_toxic
+def _weights(entries: list[tuple[str, int, int]], toxic: int, clean: int, least: float) -> dict[str, float]:
+    """Log ratios of the entries that are ``least`` times as frequent in toxic documents."""
+    ratios = {entry: (with_toxic / (toxic + 1)) / ((with_clean + 0.5) / (clean + 1))
+              for entry, with_toxic, with_clean in entries}
+    return {entry: math.log(ratio) for entry, ratio in ratios.items() if ratio >= least}
+
+
+def _most_specific(weights: dict[str, float], support: dict[str, int]) -> dict[str, float]:
+    """Of a word and its beginnings the longest that still finds nearly all documents."""
+    longer: dict[str, int] = {}
+    for entry in weights:
+        for n in range(2, len(entry)):
+            longer[entry[:n]] = max(longer.get(entry[:n], 0), support[entry])
     kept: dict[str, float] = {}
-    longer = {}
-    for entry in sorted(weights, key=len, reverse=True):
-        for n in range(len(entry) - 1, 1, -1):
-            if entry[:n] in weights:
-                longer[entry[:n]] = max(longer.get(entry[:n], 0), support[entry])
     for entry in sorted(weights, key=len):
         if longer.get(entry, 0) < SAME_WORD * support[entry] and not any(
                 entry[:n] in kept for n in range(2, len(entry))):
@@ -154,6 +156,18 @@ def _choose(entries: list[tuple[str, int, int]], toxic: int, clean: int) -> dict
     return kept
 
 
+def _recounted(sample: DataFrame, lexicon: Lexicon) -> list[tuple[str, int, int]]:
+    """(entry, toxic documents, clean documents) as the lexicon matches them."""
+    @arrow_udf("array<string>")
+    def entries(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted({entry for _, (entry, weight) in lexicon.matches(t.as_py()) if weight})
+                         for t in texts], pa.list_(pa.string()))
+
+    matched = sample.select("label", F.explode(entries("text")).alias("entry"))
+    return [tuple(row) for row in matched.groupBy("entry").agg(
+        F.sum("label"), F.sum(1 - F.col("label"))).collect()]
+
+
 def _exceptions(sample: DataFrame, lexicon: Lexicon) -> dict[str, float]:
     """Two-word phrases around listed words that only clean documents have."""
     @arrow_udf("array<string>")
@@ -203,8 +217,19 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic",
         sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
         if len(sizes) < 2:
             return Lexicon({}, 0.0, -5.0)
-        weights = _choose(_entries(sample), sizes[1], sizes[0])
-        weights |= _exceptions(sample, Lexicon(weights))
+        entries = _entries(sample, sizes[1], sizes[0])
+        toxic, clean = sizes[1], sizes[0]
+        strong = _weights(entries, toxic, clean, LEAST_RATIO)
+        suspects = _most_specific(strong, {entry: found for entry, found, _ in entries})
+        # A listed beginning says nothing about the word that consists of it alone.
+        exceptions = {f"{start} ": 0.0 for start in suspects if start[-1] != " " and f"{start} " not in strong}
+        suspects |= {word: weight for word, weight in _weights(entries, toxic, clean, SUSPECT_RATIO).items()
+                     if word[-1] == " " and not any(word[:n] in suspects for n in range(2, len(word)))}
+        exceptions |= _exceptions(sample, Lexicon(suspects | exceptions))
+        counts = _recounted(sample, Lexicon(suspects | exceptions))
+        weights = _weights(counts, toxic, clean, LEAST_RATIO)
+        weights |= {phrase: 0.0 for phrase in exceptions
+                    if any(entry in phrase for entry in weights)}
         lexicon = Lexicon(weights)
         scored = sample.select(_densities(F.col("text"), lexicon).alias("density"), "label").toPandas()
     finally:
