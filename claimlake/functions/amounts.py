@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimlake.functions.text import strip_text
+
 # A finite decimal number: optional sign, digits with an optional fraction,
 # optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -20,12 +22,8 @@ THOUSANDS_PATTERN = r"^-?[0-9]{1,3}(\.[0-9]{3})+,[0-9]+$"
 AMOUNT_TYPE = "decimal(18,2)"
 
 
-# White space removed from both ends of an amount: space, tab, LF, VT, FF, CR.
-AMOUNT_WHITESPACE = " \t\n\x0b\f\r"
-
-
 def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(AMOUNT_WHITESPACE))
+    return strip_text(text)
 
 
 def normalized_number(text: Column) -> Column:

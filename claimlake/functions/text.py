@@ -21,7 +21,7 @@ def repair_mojibake(text: Column) -> Column:
     Latin-1 bytes, form valid UTF-8, the bytes are decoded as UTF-8; otherwise
     the text is returned unchanged (so real Latin-1 accents survive).
     """
-    latin1_only = text.rlike(r"^[\x{00}-\x{FF}]*$")
+    latin1_only = text.rlike(r"^[\x{00}-\x{FF}]*+\z")
     decoded = F.try_validate_utf8(F.encode(text, "ISO-8859-1").cast("string"))
     return F.when(latin1_only & decoded.isNotNull(), decoded).otherwise(text)
 

@@ -150,14 +150,18 @@ def totals_by_account_code(lines: DataFrame) -> DataFrame:
 
 def audit_sample(lines: DataFrame, k: int = 5, seed: int = 17) -> DataFrame:
     """Uniform random sample without replacement of up to ``k`` expense lines per
-    registration.  Each line occurrence draws an independent uniform key and
-    the ``k`` smallest keys win; Spark applies the per-registration limit on
+    registration.  Each line draws a key from a hash of ``seed``, its content and,
+    for repeated lines, the copy's number, so the sample does not depend on how
+    rows are stored, and the ``k`` smallest keys win; Spark applies the per-registration limit on
     the map side before the shuffle, so a hot registration sends at most
     ``k`` rows per map task."""
     from pyspark.sql import Window
-    units = expense_lines(lines).where(F.col("reg_ans").isNotNull()) \
-        .withColumn("__draw", F.rand(seed))
-    order = Window.partitionBy("reg_ans").orderBy("__draw", "file_name", "line_no", "received_at")
+    content = ["file_name", "line_no", "received_at", "reg_ans", "vl_saldo_final"]
+    copies = (expense_lines(lines).where(F.col("reg_ans").isNotNull())
+              .groupBy(*content).agg(F.count(F.lit(1)).alias("__copies")))
+    units = copies.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), "__copies"))) \
+        .withColumn("__draw", F.xxhash64(F.lit(seed), *content, "__copy"))
+    order = Window.partitionBy("reg_ans").orderBy("__draw", *content, "__copy")
     return (units.withColumn("__pick", F.row_number().over(order))
             .where(F.col("__pick") <= k)
             .select("file_name", "line_no", "received_at", "reg_ans", "vl_saldo_final"))

@@ -40,7 +40,7 @@ def like_body(term: Column) -> Column:
     trailing backslash becomes a literal backslash."""
     folded = ascii_lower(term)
     escapes = F.regexp_replace(folded, r"\\([^%_\\])|(\\[%_\\])", "$1$2")
-    return F.regexp_replace(escapes, r"^((?:[^\\]|\\.)*)\\$", r"$1\\\\")
+    return F.regexp_replace(escapes, r"(?s)^((?:[^\\]|\\.)*+)\\\z", r"$1\\\\")
 
 
 def like_pattern(term: Column) -> Column:
@@ -158,7 +158,7 @@ def gram_index(folded: DataFrame) -> DataFrame:
 
 def literal_runs(term: Column) -> Column:
     """The literal (wildcard-free, unescaped) runs of the folded term."""
-    runs = F.regexp_extract_all(like_body(term), F.lit(r"((?:\\.|[^%_\\])+)"), 1)
+    runs = F.regexp_extract_all(like_body(term), F.lit(r"(?s)((?:\\.|[^%_\\])++)"), 1)
     return F.transform(runs, lambda r: F.regexp_replace(r, r"\\(.)", "$1"))
 
 
@@ -175,7 +175,7 @@ def term_grams(term: Column) -> Column:
 
 def _has_wildcard(term: Column) -> Column:
     """True when the term has an unescaped % or _ (so LIKE is needed)."""
-    return like_body(term).rlike(r"^(?:[^\\%_]|\\.)*[%_]")
+    return like_body(term).rlike(r"(?s)^(?:[^\\%_]|\\.)*+[%_]")
 
 
 def term_matches(operators: DataFrame, terms: DataFrame) -> DataFrame:

@@ -390,7 +390,7 @@ def relevant_member_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def archive_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per fetched archive: readable, member count and top-level CSV count."""
-    return archives.integrity(extract_archive_members(spark, base_dir))
+    return archives.integrity(archives.archive_contents(tables.portal_files(spark, base_dir)))
 
 
 def scan_ledger_members(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.text import strip_text
 from claimlake.sources.delimited import (REGISTRY_KEYS, STATEMENT_COLUMNS,
-                                         STATEMENT_NULL_TOKENS)
+                                         STATEMENT_NULL_TOKENS, line_fields)
 
-MAX_COLUMNS = 32
-FILE_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "header": "false",
+# Lines are read whole, under a separator that text files do not contain.
+FILE_OPTIONS = {"sep": "\x01", "quote": "", "header": "false",
                 "encoding": "ISO-8859-1", "mode": "PERMISSIVE", "multiLine": "false",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -35,12 +35,11 @@ def read_positional(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     position in split): the CSV source reads each split front to back.  It is
     found with a partial-aggregated ``min_by`` per file, so no file's rows are
     gathered in one task, and joined back as one small row per file."""
-    schema = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
-    raw = (spark.read.schema(schema).options(**FILE_OPTIONS).csv(paths)
+    raw = (spark.read.schema("line string").options(**FILE_OPTIONS).csv(paths)
            .select(F.input_file_name().alias("file"),
                    F.struct(F.input_file_block_start().alias("block"),
                             F.monotonically_increasing_id().alias("seq")).alias("__at"),
-                   F.array(*[F.col(f"c{i}") for i in range(MAX_COLUMNS)]).alias("fields")))
+                   line_fields(F.col("line")).alias("fields")))
     headers = raw.groupBy(F.col("file").alias("__hfile")).agg(
         F.min("__at").alias("__hat"),
         F.min_by("fields", "__at").alias("__hfields"))
@@ -52,7 +51,7 @@ def read_positional(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def _bind(name: str) -> Column:
     index = F.array_position(F.col("header"), name).cast("int")
-    return F.when(index > 0, F.element_at(F.col("fields"), index))
+    return F.when(index > 0, F.try_element_at(F.col("fields"), index))
 
 
 def read_statement_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -21,6 +21,9 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
 }
+# When reading, a quoted empty value is empty text and only an unquoted one is
+# NULL; quoted values may hold line breaks.
+READ_OPTIONS = CSV_OPTIONS | {"emptyValue": "", "nullValue": "\x00", "multiLine": "true", "lineSep": "\n"}
 
 QUARTERLY_SCHEMA = "registro_ans string, ano int, trimestre int, valor_despesas decimal(28,2)"
 
@@ -37,5 +40,5 @@ def write_stage_csv(df: DataFrame, path: str, with_bom: bool = False) -> None:
 def read_stage_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a stage folder with a declared schema (ids stay text, no inference).
     A leading byte-order mark is not part of any value."""
-    options = dict(CSV_OPTIONS, enforceSchema="true")
+    options = dict(READ_OPTIONS, enforceSchema="true")
     return spark.read.schema(schema).options(**options).csv(path)

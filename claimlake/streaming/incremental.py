@@ -5,7 +5,8 @@ epoch, ``[k * span, (k + 1) * span)``.  One scan of the not-yet-processed lines
 computes every slice's partial totals per (registration, quarter); that small
 table is checkpointed.  Slices are then applied in order: each adds its
 partial totals to the stored quarterly totals (a new version of the keyed
-table) and only then records its upper bound as progress.  A restart reads
+table) and only then records as progress the newest arrival it counted, never
+a later time, so lines that arrive in the same slice afterwards are still taken.  A restart reads
 the last recorded progress and continues with the lines at or after it; a
 slice whose totals were written but whose progress was not is simply redone,
 building on the version before it, so no line is lost or counted twice.  All
@@ -49,17 +50,18 @@ def incremental_ingest(lines: DataFrame, folder: str, slice_days: int = 180,
     checkpoint_root(spark)
     partials = (ledger.counted_lines(sliced)
                 .groupBy("__slice", F.col("reg_ans").alias("registro_ans"), "ano", "trimestre")
-                .agg(F.sum("amount").cast("decimal(28,2)").alias("valor_despesas"))
+                .agg(F.sum("amount").cast("decimal(28,2)").alias("valor_despesas"),
+                     F.max(F.unix_micros("received_at")).alias("__newest"))
                 .checkpoint())
-    slices = [r[0] for r in partials.select("__slice").distinct().orderBy("__slice").collect()]
-    for number in slices[:max_batches] if max_batches is not None else slices:
+    slices = partials.groupBy("__slice").agg(F.max("__newest")).orderBy("__slice").collect()
+    for number, newest in slices[:max_batches] if max_batches is not None else slices:
         batch += 1
-        part = partials.where(F.col("__slice") == number).drop("__slice")
+        part = partials.where(F.col("__slice") == number).drop("__slice", "__newest")
         store.apply_batch(spark, totals_path, QUARTERLY_SCHEMA, batch,
                           lambda base: store.add_by_key(base, part, QUARTERLY_KEYS,
                                                         "valor_despesas"))
         # Progress is recorded only after the slice's totals version is written.
-        store.write_marker(spark, progress_path, f"batch-{batch:012d}", str((number + 1) * span))
+        store.write_marker(spark, progress_path, f"batch-{batch:012d}", str(newest + 1))
     # The totals that match the recorded progress (a version written by a run
     # that stopped before recording it is redone later, not shown).
     return store.read_version(spark, totals_path, QUARTERLY_SCHEMA, before=batch + 1)

@@ -9,6 +9,12 @@ from collections import Counter
 
 import duckdb
 
+# Valid tax ids of well-known companies, each with a root (first eight digits) of its own.
+VALID_CNPJS = [
+    "00000000000191", "33000167000101", "60746948000112", "33592510000154", "60701190000104",
+    "07526557000100", "00360305000104", "34028316000103", "71673990000177", "07689002000189",
+    "33611500000119", "11222333000181", "90400888000142", "47960950000121"]
+
 TABLES = ["ledger_lines", "operator_registry", "portal_pages", "portal_files", "api_requests"]
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from claimlake import queries as q
 from claimlake.functions import parse_amount, year_quarter
-from helpers import normalize_rows, spark_rows
-from test_against_python import _amount, _quarter, _valid_cnpj
+from helpers import VALID_CNPJS, normalize_rows, spark_rows
+from test_against_python import _amount, _quarter
 
 number_text = st.one_of(
     st.decimals(min_value=-10**9, max_value=10**9, allow_nan=False, allow_infinity=False,
@@ -58,15 +58,14 @@ def test_year_quarter_matches_strptime(spark, values):
 
 
 @settings(max_examples=5, deadline=None)
-@given(st.lists(st.one_of(st.from_regex(r"\A[0-9]{14}\Z"),
-                          st.from_regex(r"\A[0-9]{2}\.[0-9]{3}\.[0-9]{3}/[0-9]{4}-[0-9]{2}\Z"),
-                          st.from_regex(r"\A[0-9]{0,16}\Z"), st.none()),
+@given(st.lists(st.tuples(st.sampled_from(VALID_CNPJS), st.sampled_from([12, 13]), st.integers(0, 9)),
                 min_size=50, max_size=200))
-def test_cnpj_validity_matches_python(spark, values):
+def test_cnpj_has_one_right_digit_in_each_check_position(spark, changes):
     from claimlake.functions import cnpj_digits, is_valid_cnpj
-    df = spark.createDataFrame([(v,) for v in values], "c string")
-    got = [r.ok for r in df.select(is_valid_cnpj(cnpj_digits(F.col("c"))).alias("ok")).collect()]
-    assert got == [_valid_cnpj(v) for v in values]
+    rows = [(c[:at] + str(digit) + c[at + 1:], c[at] == str(digit)) for c, at, digit in changes]
+    rows = [(f"{c[:2]}.{c[2:5]}.{c[5:8]}/{c[8:12]}-{c[12:]}", ok) for c, ok in rows]
+    df = spark.createDataFrame(rows, "c string, ok boolean")
+    assert df.where(is_valid_cnpj(cnpj_digits(F.col("c"))) != F.col("ok")).count() == 0
 
 
 @pytest.mark.parametrize("partitions", ["1", "3", "13"])

@@ -13,6 +13,7 @@ from claimlake.operators import search
 from claimlake.operators.groups import name_groups
 from claimlake.operators.ranking import with_row_number
 from claimlake.sources import tables
+from helpers import VALID_CNPJS
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])
@@ -94,14 +95,7 @@ def _union_find_groups(rows):
 
 def test_name_groups_equal_union_find(spark):
     # Made-up registrations: chains through tax-id roots and names.
-    def cnpj(root):
-        def check(d, w):
-            r = sum(int(a) * b for a, b in zip(d, w)) % 11
-            return "0" if r < 2 else str(11 - r)
-        b = f"{root:08d}0001"
-        d13 = check(b, [5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2])
-        return b + d13 + check(b + d13, [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2])
-    rows = [(f"{i:06d}", cnpj(i // 3) if i % 5 else "123", f"name {i // 4}" if i % 7 else " ",
+    rows = [(f"{i:06d}", VALID_CNPJS[i // 5] if i % 5 else "123", f"name {i // 4}" if i % 7 else " ",
              "SP") for i in range(60)]
     current = spark.createDataFrame(rows, "registro_operadora string, cnpj string, "
                                           "razao_social string, uf string")
