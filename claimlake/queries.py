@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.operators import analytics, enrich, ledger, portal, registry, reports, search
+from claimlake.operators import analytics, enrich, ledger, portal, registry, reports, search, service
 from claimlake.plans import consolidation, ingestion, publishing
 from claimlake.session import checkpoint_root, job_folder
 from claimlake.sources import archives, delimited, tables
@@ -425,6 +425,12 @@ def consolidate_landed_archives(spark: SparkSession, base_dir: str) -> DataFrame
     return ingestion.consolidate_landed(landed, f"{folder}/quarterly_stage")
 
 
+def search_latency_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Response time percentiles and server errors of the search service per route and day."""
+    return service.latency_by_route(tables.api_requests(spark, base_dir),
+                                    tables.read_table(spark, base_dir, "api_responses"))
+
+
 # Incremental and streaming jobs --------------------------------------------------
 
 def incremental_ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ VALID_CNPJS = [
     "07526557000100", "00360305000104", "34028316000103", "71673990000177", "07689002000189",
     "33611500000119", "11222333000181", "90400888000142", "47960950000121"]
 
-TABLES = ["ledger_lines", "operator_registry", "portal_pages", "portal_files", "api_requests"]
+TABLES = ["ledger_lines", "operator_registry", "portal_pages", "portal_files", "api_requests",
+          "api_responses"]
 
 
 def _norm(value):
