@@ -25,24 +25,13 @@ class Workspace:
         self.spark = spark
         self.folder = job_folder(spark, job)
         self._count = 0
-        self._paths: dict[int, str] = {}
 
     def store(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as Parquet and return the table read back."""
         self._count += 1
         path = f"{self.folder}/{self._count:04d}"
         df.write.option("compression", "zstd").parquet(path)
-        back = self.spark.read.schema(df.schema).parquet(path)
-        self._paths[id(back)] = path
-        back._workspace_path = path
-        return back
-
-    def drop(self, stored: DataFrame) -> None:
-        """Delete a table that this workspace wrote and nothing reads any more."""
-        path = self._paths.pop(id(stored))
-        jvm = self.spark._jvm
-        target = jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+        return self.spark.read.schema(df.schema).parquet(path)
 
 
 def with_key_totals(rows: DataFrame, keys: list[str], deal_by: Column,

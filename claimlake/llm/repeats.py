@@ -173,12 +173,16 @@ def _string_values(context: Column) -> Column:
     return values(context)
 
 
-def _spans(contexts: DataFrame, together: int) -> DataFrame:
-    """(t, begin, end) of everything repeated.  Grams with more entries than
-    ``together`` are counted string by string instead of in one task."""
-    few = contexts.where(F.col("entries") <= together).select("gram", "t", "begin", "context")
-    found = few.repartition("gram").mapInPandas(_repeated_spans, "t long, begin long, end long")
-    strings = contexts.where(F.col("entries") > together).select(
+def _spans(held: DataFrame) -> DataFrame:
+    """(t, begin, end) of everything repeated.  Strings filed under ``grams`` are
+    compared in the task of their gram, those under ``crowded`` ones counted."""
+    def contexts(grams: str) -> DataFrame:
+        return held.where(F.size(grams) > 0).select("t", F.explode(
+            _contexts(F.col("body"), F.col(grams))).alias("c")).select("t", "c.*")
+
+    found = contexts("grams").repartition("gram").mapInPandas(
+        _repeated_spans, "t long, begin long, end long")
+    strings = contexts("crowded").select(
         "t", "begin", F.posexplode(_string_values(F.col("context"))).alias("at", "value"))
     again = with_key_totals(strings, ["value"], F.struct("t", "begin", "at"), {
         "n": (F.count(F.lit(1)), F.sum)}, at_least=F.col("n") > 1).where("n is not null")
@@ -238,18 +242,18 @@ def find_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     # One document stands for all with the same text.
     texts = rows.where(F.col("n_bytes") >= LENGTH).groupBy("t").agg(
         F.count(F.lit(1)).alias("copies"), F.min("who").alias("who"))
-    shared = entries.join(matched.distinct(), "gram").select("t", "gram").distinct()
-    sizes = shared.groupBy("gram").agg(F.count(F.lit(1)).alias("entries"))
-    wanted = work.store(shared.groupBy("t").agg(F.collect_list("gram").alias("grams")).join(texts, "t"))
+    shared = with_key_totals(
+        entries.join(matched.distinct(), "gram").select("t", "gram").distinct(), ["gram"], F.col("t"),
+        {"entries": (F.count(F.lit(1)), F.sum)})
+    few = F.col("entries") <= together
+    wanted = work.store(shared.groupBy("t").agg(
+        F.collect_list(F.when(few, F.col("gram"))).alias("grams"),
+        F.collect_list(F.when(~few, F.col("gram"))).alias("crowded")).join(texts, "t"))
     name = F.concat_ws(" ", "t", "who")
     bloom = build_filter(wanted.select(name.alias("key")), wanted.count(), rows.count())
     bodies = passing(docs.select(t.alias("t"), who.alias("who"), body.alias("body")), name, bloom)
-    held = work.store(bodies.join(wanted, ["t", "who"]).select("t", "body", "grams").dropDuplicates(["t"]))
-    contexts = held.select("t", F.explode(_contexts(F.col("body"), F.col("grams"))).alias("c")).select("t", "c.*")
-    crowded = sizes.where(F.col("entries") > together)
-    spans = _spans(contexts.join(crowded, "gram", "left").withColumn(
-        "entries", F.coalesce("entries", F.lit(0))), together)
-    spans = spans.groupBy("t").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    held = work.store(bodies.join(wanted, ["t", "who"]).select("t", "body", "grams", "crowded").dropDuplicates(["t"]))
+    spans = _spans(held).groupBy("t").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     cut = work.store(held.select("t", "body").join(spans, "t").select(
         "t", _cut(F.col("body"), F.col("spans")).alias("cut")).select("t", "cut.*"))
 

@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
 from claimlake.llm import exact_dedup, near_text, repeats, tokens
 from claimlake.llm.queries import VOCABULARY_FILE
@@ -168,12 +167,11 @@ def test_tokens_equal_tiktoken(spark, docs, rows, vocabulary):
 def test_token_starts_with_split_characters(vocabulary):
     bpe = tokens.load_vocabulary(vocabulary)
     text = "a 👩x 𒀀b"
-    ids, starts = bpe.encode(text), None
-    starts = bpe.starts(ids)
+    ids = bpe.encode(text)
     pieces = [bpe.token_bytes[i] for i in memoryview(ids).cast("I")]
     at = 0
-    for piece, start in zip(pieces, starts):
-        assert start == len(text.encode()[:at].decode(errors="ignore")) + 0
+    for piece, start in zip(pieces, bpe.starts(ids), strict=True):
+        assert start == len(text.encode()[:at].decode(errors="ignore"))
         at += len(piece)
 
 
