@@ -32,10 +32,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("base_dir", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--show", type=int, default=0, help="print this many rows instead")
+    parser.add_argument("--run-id", help="incremental and streaming jobs: resume the run of this name")
     args = parser.parse_args(argv)
     # Under spark-submit the master comes from its --master option.
     spark = build_session(master=None)
-    result = jobs()[args.job](spark, args.base_dir)
+    options = {"run_id": args.run_id} if args.run_id else {}
+    result = jobs()[args.job](spark, args.base_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

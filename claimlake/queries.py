@@ -167,10 +167,12 @@ def quarantine_bad_ledger_lines(spark: SparkSession, base_dir: str) -> DataFrame
 
 def _publish(load, rows: DataFrame, table_path: str) -> DataFrame:
     """Run a validated load and return the rows offered to the table; a
-    rejected load leaves the previous table current."""
+    rejected load leaves the previous table current and lists its violations
+    in a table beside it."""
     try:
         return load(rows, table_path)
     except publishing.LoadRejected as rejected:
+        rejected.violations.write.mode("overwrite").parquet(f"{table_path}_violations")
         return rejected.staged
 
 
@@ -432,51 +434,58 @@ def search_latency_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Incremental and streaming jobs --------------------------------------------------
+# A job that is given the ``run_id`` of an earlier call goes on where that one stopped.
 
-def incremental_ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def incremental_ledger_ingest(spark: SparkSession, base_dir: str,
+                              run_id: str | None = None) -> DataFrame:
     """Quarterly totals kept current by resumable batches of newly arrived lines."""
     from claimlake.streaming.incremental import incremental_ingest
     return incremental_ingest(tables.ledger_lines(spark, base_dir),
-                              job_folder(spark, "incremental_ledger_ingest"))
+                              job_folder(spark, "incremental_ledger_ingest", run_id))
 
 
-def stream_quarterly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_quarterly_totals(spark: SparkSession, base_dir: str,
+                            run_id: str | None = None) -> DataFrame:
     """Streaming: quarterly totals per registration maintained as lines arrive."""
     from claimlake.streaming import jobs
-    folder = job_folder(spark, "stream_quarterly_totals")
+    folder = job_folder(spark, "stream_quarterly_totals", run_id)
     lines = jobs.read_stream(spark, tables.table_path(base_dir, "ledger_lines"))
     return jobs.quarterly_totals_stream(lines, f"{folder}/table", f"{folder}/checkpoint")
 
 
-def stream_late_line_split(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_late_line_split(spark: SparkSession, base_dir: str,
+                           run_id: str | None = None) -> DataFrame:
     """Streaming: totals split into on-time and late arrivals; late lines set aside."""
     from claimlake.streaming import jobs
-    folder = job_folder(spark, "stream_late_line_split")
+    folder = job_folder(spark, "stream_late_line_split", run_id)
     lines = jobs.read_stream(spark, tables.table_path(base_dir, "ledger_lines"))
     return jobs.late_split_stream(lines, f"{folder}/table", f"{folder}/late_lines",
                                   f"{folder}/checkpoint")
 
 
-def stream_registry_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_registry_upserts(spark: SparkSession, base_dir: str,
+                            run_id: str | None = None) -> DataFrame:
     """Streaming: registry snapshots merged into one current record per id."""
     from claimlake.streaming import jobs
-    folder = job_folder(spark, "stream_registry_upserts")
+    folder = job_folder(spark, "stream_registry_upserts", run_id)
     snapshots = jobs.read_stream(spark, tables.table_path(base_dir, "operator_registry"))
     return jobs.registry_upsert_stream(snapshots, f"{folder}/table", f"{folder}/checkpoint")
 
 
-def stream_request_counts_by_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_request_counts_by_minute(spark: SparkSession, base_dir: str,
+                                    run_id: str | None = None) -> DataFrame:
     """Streaming: requests per route in one-minute windows."""
     from claimlake.streaming import jobs
-    folder = job_folder(spark, "stream_request_counts_by_minute")
+    folder = job_folder(spark, "stream_request_counts_by_minute", run_id)
     requests = jobs.read_stream(spark, tables.table_path(base_dir, "api_requests"))
     return jobs.request_counts_stream(requests, f"{folder}/table", f"{folder}/checkpoint")
 
 
-def stream_operator_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_operator_stats(spark: SparkSession, base_dir: str,
+                          run_id: str | None = None) -> DataFrame:
     """Streaming: per-operator statistics kept current from lines and registry changes."""
     from claimlake.streaming import jobs
-    folder = job_folder(spark, "stream_operator_stats")
+    folder = job_folder(spark, "stream_operator_stats", run_id)
     lines = jobs.read_stream(spark, tables.table_path(base_dir, "ledger_lines"))
     snapshots = jobs.read_stream(spark, tables.table_path(base_dir, "operator_registry"))
     return jobs.operator_stats_stream(lines, snapshots, f"{folder}/tables", f"{folder}/checkpoint")

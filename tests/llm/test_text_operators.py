@@ -8,7 +8,6 @@ import random
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 import tiktoken
 

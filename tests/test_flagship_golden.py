@@ -92,14 +92,10 @@ def test_stage_reconciliation(spark, golden):
     assert counts["stats"] == 3
 
 
-def test_deep_and_shallow_pages_agree(spark, sf001):
+def test_pages_follow_each_other(spark, sf001):
     from claimlake.operators import search
     operators = q.operators_table_rows(spark, sf001)
-    shallow = [tuple(r) for r in search.page(operators, 3, 7, None).orderBy("position").collect()]
-    old = search.SHALLOW_PAGE_ROWS
-    search.SHALLOW_PAGE_ROWS = 0
-    try:
-        deep = [tuple(r) for r in search.page(operators, 3, 7, None).orderBy("position").collect()]
-    finally:
-        search.SHALLOW_PAGE_ROWS = old
-    assert shallow == deep and [r[0] for r in shallow] == list(range(15, 22))
+    pages = [[tuple(r) for r in search.page(operators, number, size, None).orderBy("position").collect()]
+             for number, size in ((1, 7), (2, 7), (3, 7), (1, 21))]
+    whole = [row[:-1] for row in pages[3]]
+    assert [row[:-1] for page in pages[:3] for row in page] == whole and [r[0] for r in whole] == list(range(1, 22))
