@@ -28,7 +28,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # Chunks remembered per worker process, and the longest one worth remembering.
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 200_000
 CACHED_CHUNK_CHARS = 48
 
 
