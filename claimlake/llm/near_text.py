@@ -14,10 +14,16 @@ buckets compare all members.  Large ones compare every member with a few
 central members and are then split by further coordinates, until small.
 Candidates are verified on their full shingle sets, and verified links are
 joined into classes.
+
+A large bucket can then still hold several classes, such as texts that share a
+template and little else.  Two similar texts always share one of their rarest
+shingles, so members of such a bucket that have one in common are verified too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,6 +44,10 @@ COORDINATES = BANDS * BAND_ROWS
 SMALL_BUCKET = 12
 # Darts per document; with so many, few signatures need a second throw.
 DARTS = COORDINATES * (np.log(COORDINATES) + 3)
+# Counters for how common shingles are; those that share one count together.
+COUNTERS = 1 << 20
+# Texts with a common shingle that one task compares with others.
+SHARED_ROWS = 1_000
 
 
 def plain_words(text: Column) -> Column:
@@ -135,8 +145,9 @@ def shingle_similarity(first: Column, second: Column) -> Column:
     return similarity(first, second)
 
 
-def _candidates(work: Workspace, signatures: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of texts that meet in a bucket."""
+def _candidates(work: Workspace, signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs (a, b) of texts that meet in a bucket, and the members
+    (t, bucket) of buckets too large to compare all of them."""
     band = F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda i: F.xxhash64(i, F.slice("signature", i * BAND_ROWS + 1, BAND_ROWS))))
@@ -177,7 +188,99 @@ def _candidates(work: Workspace, signatures: DataFrame) -> DataFrame:
     result = pairs[0]
     for more in pairs[1:]:
         result = result.unionByName(more)
-    return work.store(result.distinct())
+    return work.store(result.distinct()), met.where(F.col("n") > SMALL_BUCKET).select("t", "bucket")
+
+
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many of the texts (column ``words``) hold a shingle of each counter."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, data, offsets in byte_chunks(batch.column(0)):
+                _, value, _ = counted(*shingles(data, offsets, SHINGLE_WORDS))
+                total += np.bincount((value % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["counter", "n"])
+
+    found = texts.select("words").mapInArrow(count, "counter long, n long").groupBy("counter").agg(
+        F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest_shingles(words: Column, counts: np.ndarray) -> Column:
+    """Number of distinct shingles of a prepared text and the rarest of them,
+    rarest first, each with the number of parts its texts are dealt into.
+
+    Of two similar texts, the one with more shingles has one of the other's
+    first ``_own_share`` among these.
+    """
+    kind = pa.struct([("value", pa.int64()), ("parts", pa.int32())])
+
+    @arrow_udf("struct<size: int, rarest: array<struct<value: bigint, parts: int>>>")
+    def rarest(texts: pa.Array) -> pa.Array:
+        sizes, lengths, values, parts = [], [], [], []
+        for _, data, offsets in byte_chunks(texts):
+            text, value, _ = counted(*shingles(data, offsets, SHINGLE_WORDS))
+            common = counts[(value % np.uint64(COUNTERS)).astype(np.int64)]
+            order = np.lexsort((value, common, text))
+            size = np.bincount(text, minlength=len(offsets) - 1)
+            place = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
+            # Similar texts share at least SIMILARITY of the shingles of either.
+            taken = order[place <= np.floor(size * (1 - SIMILARITY) + 1e-6)[text]]
+            sizes.append(size)
+            lengths.append(np.bincount(text[taken], minlength=len(size)))
+            values.append(value[taken].view(np.int64))
+            parts.append(1 + common[taken] // SHARED_ROWS)
+        if not sizes:
+            return pa.array([], pa.struct([("size", pa.int32()), ("rarest", pa.list_(kind))]))
+        lists = pa.ListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum(np.concatenate(lengths))), pa.int32()),
+            pa.StructArray.from_arrays([pa.array(np.concatenate(values)),
+                                        pa.array(np.concatenate(parts), pa.int32())], fields=list(kind)))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes), pa.int32()), lists],
+                                          ["size", "rarest"])
+    return rarest(words)
+
+
+def _own_share(size: Column) -> Column:
+    """How many of its rarest shingles a text needs to meet all similar texts
+    that have at least as many shingles: they share 2s / (1 + s) of its own."""
+    return F.floor(size * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6) + 1
+
+
+def _still_apart(work: Workspace, large: DataFrame, roots: DataFrame, words: DataFrame) -> DataFrame | None:
+    """Pairs (a, b) of different classes that can be similar, among members of
+    large buckets; None if no such bucket holds more than one class."""
+    classed = work.store(large.join(roots.withColumnRenamed("node", "t"), "t", "left").select(
+        "t", "bucket", F.coalesce("root", "t").alias("root")))
+    sized = with_key_totals(classed, ["root"], F.col("t"), {"held": (F.count(F.lit(1)), F.sum)})
+    ranked = with_key_totals(sized, ["bucket"], F.col("t"), {
+        "main": (F.max(F.struct("held", "root")), F.max), "low": (F.min("root"), F.min),
+        "high": (F.max("root"), F.max)})
+    # Of two texts of different classes, one at least is outside the bucket's main class.
+    apart = work.store(ranked.where("low <> high").groupBy("t", "root").agg(
+        F.max(F.col("root") != F.col("main.root")).alias("outside")))
+    if apart.isEmpty():
+        return None
+    members = work.store(apart.join(words, "t"))
+    keys = work.store(members.select("t", "root", "outside", rarest_shingles(
+        F.col("words"), _shingle_counts(members)).alias("r")).select(
+        "t", "root", "outside", "r.size", F.posexplode("r.rarest").alias("place", "key")).select(
+        "t", "root", "outside", "size", "place", "key.*"))
+    # Texts outside are copied to all parts of a shingle, the others dealt into them.
+    outside = keys.where("outside").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = keys.withColumn("part", F.pmod(F.xxhash64("t"), F.col("parts")).cast("int"))
+    x, y = outside.alias("x"), dealt.alias("y")
+    own_x = F.col("x.place") < _own_share(F.col("x.size"))
+    own_y = F.col("y.place") < _own_share(F.col("y.size"))
+    met = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.part") == F.col("y.part"))
+                 & (F.col("x.root") != F.col("y.root"))
+                 & (F.col("x.size") >= F.col("y.size") * SIMILARITY - 1e-6)
+                 & (F.col("y.size") >= F.col("x.size") * SIMILARITY - 1e-6)
+                 & F.when(F.col("x.size") <= F.col("y.size"), own_x).otherwise(own_y))
+    return work.store(met.select(F.least("x.t", "y.t").alias("a"), F.greatest("x.t", "y.t").alias("b")).distinct())
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -209,14 +312,17 @@ def mark_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     texts = docs.select(key.alias("t"), F.col(text).alias("text"))
     signatures = work.store(texts.select("t", text_signature(plain_words(F.col("text"))).alias("signature"))
                             .where(F.size("signature") > 0).dropDuplicates(["t"]))
-    pairs = _candidates(work, signatures)
+    pairs, large = _candidates(work, signatures)
     wanted = work.store(pairs.select(F.explode(F.array("a", "b")).alias("t")).distinct())
     # Few texts are in any pair; a filter keeps most of the others out of the join.
     bloom = build_filter(wanted.select(F.hex("t").alias("key")), wanted.count(), signatures.count())
     paired = passing(texts, F.hex("t"), bloom).join(wanted, "t", "left_semi").dropDuplicates(["t"])
-    links = work.store(_verified(pairs, work.store(
-        paired.select("t", plain_words(F.col("text")).alias("words")))))
+    words = work.store(paired.select("t", plain_words(F.col("text")).alias("words")))
+    links = work.store(_verified(pairs, words))
     roots = connected_components(work, links)
+    more = _still_apart(work, large, roots, words)
+    if more is not None:
+        roots = connected_components(work, links.unionByName(_verified(more, words)))
     classed = rows.join(roots.withColumnRenamed("node", "t"), "t", "left").withColumn(
         "root", F.coalesce("root", "t"))
     lowest = F.struct(F.col("id").isNull().alias("unknown"), "id", "row")

@@ -103,6 +103,23 @@ def test_near_copies(docs, rows):
     assert sum(row.kept for row in marked) == len(expected)
 
 
+def test_near_copies_within_a_template(spark):
+    """Texts that share a template are just not similar; some have one near copy."""
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choices("abcdefgh", k=8))
+    template, texts = [word() for _ in range(170)], []
+    for _ in range(150):
+        own = [word() for _ in range(24)]
+        texts += [" ".join(template[:80] + own + template[80:]),
+                  " ".join(template[:80] + own[:12] + [word() for _ in range(12)] + template[80:])]
+    sets = list(shingle_sets(texts))
+    similar = {(j, i) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if len(a & b) >= 0.8 * len(a | b)}
+    assert similar == {(i, i + 1) for i in range(0, len(texts), 2)}
+    marked = near_text.mark_near_duplicates(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.document.doc_id: r.class_id for r in marked} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_signatures_agree_like_weighted_sets():
     random = np.random.default_rng(3)
     first, second = random.integers(1, 5, 400).astype(float), random.integers(1, 5, 400).astype(float)
