@@ -9,8 +9,9 @@ cosine stays near the threshold.  All links are verified in double precision, an
 sample of vectors is audited against all others.
 
 Vectors so close to a centroid that any two of them must be linked form a core.
-They are counted, not compared, and a large core is split over many tasks, so a
-vector with very many near copies is no hot spot.
+They are counted, not compared with each other, so a vector with very many near
+copies is no hot spot.  Shards that are too large for a graph, or where cores meet,
+are dealt into parts, and each two parts are compared directly in one task.
 """
 
 from __future__ import annotations
@@ -30,11 +31,16 @@ from claimlake.llm.components import connected_components
 SIMILARITY = 0.9
 # Any two vectors this close to a centre are linked: half the angle of SIMILARITY.
 CORE = math.sqrt((1 + SIMILARITY) / 2) + 1e-9
+# A vector linked to a member of a core is at least this close to its centre.
+REACH = math.cos(1.5 * math.acos(SIMILARITY)) - 1e-9
 # Vectors that centroids are fitted on, and vectors compared with all others in an audit, at most.
 CENTROID_SAMPLE = 20_000
 AUDIT_SAMPLE = 1_000
 LEAST_RECALL = 0.95
 SHARD_ROWS = 1_000
+# Rows of a shard that one task searches, and of a part of a larger shard.
+MOST_ROWS = 4 * SHARD_ROWS
+PART_ROWS = 2 * SHARD_ROWS
 OVERLAP = 3
 NEIGHBOURS = 24
 FAR_NEIGHBOURS = 12
@@ -193,30 +199,62 @@ def _shard_edges(members: pd.DataFrame) -> pd.DataFrame:
 def _shard_links(beam: int):
     def search(members: pd.DataFrame) -> pd.DataFrame:
         members = members.sort_values("row", ignore_index=True)
-        rows = members["row"].to_numpy()
-        shard, part = int(members["shard"].iloc[0]), int(members["part"].iloc[0])
-        shards = np.stack([np.pad(np.asarray(s), (0, OVERLAP * 4 - len(s)), constant_values=-1)
+        rows, core = members["row"].to_numpy(), members["core"].to_numpy()
+        shard = int(members["shard"].iloc[0])
+        width = members["shards"].map(len).max()
+        shards = np.stack([np.pad(np.asarray(s), (0, width - len(s)), constant_values=-1)
                            for s in members["shards"]])
-        inside = members["core"].to_numpy() >= 0
         edges = np.full((len(rows), max(1, members["edges"].map(len).max())), -1)
         for i, around in enumerate(members["edges"]):
             at = np.minimum(np.searchsorted(rows, around), len(rows) - 1)
             at = at[rows[at] == around]
             edges[i, :len(at)] = at
-        a, b = search_graph(np.stack(members["unit"].to_numpy()), edges, np.flatnonzero(~inside), beam)
+        a, b = search_graph(np.stack(members["unit"].to_numpy()), edges, np.flatnonzero(core != shard), beam)
         pair = np.unique(np.minimum(a, b) * len(rows) + np.maximum(a, b))
         a, b = np.divmod(pair, len(rows))
         root = _local_roots(a, b, len(rows))
-        # A pair that meets in several shards or parts counts in the first only.
-        common = (shards[a][:, :, None] == shards[b][:, None, :]) & (shards[a] >= 0)[:, :, None]
-        first = np.where(common, shards[a][:, :, None], 1 << 30).min(axis=(1, 2)) if len(a) else a
-        counts = (first == shard) & ((part == 0) | inside[a] | inside[b])
+        # A pair that meets in several shards counts in the first only.
+        counts = (core[a] != core[b]) | (core[a] < 0)
+        for i in range(width):
+            earlier = (shards[a, i] >= 0) & (shards[a, i] < shard)
+            counts &= ~(earlier & (shards[a, i][:, None] == shards[b]).any(axis=1))
         links = np.bincount(a[counts], minlength=len(rows)) + np.bincount(b[counts], minlength=len(rows))
         return pd.DataFrame({"row": rows, "links": links, "root": rows[root]})[
             lambda found: (found["links"] > 0) | (found["root"] != found["row"])]
     return search
 
 
+def _part_links(members: pd.DataFrame) -> pd.DataFrame:
+    """Links between two parts of a shard, or within one, by direct comparison."""
+    members = members.sort_values("row", ignore_index=True)
+    rows, core, part = (members[c].to_numpy() for c in ("row", "core", "part"))
+    shard, size = int(members["shard"].iloc[0]), len(members)
+    vectors = np.stack(members["unit"].to_numpy())
+    # Which earlier shards hold each row: a pair that met there is counted there.
+    at = np.repeat(np.arange(size), members["shards"].map(len))
+    held = np.concatenate(members["shards"].to_numpy())
+    at, held = at[held < shard], held[held < shard]
+    names, column = np.unique(held, return_inverse=True)
+    earlier = np.zeros((size, len(names)), np.float32)
+    earlier[at, column] = 1
+    left = np.flatnonzero(part == members["low"].iloc[0])
+    right = np.flatnonzero(part == members["high"].iloc[0])
+    links, root = np.zeros(size, np.int64), np.arange(size)
+    for begin in range(0, len(left), BLOCK):
+        block = left[begin:begin + BLOCK]
+        near = vectors[block] @ vectors[right].T >= SIMILARITY
+        near &= (core[block][:, None] != core[right]) | (core[block] < 0)[:, None]
+        if members["low"].iloc[0] == members["high"].iloc[0]:
+            near &= block[:, None] < right
+        a, b = np.nonzero(near)
+        root = _local_roots(np.append(block[a], np.arange(size)), np.append(right[b], root), size)
+        near &= earlier[block] @ earlier[right].T == 0
+        links[block] += near.sum(axis=1)
+        links[right] += near.sum(axis=0)
+    return pd.DataFrame({"row": rows, "links": links, "root": rows[root]})[
+        lambda found: (found["links"] > 0) | (found["root"] != found["row"])]
+
+
 def _search_shards(work: Workspace, units: DataFrame, centres: np.ndarray, overlap: int,
                    beam: int) -> DataFrame:
     """Per vector its number of links, and per link group its smallest row:
@@ -225,29 +263,44 @@ def _search_shards(work: Workspace, units: DataFrame, centres: np.ndarray, overl
     def place(vectors: pa.Array) -> pa.Array:
         flat = vectors.flatten().to_numpy(zero_copy_only=False)
         near = flat.reshape(len(vectors), -1) @ centres.T if len(vectors) else np.empty((0, 1))
-        first = np.argsort(-near, axis=1)[:, :overlap]
+        first = np.argsort(-near, axis=1)
         close = near.max(axis=1, initial=-1) >= CORE
-        return pa.array([{"core": int(f[0]) if c else -1, "shards": f[:1] if c else np.sort(f)}
-                         for f, c in zip(first, close)],
+        count = np.maximum(np.where(close, 1, overlap), (near >= REACH).sum(axis=1))
+        return pa.array([{"core": int(f[0]) if c else -1, "shards": np.sort(f[:n])}
+                         for f, c, n in zip(first, close, count)],
                         pa.struct([("core", pa.int32()), ("shards", pa.list_(pa.int32()))]))
 
     placed = work.store(units.select("row", "unit", place("unit").alias("p")).select("row", "unit", "p.*"))
-    parts = placed.where("core >= 0").groupBy(F.col("core").alias("shard")).agg(
-        F.ceil(F.count(F.lit(1)) / (4 * SHARD_ROWS)).cast("int").alias("parts"))
-    spread = placed.withColumn("shard", F.explode("shards")).join(parts, "shard", "left").withColumn(
-        "parts", F.coalesce("parts", F.lit(1)))
-    one = F.array(F.pmod(F.xxhash64("row"), F.col("parts")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("parts") - 1)
-    members = work.store(spread.withColumn(
-        "part", F.explode(F.when(F.col("core") >= 0, one).otherwise(every))).drop("parts"))
-    edges = (members.select("shard", "part", "row", "unit").groupBy("shard", "part")
+    spread = placed.withColumn("shard", F.explode("shards"))
+    own = F.col("core") == F.col("shard")
+    # Where cores meet, most pairs are links, and a graph search saves nothing.
+    sizes = work.store(spread.groupBy("shard").agg(
+        F.count_if(own).alias("own"), F.count_if(~own).alias("others"),
+        F.count_if(~own & (F.col("core") >= 0)).alias("guests")).select(
+        "shard", ((F.col("own") + F.col("others") <= MOST_ROWS) & (F.col("guests") == 0)).alias("whole"),
+        F.ceil(F.col("others") / PART_ROWS).cast("int").alias("n_others"),
+        F.ceil(F.col("own") / MOST_ROWS).cast("int").alias("n_own")))
+    sized = spread.join(F.broadcast(sizes), "shard")
+    members = work.store(sized.where("whole").select("shard", "row", "unit", "core", "shards"))
+    edges = (members.select("shard", "row", "unit").groupBy("shard")
              .applyInPandas(_shard_edges, "row long, edges array<long>")
              .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges")))
-    found = members.join(edges, "row").groupBy("shard", "part").applyInPandas(
+    found = members.join(edges, "row").groupBy("shard").applyInPandas(
         _shard_links(beam), "row long, links long, root long")
+    # Parts of the shard's own core come last and do not meet each other.
+    dealt = F.xxhash64("row")
+    part = F.when(own, F.col("n_others") + F.pmod(dealt, F.col("n_own"))).otherwise(
+        F.pmod(dealt, F.col("n_others"))).cast("int")
+    met = sized.where("not whole").withColumn("part", part).withColumn("other", F.explode(F.filter(
+        F.sequence(F.lit(0), F.col("n_others") + F.col("n_own") - 1),
+        lambda i: (i < F.col("n_others")) | (F.col("part") < F.col("n_others")))))
+    direct = met.select("shard", "row", "unit", "core", "shards", "part", F.least("part", "other").alias("low"),
+                        F.greatest("part", "other").alias("high")).groupBy("shard", "low", "high").applyInPandas(
+        _part_links, "row long, links long, root long")
     core = with_key_totals(placed.where("core >= 0").select("row", "core"), ["core"], F.col("row"), {
         "n": (F.count(F.lit(1)), F.sum), "root": (F.min("row"), F.min)})
-    return work.store(found.unionByName(core.select("row", (F.col("n") - 1).alias("links"), "root")))
+    return work.store(found.unionByName(direct).unionByName(
+        core.select("row", (F.col("n") - 1).alias("links"), "root")))
 
 
 def audit_recall(units: DataFrame, found: DataFrame, sample: pd.DataFrame) -> float:

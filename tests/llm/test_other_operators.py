@@ -45,6 +45,31 @@ def test_near_vectors(spark):
         spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def linked_by_hand(vectors):
+    near = vectors @ vectors.T >= near_vectors.SIMILARITY
+    root = np.arange(len(vectors))
+    while True:
+        lower = np.where(near, root, len(vectors)).min(axis=1)
+        if (lower == root).all():
+            return {i: (n - 1, r) for i, (n, r) in enumerate(zip(near.sum(axis=1).tolist(), root.tolist()))}
+        root = lower
+
+
+@pytest.mark.parametrize("noise, degrees, rows", [(0.1, 27, 600), (0.29, 80, 2600)])
+def test_dense_groups_of_vectors(spark, noise, degrees, rows):
+    """Two tight groups side by side; two loose ones larger than a shard."""
+    draw, angle = np.random.default_rng(4), np.radians(degrees)
+    centres = np.zeros((2, 32))
+    centres[:, :2] = [[1, 0], [np.cos(angle), np.sin(angle)]]
+    vectors = np.repeat(centres, [2 * rows, rows], axis=0)
+    vectors += draw.normal(size=vectors.shape) * noise / np.sqrt(32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = near_vectors.link_near_vectors(frame).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == linked_by_hand(vectors)
+
+
 def best_rule(url, rules):
     parts = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
     if not parts:
