@@ -2,8 +2,9 @@
 
 Every block of text gives points for its length and its commas, less the share
 of it that is link text.  Its parent gets all of them and farther ancestors
-smaller parts.  The element with the most points is the article; neighbours
-that did well or that are long paragraphs belong to it.  Menus, headers,
+smaller parts.  The element with the most points is the article.  Beside an
+article or main element, neighbours that did well or that are long paragraphs
+belong to it; elsewhere all that are not mostly links do.  Menus, headers,
 footers, sidebars, notices, adverts, forms, comments and code never count.
 """
 
@@ -46,6 +47,8 @@ _SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}}
 SIBLING_SHARE = 0.2
 LONG_PARAGRAPH = 80
 MOST_LINKED = 0.25
+# Share of link text from which a neighbour is a list of links.
+LINK_LIST = 0.5
 
 
 class Block(NamedTuple):
@@ -145,6 +148,8 @@ class Page:
         above = best
         while above and self.tags[above] not in ("article", "main"):
             above = self.parents[above]
+        if best and not above:
+            return self._with_neighbours(best)
         best = above or best
         long_ones = {b.element for b in self.blocks
                      if self.tags[b.element] == "p" and len(b.text) > LONG_PARAGRAPH
@@ -155,6 +160,20 @@ class Page:
         return [b.text for b in self.blocks
                 if any(e <= b.element < self.last[e] for e in kept)]
 
+    def _with_neighbours(self, best: int) -> list[str]:
+        """Text blocks of an element and of all beside it but lists of links."""
+        around = self.parents[best]
+        beside = [0] * len(self.tags)
+        for e in range(1, len(self.tags)):
+            beside[e] = e if self.parents[e] == around else beside[self.parents[e]]
+        size, linked = [0.0] * len(self.tags), [0.0] * len(self.tags)
+        for text, element, share in self.blocks:
+            size[beside[element]] += len(text)
+            linked[beside[element]] += len(text) * share
+        return [text for text, element, share in self.blocks
+                if (share < LINK_LIST if element == around else beside[element] and (
+                    beside[element] == best or linked[beside[element]] < LINK_LIST * size[beside[element]]))]
+
 
 def main_text(source: str | None) -> str:
     """The article's blocks, one per line; empty for NULL or textless pages."""

@@ -105,6 +105,14 @@ def test_articles(page, text):
     assert articles.main_text(page) == text
 
 
+def test_short_neighbours_of_the_text_stay():
+    long = "<p>" + "A long sentence, with commas, about nothing. " * 20 + "</p>"
+    page = (f"<body><div><h1>Headline</h1><div>{long * 3}</div><div><p>Short one.</p><p>Another.</p></div>"
+            "<div><a href=x>Elsewhere</a> <a href=y>More</a></div><div class=sidebar>Aside</div></div></body>")
+    lines = articles.main_text(page).split("\n")
+    assert lines[0] == "Headline" and lines[4:] == ["Short one.", "Another."]
+
+
 def test_long_page_and_column(spark):
     page = "<div>" * 3000 + "<p>" + "word " * 50_000 + "</p>" + "<" * 5000
     assert articles.main_text(page).startswith("word word")
