@@ -11,22 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
-SLASH_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+SLASH_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def balance_date(text: Column) -> Column:
     """The calendar date a balance refers to, or NULL when no reading applies."""
-    iso = F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
-    iso_time = F.when(
-        text.rlike(ISO_DATETIME),
-        F.to_date(F.try_to_timestamp(F.concat(F.substring(text, 1, 10), F.lit(" "),
-                                              F.substring(text, 12, 8)),
-                                     F.lit("yyyy-MM-dd HH:mm:ss"))))
-    month_first = F.when(text.rlike(SLASH_DATE), F.try_to_date(text, "M/d/yyyy"))
-    day_first = F.when(text.rlike(SLASH_DATE), F.try_to_date(text, "d/M/yyyy"))
-    return F.coalesce(iso, iso_time, month_first, day_first)
+    iso = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    slashed = F.coalesce(F.try_to_date(text, "M/d/yyyy"), F.try_to_date(text, "d/M/yyyy"))
+    return (F.when(text.rlike(ISO_DATE) | text.rlike(ISO_DATETIME), iso)
+            .when(text.rlike(SLASH_DATE), slashed))
 
 
 def year_quarter(text: Column) -> tuple[Column, Column]:
@@ -35,6 +30,11 @@ def year_quarter(text: Column) -> tuple[Column, Column]:
     return F.year(day).cast("int"), F.quarter(day).cast("int")
 
 
+def utc_day(moment: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))
+
+
 def quarter_end_utc(ano: Column, trimestre: Column) -> Column:
     """First UTC instant of the quarter after (ano, trimestre)."""
     next_month = trimestre * 3 + 1

@@ -41,8 +41,11 @@ def with_amount(lines: DataFrame, source: str = "vl_saldo_final", name: str = "a
 
 
 def with_year_quarter(lines: DataFrame, source: str = "data") -> DataFrame:
-    """Add ``ano`` and ``trimestre`` read from the free-form balance date."""
-    return (lines.withColumn("__balance_day", balance_date(F.col(source)))
+    """Add ``ano`` and ``trimestre`` read from the free-form balance date.
+
+    The one-row ``stack`` keeps Spark from copying the date expression into
+    every later filter and column, so each date is parsed once."""
+    return (lines.select("*", F.stack(F.lit(1), balance_date(F.col(source))).alias("__balance_day"))
             .withColumn("ano", F.year("__balance_day").cast("int"))
             .withColumn("trimestre", F.quarter("__balance_day").cast("int"))
             .drop("__balance_day"))
@@ -56,11 +59,12 @@ def counted_lines(lines: DataFrame) -> DataFrame:
                           & F.col("trimestre").isNotNull())
 
 
-def quarterly_totals(lines: DataFrame, key: str = "reg_ans") -> DataFrame:
-    """Sum of counted amounts per (registro_ans, ano, trimestre).  The id is
-    kept exactly as written, so '417' and '000417' are different keys."""
+def quarterly_totals(lines: DataFrame, key: str = "reg_ans", within: list[str] | None = None) -> DataFrame:
+    """Sum of counted amounts per (registro_ans, ano, trimestre), separately for
+    each value of the columns ``within``.  The id is kept exactly as written,
+    so '417' and '000417' are different keys."""
     return (counted_lines(lines)
-            .groupBy(F.col(key).alias("registro_ans"), "ano", "trimestre")
+            .groupBy(*(within or []), F.col(key).alias("registro_ans"), "ano", "trimestre")
             .agg(F.sum("amount").cast(TOTAL_TYPE).alias("valor_despesas")))
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions.cnpj import cnpj_digits, cnpj_invalid_reason, is_valid_cnpj
+from claimlake.functions.cnpj import (FIRST_CHECK_WEIGHTS, SECOND_CHECK_WEIGHTS, cnpj_digits, cnpj_invalid_reason,
+                                      is_valid_cnpj)
 from claimlake.functions.text import repair_mojibake, strip_text
 from claimlake.operators.ranking import with_next, with_previous
 
@@ -59,29 +60,36 @@ def operators_rows(current: DataFrame) -> DataFrame:
         "uf")
 
 
-def operator_violations(rows: DataFrame) -> DataFrame:
-    """Every operators row that breaks a column limit or key uniqueness; one
-    row per (row, broken rule).  Lengths count characters."""
+def broken_limits(rules: list[tuple[str, Column, str]]) -> Column:
+    """Array column of ``{rule, value}`` for every rule (name, condition that
+    breaks it, column at fault) that a row breaks; empty for a sound row."""
+    found = F.array(*[F.when(broken, F.struct(F.lit(name).alias("rule"), F.col(column).cast("string").alias("value")))
+                      for name, broken, column in rules])
+    return F.filter(found, lambda rule: rule.isNotNull())
+
+
+def mark_operators(rows: DataFrame) -> DataFrame:
+    """Operators rows with ``broken``: the column limits and key rules that each
+    breaks.  Lengths count characters; every row of a repeated key breaks
+    ``key_duplicate``."""
     # Occurrences per key from a partial-aggregated count, joined back: a key
     # repeated in a large share of the rows is never gathered in one task.
     counts = (rows.groupBy(F.col("registro_ans").alias("__key"))
               .agg(F.count(F.lit(1)).alias("__occurrences")))
     keyed = rows.join(counts, F.col("registro_ans").eqNullSafe(F.col("__key")), "left")
-    limit = OPERATOR_LIMITS
+    key = F.col("registro_ans")
+    too_long = [(f"{name}_too_long", F.length(column) > OPERATOR_LIMITS[column], column)
+                for name, column in [("key", "registro_ans"), ("cnpj", "cnpj"), ("name", "razao_social"), ("uf", "uf")]]
+    return keyed.select(*rows.columns, broken_limits([
+        ("key_null", key.isNull(), "registro_ans"),
+        ("key_duplicate", key.isNotNull() & (F.col("__occurrences") > 1), "registro_ans"),
+        *too_long]).alias("broken"))
 
-    def rule(name: str, broken, value) -> DataFrame:
-        return keyed.where(broken).select("registro_ans", F.lit(name).alias("rule"),
-                                          F.col(value).cast("string").alias("value"))
 
-    return (rule("key_null", F.col("registro_ans").isNull(), "registro_ans")
-            .unionByName(rule("key_duplicate", F.col("registro_ans").isNotNull()
-                              & (F.col("__occurrences") > 1), "registro_ans"))
-            .unionByName(rule("key_too_long", F.length("registro_ans") > limit["registro_ans"],
-                              "registro_ans"))
-            .unionByName(rule("cnpj_too_long", F.length("cnpj") > limit["cnpj"], "cnpj"))
-            .unionByName(rule("name_too_long", F.length("razao_social") > limit["razao_social"],
-                              "razao_social"))
-            .unionByName(rule("uf_too_long", F.length("uf") > limit["uf"], "uf")))
+def operator_violations(rows: DataFrame) -> DataFrame:
+    """Every operators row that breaks a column limit or key uniqueness; one
+    row per (row, broken rule)."""
+    return mark_operators(rows).select("registro_ans", F.inline("broken"))
 
 
 def duplicate_cnpjs(current: DataFrame) -> DataFrame:
@@ -119,15 +127,22 @@ def _sql_check_digit(weights: list[int]) -> str:
     return f"(CASE WHEN ({terms}) % 11 < 2 THEN 0 ELSE 11 - ({terms}) % 11 END)"
 
 
-_FIRST_WEIGHTS = [5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2]
-_SECOND_WEIGHTS = [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2]
-_CHECKED = f"""
-SELECT registro_operadora, cnpj, d AS cnpj_digits,
+def _checked_sql(records_sql: str) -> str:
+    return f"""
+SELECT registro_operadora, snapshot_at, uf, cnpj, d AS cnpj_digits,
        length(d) = 14 AS ok_length,
        NOT regexp_full_match(coalesce(d, ''), '0{{14}}|1{{14}}|2{{14}}|3{{14}}|4{{14}}|5{{14}}|6{{14}}|7{{14}}|8{{14}}|9{{14}}') AS ok_repeat,
-       length(d) = 14 AND ascii(substr(d, 13, 1)) - 48 = {_sql_check_digit(_FIRST_WEIGHTS)} AS ok_13,
-       length(d) = 14 AND ascii(substr(d, 14, 1)) - 48 = {_sql_check_digit(_SECOND_WEIGHTS)} AS ok_14
-FROM (SELECT *, regexp_replace(cnpj, '[^0-9]', '', 'g') AS d FROM ({CURRENT_REGISTRY_SQL}) AS cur) AS r
+       length(d) = 14 AND ascii(substr(d, 13, 1)) - 48 = {_sql_check_digit(FIRST_CHECK_WEIGHTS)} AS ok_13,
+       length(d) = 14 AND ascii(substr(d, 14, 1)) - 48 = {_sql_check_digit(SECOND_CHECK_WEIGHTS)} AS ok_14
+FROM (SELECT *, regexp_replace(cnpj, '[^0-9]', '', 'g') AS d FROM ({records_sql}) AS cur) AS r
+"""
+
+
+_CHECKED = _checked_sql(CURRENT_REGISTRY_SQL)
+# Every registry record, not only the current ones, with the validity of its tax id.
+CHECKED_RECORDS_SQL = f"""
+SELECT registro_operadora, snapshot_at, uf, coalesce(ok_length AND ok_repeat AND ok_13 AND ok_14, false) AS cnpj_valid
+FROM ({_checked_sql("SELECT * FROM operator_registry")}) AS c
 """
 
 VALIDATED_CNPJS_SQL = f"""

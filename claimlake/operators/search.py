@@ -15,7 +15,7 @@ into its page positions and joining on (term, position).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions.text import ascii_lower, strip_text
@@ -27,6 +27,9 @@ DEFAULT_PAGE = 1
 DEFAULT_LIMIT = 10
 MAX_LIMIT = 100
 GRAM = 3
+# Rows before a page from which on all matches are numbered across tasks, so
+# that no task has to keep everything that comes before the page.
+DEEP_PAGE = 1_000_000
 
 
 def like_body(term: Column) -> Column:
@@ -81,10 +84,16 @@ def page(operators: DataFrame, page_number: int = 2, limit: int = DEFAULT_LIMIT,
         return operators.sparkSession.createDataFrame([], schema)
     matches = search(operators, busca)
     total = matches.select(F.count(F.lit(1))).scalar()
-    first = (page_number - 1) * limit + 1
-    last = first + limit - 1
-    numbered = with_row_number(matches, page_order(), "position")
-    return (numbered.where(F.col("position").between(first, last))
+    before = (page_number - 1) * limit
+    if before > DEEP_PAGE:
+        numbered = with_row_number(matches, page_order(), "position").where(
+            F.col("position").between(before + 1, before + limit))
+    else:
+        # Each task keeps its first rows only; the page itself is at most MAX_LIMIT rows.
+        found = matches.orderBy(*page_order()).offset(before).limit(limit)
+        numbered = found.withColumn("position", F.lit(before).cast("long") + F.row_number().over(
+            Window.orderBy(*page_order())))
+    return (numbered
             .select("position", "registro_ans", "cnpj", "razao_social", "uf",
                     total.alias("total_matches"),
                     F.ceil(total / F.lit(limit)).cast("long").alias("total_pages")))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.functions.dates import utc_day
+
 
 def latency_by_route(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Response time percentiles (logged values, never interpolated) and server
     errors per route and UTC day.  Requests without a response count as requests only."""
-    logged = requests.select("request_id", "route", F.to_date("requested_at").alias("day")).join(
+    logged = requests.select("request_id", "route", utc_day(F.col("requested_at")).alias("day")).join(
         responses.select("request_id", "status", "response_ms"), "request_id", "left")
 
     def percentile(share: float):

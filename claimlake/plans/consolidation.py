@@ -27,10 +27,15 @@ def read_back(spark, stage_path: str, schema: str) -> DataFrame:
     return read_stage_csv(spark, stage_path, schema).checkpoint()
 
 
+def write_totals(totals: DataFrame, stage_path: str) -> DataFrame:
+    """Write quarterly totals to ``stage_path`` and return the stage as read back."""
+    write_stage_csv(totals.select("registro_ans", "ano", "trimestre", "valor_despesas"), stage_path)
+    return read_back(totals.sparkSession, stage_path, QUARTERLY_SCHEMA)
+
+
 def consolidate(lines: DataFrame, stage_path: str) -> DataFrame:
     """Write quarterly totals of ``lines`` to ``stage_path`` and return the stage as read back."""
-    write_stage_csv(ledger.quarterly_totals(lines), stage_path)
-    return read_back(lines.sparkSession, stage_path, QUARTERLY_SCHEMA)
+    return write_totals(ledger.quarterly_totals(lines), stage_path)
 
 
 def consolidate_with_quarantine(lines: DataFrame, stage_path: str,

@@ -1,29 +1,34 @@
-"""Full-refresh loads of the reporting tables, validated before anything is written.
-
-A load first checks every row against the table's column limits (and key
-uniqueness where the table has a key).  On any violation nothing is written,
-the previous table stays as it was and the violations are returned.
-Otherwise the table's whole contents are replaced.  Tables are Parquet
-folders; a load writes a new version folder and then records it as current,
-so readers never see a half-written table and a failed write leaves the old
-version in place.
+"""Full-refresh loads of the reporting tables, checked before anything is written.
+
+Every row is checked against the table's column limits (and key uniqueness
+where the table has a key).  A strict load writes nothing when any row breaks a
+limit; the previous table stays as it was and the violations are returned.  A
+tolerant load sets those rows aside in a side table, with the limits they
+break, and stores all others.
+
+Tables are Parquet folders.  A load writes a new version folder and then
+records it as the table's newest load in a file of its own, which gets its name
+only once it is complete.  Readers take the newest recorded load, so whenever a
+load stops, they see a whole version: the previous one or the new one.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.operators.registry import operator_violations
+from claimlake.operators.registry import broken_limits, mark_operators
 from claimlake.session import checkpoint_root
+from claimlake.streaming.store import read_markers, write_marker
 
 STATS_LIMITS = {"razao_social": 255, "uf": 2}
 
 
 class LoadRejected(Exception):
-    """Raised when a load finds violations; carries them as a DataFrame."""
+    """Raised when a strict load finds violations; carries them as a DataFrame."""
 
     def __init__(self, table: str, violations: DataFrame, staged: DataFrame):
         super().__init__(f"load of {table} rejected: rows break the table's limits")
@@ -31,69 +36,80 @@ class LoadRejected(Exception):
         self.staged = staged
 
 
-def _current_marker(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.text(f"{table_path}/_current")
-    except Exception:  # no version has been loaded yet
-        return None
+def _loads(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """Load number (as a file name) -> version folder, for every finished load."""
+    return read_markers(spark, f"{table_path}/_loads")
 
 
 def current_version_path(spark: SparkSession, table_path: str) -> str | None:
-    marker = _current_marker(spark, table_path)
-    if marker is None:
-        return None
-    rows = marker.take(1)
-    return f"{table_path}/{rows[0][0]}" if rows else None
+    loads = _loads(spark, table_path)
+    return f"{table_path}/{loads[max(loads)]}" if loads else None
 
 
 def read_published(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table's current contents."""
     path = current_version_path(spark, table_path)
     if path is None:
         raise FileNotFoundError(f"no version of {table_path} has been loaded")
     return spark.read.parquet(path)
 
 
-def replace_table(rows: DataFrame, check, table_path: str) -> DataFrame:
-    """Validate the rows with ``check`` (rows -> violations) and, only when
-    nothing is violated, write them as the table's new current version.
-
-    The rows are materialised once in the checkpoint folder, so validating
-    and writing do not compute them twice; nothing is written into the table
-    folder before the check has passed."""
+def _store(rows: DataFrame, table_path: str) -> DataFrame:
+    """Write ``rows`` as a new version, make it current and return it as stored."""
     spark = rows.sparkSession
-    checkpoint_root(spark)
-    staged = rows.checkpoint()
-    violations = check(staged)
-    if violations.limit(1).count() > 0:
-        raise LoadRejected(table_path, violations, staged)
     version = f"v-{uuid.uuid4().hex}"
-    staged.write.mode("errorifexists").parquet(f"{table_path}/{version}")
-    spark.createDataFrame([(version,)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{table_path}/_current")
+    rows.write.parquet(f"{table_path}/{version}")
+    number = int(max(_loads(spark, table_path), default="0")) + 1
+    write_marker(spark, f"{table_path}/_loads", f"{number:012d}", version)
     return spark.read.parquet(f"{table_path}/{version}")
 
 
-def stats_violations(rows: DataFrame) -> DataFrame:
-    """Statistics rows that break a column limit; one row per (row, rule).
-    Measures that did not fit decimal(18,2) arrive as NULL."""
-    def rule(name: str, broken, value) -> DataFrame:
-        return rows.where(broken).select(F.col("id").cast("string").alias("id"),
-                                         F.lit(name).alias("rule"),
-                                         F.col(value).cast("string").alias("value"))
-
-    out = (rule("name_too_long", F.length("razao_social") > STATS_LIMITS["razao_social"],
-                "razao_social")
-           .unionByName(rule("uf_too_long", F.length("uf") > STATS_LIMITS["uf"], "uf")))
-    for measure in ["total_despesas", "media_trimestral", "desvio_padrao"]:
-        out = out.unionByName(rule(f"{measure}_out_of_range", F.col(measure).isNull(), measure))
-    return out
-
-
-def publish_operators(rows: DataFrame, table_path: str) -> DataFrame:
+def replace_table(rows: DataFrame, mark: Callable[[DataFrame], DataFrame], key: str, table_path: str,
+                  aside_path: str | None = None) -> DataFrame:
+    """Replace the table's whole contents with ``rows``.
+
+    ``mark`` adds the column ``broken``, the limits each row breaks.  Without
+    ``aside_path`` any such row rejects the load.  With it, these rows go to
+    that folder and the others are stored.  The marked rows are materialised
+    once in the checkpoint folder, so checking and writing do not compute them
+    twice, and nothing is written into the table before the check has passed."""
+    checkpoint_root(rows.sparkSession)
+    marked = mark(rows).checkpoint()
+    broken = marked.where(F.size("broken") > 0)
+    if aside_path is not None:
+        broken.write.mode("overwrite").parquet(aside_path)
+    elif not broken.isEmpty():
+        violations = broken.select(F.col(key).cast("string").alias(key), F.inline("broken"))
+        raise LoadRejected(table_path, violations, marked.drop("broken"))
+    return _store(marked.where(F.size("broken") == 0).drop("broken"), table_path)
+
+
+def mark_stats(rows: DataFrame) -> DataFrame:
+    """Statistics rows with ``broken``, the limits each breaks.  Measures that
+    did not fit decimal(18,2) arrive as NULL."""
+    rules = [("name_too_long", F.length("razao_social") > STATS_LIMITS["razao_social"], "razao_social"),
+             ("uf_too_long", F.length("uf") > STATS_LIMITS["uf"], "uf")]
+    rules += [(f"{measure}_out_of_range", F.col(measure).isNull(), measure)
+              for measure in ["total_despesas", "media_trimestral", "desvio_padrao"]]
+    return rows.withColumn("broken", broken_limits(rules))
+
+
+def publish_operators(rows: DataFrame, table_path: str, aside_path: str | None = None) -> DataFrame:
     """Load the operators table (registro_ans, cnpj, razao_social, uf)."""
-    return replace_table(rows, operator_violations, table_path)
+    return replace_table(rows, mark_operators, "registro_ans", table_path, aside_path)
 
 
-def publish_stats(rows: DataFrame, table_path: str) -> DataFrame:
+def publish_stats(rows: DataFrame, table_path: str, aside_path: str | None = None) -> DataFrame:
     """Load the statistics table; ids are numbered from 1 on every load."""
-    return replace_table(rows, stats_violations, table_path)
+    return replace_table(rows, mark_stats, "id", table_path, aside_path)
+
+
+def operator_profiles(operators: DataFrame, stats: DataFrame) -> DataFrame:
+    """Every published operator with the statistics published under exactly its
+    name and state.  Registrations sharing both show the same measures; an
+    operator without statistics keeps one row with NULL id and measures."""
+    measures = stats.select("id", F.col("razao_social").alias("__name"), F.col("uf").alias("__uf"),
+                            "total_despesas", "media_trimestral", "desvio_padrao")
+    same = (F.col("razao_social") == F.col("__name")) & (F.col("uf") == F.col("__uf"))
+    return operators.join(measures, same, "left").select(
+        "registro_ans", "cnpj", "razao_social", "uf", "id", "total_despesas", "media_trimestral", "desvio_padrao")

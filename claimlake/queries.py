@@ -13,8 +13,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.operators import analytics, enrich, ledger, portal, registry, reports, search, service
-from claimlake.plans import consolidation, ingestion, publishing
+from claimlake.operators import analytics, enrich, history, ledger, portal, registry, reports, search, service
+from claimlake.plans import consolidation, crawls, ingestion, publishing
 from claimlake.session import checkpoint_root, job_folder
 from claimlake.sources import archives, delimited, tables
 
@@ -189,6 +189,17 @@ def publish_expense_stats_table(spark: SparkSession, base_dir: str) -> DataFrame
     return _publish(publishing.publish_stats, rows, table)
 
 
+def published_operator_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the operators and statistics tables, setting aside rows that break
+    a limit, then list every published operator with its statistics as stored."""
+    folder = job_folder(spark, "operator_profiles")
+    operators = publishing.publish_operators(operators_table_rows(spark, base_dir), f"{folder}/operators",
+                                             f"{folder}/operators_set_aside")
+    stats = publishing.publish_stats(expense_stats_rows(spark, base_dir), f"{folder}/statistics",
+                                     f"{folder}/statistics_set_aside")
+    return publishing.operator_profiles(operators, stats)
+
+
 # Search service ----------------------------------------------------------------
 
 DEFAULT_SEARCH_TERM = "saÚde"
@@ -335,6 +346,19 @@ def operators_without_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
                                       quarterly_totals(spark, base_dir))
 
 
+def state_expense_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How later registry changes move past claim expenses between states: each
+    quarter by the registry of its time and by today's."""
+    return history.state_restatement(quarterly_totals(spark, base_dir), tables.operator_registry(spark, base_dir))
+
+
+def company_expense_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim expenses per company tax id and quarter, under the company's newest legal name."""
+    current = merge_operator_registry(spark, base_dir)
+    enriched = enrich.enriched_totals(quarterly_totals(spark, base_dir), current, extra=["cnpj_digits"])
+    return history.company_history(enriched, current)
+
+
 def stage_row_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts at each stage of the flagship job.  Line-level stages are
     counted in one pass over the statement lines; later stages from the
@@ -427,6 +451,26 @@ def consolidate_landed_archives(spark: SparkSession, base_dir: str) -> DataFrame
     return ingestion.consolidate_landed(landed, f"{folder}/quarterly_stage")
 
 
+def crawl_expense_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ranked statistics per operator for each portal crawl, from its newest
+    archives and its own registry file alone."""
+    return crawls.crawl_statistics(tables.portal_pages(spark, base_dir), tables.portal_files(spark, base_dir),
+                                   job_folder(spark, "crawl_statistics"))
+
+
+def landed_archive_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per chosen archive: whether it was landed, and how many of its lines are
+    counted, dropped or taken as zero."""
+    return crawls.archive_reconciliation(tables.portal_pages(spark, base_dir), tables.portal_files(spark, base_dir),
+                                         job_folder(spark, "archive_reconciliation"))
+
+
+def merged_crawl_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarterly totals over all crawls' archives, a newer crawl replacing an older one."""
+    return crawls.merged_crawls(tables.portal_pages(spark, base_dir), tables.portal_files(spark, base_dir),
+                                f"{job_folder(spark, 'merged_crawls')}/problems")
+
+
 def search_latency_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
     """Response time percentiles and server errors of the search service per route and day."""
     return service.latency_by_route(tables.api_requests(spark, base_dir),
@@ -453,6 +497,15 @@ def stream_quarterly_totals(spark: SparkSession, base_dir: str,
     return jobs.quarterly_totals_stream(lines, f"{folder}/table", f"{folder}/checkpoint")
 
 
+def stream_archive_totals(spark: SparkSession, base_dir: str,
+                          run_id: str | None = None) -> DataFrame:
+    """Streaming: quarterly totals per registration kept current as statement archives are downloaded."""
+    from claimlake.streaming import jobs
+    folder = job_folder(spark, "stream_archive_totals", run_id)
+    files = jobs.read_stream(spark, tables.table_path(base_dir, "portal_files"))
+    return jobs.archive_totals_stream(files, f"{folder}/table", f"{folder}/unreadable", f"{folder}/checkpoint")
+
+
 def stream_late_line_split(spark: SparkSession, base_dir: str,
                            run_id: str | None = None) -> DataFrame:
     """Streaming: totals split into on-time and late arrivals; late lines set aside."""

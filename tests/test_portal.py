@@ -158,3 +158,124 @@ def test_registry_header_keeps_empty_names(spark, tmp_path):
     row = registry_headers(files).collect()[0]
     assert row.columns == ["REGISTRO_OPERADORA", "", "CNPJ"]
     assert row.key_column == "REGISTRO_OPERADORA"
+
+
+def test_a_folder_name_ends_where_the_link_ends(spark):
+    from claimlake.functions.links import link_kind
+    hrefs = spark.createDataFrame([("2024/",), ("2024/\n",), ("3/\n",)], "href string")
+    assert [r[0] for r in hrefs.select(link_kind(hrefs.href)).collect()] == ["year_folder", "other", "other"]
+
+
+def test_discovery_scans_the_pages_three_times(spark, portal):
+    plan = q.discover_latest_archives(spark, portal)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 3 and plan.count("ArrowEvalPython") <= 3
+
+
+def test_every_chosen_archive_is_accounted_for(spark, portal):
+    rows = {r.archive_url.rsplit("/", 1)[1]: r for r in q.landed_archive_reconciliation(spark, portal).collect()}
+    assert {name: r.status for name, r in rows.items()} == {
+        "1T2025.zip": "landed", "a.ZIP": "landed", "b.zip": "unreadable"}
+    first = rows["1T2025.zip"]
+    assert (first.lines, first.expense_lines, first.dropped_lines, first.zeroed_lines) == (2, 2, 0, 1)
+    assert rows["b.zip"].lines == 0 and str(rows["b.zip"].valor_despesas) == "0.00"
+
+
+@pytest.mark.parametrize("tables_dir", ["sf0.01", "odd"])
+def test_accounts_add_up_to_the_consolidation(spark, data_root, tables_dir):
+    base = f"{data_root}/{tables_dir}"
+    accounts = q.landed_archive_reconciliation(spark, base).selectExpr("sum(valor_despesas)").first()[0]
+    assert accounts == q.consolidate_landed_archives(spark, base).selectExpr("sum(valor_despesas)").first()[0]
+
+
+def _statement(*lines: str) -> bytes:
+    header = "DATA;REG_ANS;DESCRICAO;VL_SALDO_FINAL"
+    return _zip({"s.csv": "\n".join([header, *lines]).encode("latin-1")})
+
+
+@pytest.fixture(scope="module")
+def two_crawls(spark, tmp_path_factory):
+    """Two crawls of one portal and a third without a registry file; the second
+    crawl has other totals for the same quarter."""
+    folder = str(tmp_path_factory.mktemp("crawls"))
+    pages, files = [], []
+    archives = [["2024-01-01;000001;EVENTOS;10,00", "2024-04-01;000001;EVENTOS;5,00", "2024-01-01;000002;EVENTOS;9,00"],
+                ["2024-01-01;000001;EVENTOS;7,00", "2024-01-01;000001;SINISTROS;1,00"],
+                ["2024-01-01;000003;EVENTOS;2,00"]]
+    registry = ("REGISTRO_OPERADORA;CNPJ;Razao_Social;UF\n000001;11222333000181;ALFA;SP\n"
+                "000001;11222333000181;ALFA;SP\n000002;00000000000191;BETA;RJ\n").encode()
+    for number, lines in enumerate(archives, start=1):
+        base = f"https://portal.test/pda/c{number}/"
+        root, cadastro = base + "balancos_trimestrais/", base + "cadastro_operadoras/"
+        fetched = dt.datetime(2024, 6, number)
+        pages += [(root, _page(["2024/"]), fetched), (root + "2024/", _page(["1.zip", "2.zip"]), fetched),
+                  (cadastro, _page(["old.csv", "r.CSV"]), fetched)]
+        files += [(root + "2024/1.zip", "1.zip", _statement(*lines), fetched)]
+        if number < 3:
+            files.append((cadastro + "r.CSV", "r.CSV", registry, fetched))
+    spark.createDataFrame(pages, "url string, html string, fetched_at timestamp").write.parquet(
+        f"{folder}/portal_pages.parquet")
+    spark.createDataFrame(files, "url string, file_name string, content binary, fetched_at timestamp").repartition(
+        3).write.parquet(f"{folder}/portal_files.parquet")
+    return folder
+
+
+def test_statistics_of_each_crawl_alone(spark, two_crawls, tmp_path):
+    from claimlake.plans.crawls import crawl_statistics
+    from claimlake.sources import tables
+    folder = str(tmp_path)
+    rows = crawl_statistics(tables.portal_pages(spark, two_crawls), tables.portal_files(spark, two_crawls), folder)
+    got = {(r.root_url[24:26], r.razao_social): (float(r.total_despesas), r.media_trimestral, r.rank)
+           for r in rows.collect()}
+    # Registration 000001 is listed twice, so its quarters count twice.
+    assert got == {("c1", "ALFA"): (30.0, 7.5, 1), ("c1", "BETA"): (9.0, 9.0, 2), ("c2", "ALFA"): (16.0, 8.0, 1)}
+    missing = spark.read.parquet(f"{folder}/problems").collect()
+    assert sorted(r.archive_url[-5:] for r in missing) == ["2.zip"] * 3
+    assert [r.root_url[24:26] for r in spark.read.parquet(f"{folder}/without_registry").collect()] == ["c3"]
+
+
+def test_a_newer_crawl_replaces_an_older_one(spark, two_crawls):
+    got = {(r.registro_ans, r.trimestre): (float(r.valor_despesas), r.root_url[24:26], r.crawls)
+           for r in q.merged_crawl_expenses(spark, two_crawls).collect()}
+    assert got == {("000001", 1): (8.0, "c2", 2), ("000001", 2): (5.0, "c1", 1),
+                   ("000002", 1): (9.0, "c1", 1), ("000003", 1): (2.0, "c3", 1)}
+
+
+def test_refresh_publishes_what_the_archives_say(spark, two_crawls, tmp_path):
+    from claimlake.plans.publishing import read_published
+    from claimlake.plans.refresh import full_refresh
+    from claimlake.sources import tables
+    from fixtures import write_tables
+    lake = write_tables(spark, str(tmp_path / "lake"))
+    summary = full_refresh(tables.portal_pages(spark, two_crawls), tables.portal_files(spark, two_crawls),
+                           tables.operator_registry(spark, lake), tables.ledger_lines(spark, lake),
+                           str(tmp_path / "run")).collect()
+    assert [r.step for r in summary][-1] == "published_operator_profiles"
+    totals = {(r.razao_social, r.uf): float(r.total_despesas)
+              for r in read_published(spark, str(tmp_path / "run" / "despesas_estatisticas")).collect()}
+    # 8 for the first and 5 for the second quarter from the archives, 300 for the third from the lake.
+    assert totals[("SAÚDE ALFA", "SP")] == 313.0
+
+
+@pytest.mark.parametrize("tables_dir", ["sf0.01", "odd"])
+def test_archive_stream_equals_the_batch_result(spark, data_root, tables_dir):
+    from claimlake.operators.ledger import quarterly_totals
+    from claimlake.plans.ingestion import as_statement_lines
+    base = f"{data_root}/{tables_dir}"
+    want = quarterly_totals(as_statement_lines(q.scan_ledger_members(spark, base))).collect()
+    assert sorted(map(tuple, q.stream_archive_totals(spark, base).collect())) == sorted(map(tuple, want))
+
+
+def test_archive_stream_goes_on_after_a_stop(spark, portal, two_crawls, tmp_path):
+    from claimlake.streaming import jobs
+    source, folder = str(tmp_path / "arriving"), str(tmp_path / "run")
+
+    def run():
+        files = jobs.read_stream(spark, source, files_per_batch=1)
+        return jobs.archive_totals_stream(files, f"{folder}/table", f"{folder}/unreadable", f"{folder}/checkpoint")
+
+    spark.read.parquet(f"{two_crawls}/portal_files.parquet").write.parquet(source)
+    assert sum(r.valor_despesas for r in run().collect()) == 34
+    spark.read.parquet(f"{portal}/portal_files.parquet").write.mode("append").parquet(source)
+    assert float(sum(r.valor_despesas for r in run().collect())) == 43.5
+    assert float(sum(r.valor_despesas for r in run().collect())) == 43.5
+    assert spark.read.parquet(f"{folder}/unreadable").count() == 1
