@@ -1,15 +1,17 @@
 """Main text of web pages by scoring the element tree.
 
 Every block of text gives points for its length and its commas, less the share
-of it that is link text.  Its parent gets all of them and farther ancestors
-smaller parts.  The element with the most points is the article.  Beside an
-article or main element, neighbours that did well or that are long paragraphs
-belong to it; elsewhere all that are not mostly links do.  Menus, headers,
-footers, sidebars, notices, adverts, forms, comments and code never count.
+of it that is link text.  Its parent gets all of them and each farther ancestor
+half as much.  The element with the most points is the article.  Headings,
+further articles, long paragraphs and neighbours that did well belong to it; on
+pages without an article or main element all neighbours do that are not mostly
+links.  Menus, headers, footers, sidebars, notices, adverts, forms, comments and
+code never count.
 """
 
 from __future__ import annotations
 
+import collections
 import html
 import re
 from typing import NamedTuple
@@ -33,12 +35,18 @@ CONTAINERS = frozenset("html body main article section div center table tbody th
                        "figure details address fieldset hgroup header".split())
 UNWANTED = frozenset("head nav footer aside form button select dialog menu svg canvas object audio "
                      "video template".split())
-# Words in class, id or role that mark an element as something other than the article.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup header article".split())
+# A name in class, id or role marks an element as something other than the
+# article if it consists of these words, and maybe of numbers and words for
+# places and parts.  "comments-list" does, "has-sidebar" does not.
 UNWANTED_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer masthead menu nav navbar navigation "
     "newsletter notice popup promo promoted related replies respond share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split())
+PLACE_WORDS = frozenset(
+    "area block bottom box container group header inner item items left links list main page panel posts "
+    "primary right secondary section site top wrap wrapper".split())
 # Elements that end an open element of the first kind.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
          "td": {"td", "th"}, "th": {"td", "th"}}
@@ -46,11 +54,20 @@ _SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}}
 
 SIBLING_SHARE = 0.2
 LONG_PARAGRAPH = 80
-MOST_LINKED = 0.25
 # Share of link text from which a neighbour is a list of links.
 LINK_LIST = 0.5
 
 
+def names_other_parts(attributes: str) -> bool:
+    """Whether a class, id or role says that an element is not the article."""
+    for label in _LABELS.findall(attributes):
+        for name in "".join(label).lower().split():
+            words = {word for word in _WORDS.split(name) if not word.isdigit()} - PLACE_WORDS - {""}
+            if words and words <= UNWANTED_WORDS or name in UNWANTED_WORDS:
+                return True
+    return False
+
+
 class Block(NamedTuple):
     text: str
     element: int
@@ -61,8 +78,11 @@ class Page:
     """Elements in page order with their text blocks.  Inline elements are not
     part of the tree; they neither break a block nor hold points."""
 
-    def __init__(self, source: str):
-        self.tags, self.parents, self.last = ["html"], [0], [0]
+    def __init__(self, source: str, by_name: bool = True):
+        self.by_name = by_name
+        # Depths of the open elements of each tag, outermost first
+        self.depths: dict[str, list[int]] = collections.defaultdict(list)
+        self.tags, self.parents = ["html"], [0]
         self.unwanted = [False]
         self.blocks: list[Block] = []
         self._open, self._text, self._linked, self._in_link = [0], [], 0, False
@@ -74,7 +94,7 @@ class Page:
             if found["tag"]:
                 self._tag(found["tag"].lower(), bool(found["end"]), found["attributes"])
         self._add(source[at:])
-        self._close(0)
+        self._end_block()
 
     def _add(self, text: str) -> None:
         if not self.unwanted[self._open[-1]]:
@@ -92,18 +112,15 @@ class Page:
         """Close the open elements from ``depth`` on."""
         self._end_block()
         for element in self._open[depth:]:
-            self.last[element] = len(self.tags)
+            self.depths[self.tags[element]].pop()
         del self._open[depth:]
         self._in_link = False
 
     def _innermost(self, tags: set[str], scope: set[str] = frozenset()) -> int:
-        for depth in range(len(self._open) - 1, 0, -1):
-            tag = self.tags[self._open[depth]]
-            if tag in tags:
-                return depth
-            if tag in scope:
-                break
-        return 0
+        """Depth of the innermost open element of ``tags`` inside any of ``scope``; 0 if none."""
+        found, limit = (max((self.depths[tag][-1] for tag in kind if self.depths[tag]), default=0)
+                        for kind in (tags, scope))
+        return found if found > limit else 0
 
     def _tag(self, tag: str, ends: bool, attributes: str) -> None:
         if tag == "a":
@@ -121,47 +138,33 @@ class Page:
                 self._close(depth)
             self._end_block()
             parent = self._open[-1]
-            labels = {word for label in _LABELS.findall(attributes)
-                      for word in _WORDS.split("".join(label).lower())}
-            header = tag == "header" and not any(
-                self.tags[e] in ("article", "main") for e in self._open)
+            header = tag == "header" and not self.depths["article"] and not self.depths["main"]
+            self.depths[tag].append(len(self._open))
             self._open.append(len(self.tags))
             self.tags.append(tag)
             self.parents.append(parent)
-            self.last.append(0)
             self.unwanted.append(self.unwanted[parent] or tag in UNWANTED or header or (
-                tag not in ("html", "body", "main", "article") and not labels.isdisjoint(UNWANTED_WORDS)))
+                self.by_name and tag not in ("html", "body", "main", "article") and names_other_parts(attributes)))
 
     def article(self) -> list[str]:
         """Text blocks of the article in page order."""
         points = [0.0] * len(self.tags)
         for text, element, linked in self.blocks:
-            given = (1 + len(text) / 100 + text.count(",")) * (1 - linked)
             holder = self.parents[element] if self.tags[element] in PARAGRAPHS else element
-            points[holder] += given
-            level = 2
-            while holder:
-                holder = self.parents[holder]
-                points[holder] += given / level
-                level += 1
+            points[holder] += (1 + len(text) / 100 + text.count(",")) * (1 - linked)
+        # Each element passes half of its points on; children come after their parents.
+        for element in range(len(points) - 1, 0, -1):
+            points[self.parents[element]] += points[element] / 2
         best = max(range(len(points)), key=points.__getitem__)
         above = best
         while above and self.tags[above] not in ("article", "main"):
             above = self.parents[above]
-        if best and not above:
-            return self._with_neighbours(best)
-        best = above or best
-        long_ones = {b.element for b in self.blocks
-                     if self.tags[b.element] == "p" and len(b.text) > LONG_PARAGRAPH
-                     and b.linked < MOST_LINKED}
-        kept = [best] + [e for e in range(1, len(self.tags))
-                         if best and self.parents[e] == self.parents[best] and e != best
-                         and (points[e] >= SIBLING_SHARE * points[best] or e in long_ones)]
-        return [b.text for b in self.blocks
-                if any(e <= b.element < self.last[e] for e in kept)]
-
-    def _with_neighbours(self, best: int) -> list[str]:
-        """Text blocks of an element and of all beside it but lists of links."""
+        return self._with_neighbours(above or best, points, marked=bool(above))
+
+    def _with_neighbours(self, best: int, points: list[float], marked: bool) -> list[str]:
+        """Text blocks of an element and of what belongs to it beside it: never
+        lists of links and, beside an article or main element (``marked``),
+        only headings, further articles, long paragraphs and what did well."""
         around = self.parents[best]
         beside = [0] * len(self.tags)
         for e in range(1, len(self.tags)):
@@ -170,14 +173,24 @@ class Page:
         for text, element, share in self.blocks:
             size[beside[element]] += len(text)
             linked[beside[element]] += len(text) * share
+
+        def belongs(element: int) -> bool:
+            if element == best or not best:
+                return True
+            return linked[element] < LINK_LIST * size[element] and (
+                not marked or self.tags[element] in HEADINGS or points[element] >= SIBLING_SHARE * points[best]
+                or (self.tags[element] == "p" and size[element] > LONG_PARAGRAPH))
+
         return [text for text, element, share in self.blocks
-                if (share < LINK_LIST if element == around else beside[element] and (
-                    beside[element] == best or linked[beside[element]] < LINK_LIST * size[beside[element]]))]
+                if (belongs(beside[element]) if beside[element] else not marked and share < LINK_LIST)]
 
 
 def main_text(source: str | None) -> str:
-    """The article's blocks, one per line; empty for NULL or textless pages."""
-    return "\n".join(Page(source).article()) if source else ""
+    """The article's blocks, one per line; empty for NULL or textless pages.
+    Where the names of elements leave no text at all, only their tags count."""
+    if not source:
+        return ""
+    return "\n".join(Page(source).article() or Page(source, by_name=False).article())
 
 
 def extract_article(page: Column) -> Column:

@@ -14,6 +14,12 @@ SLICES = 128
 _SLICE = "__slice"
 
 
+def packed(columns: list[str]) -> Column:
+    """A struct of the named columns, whatever characters their names hold."""
+    quoted = [name.replace("`", "``") for name in columns]
+    return F.struct(*[F.col(f"`{name}`") for name in quoted])
+
+
 class Workspace:
     """Tables that one run writes below the shared checkpoint folder.
 

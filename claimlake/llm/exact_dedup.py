@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.llm.common import Workspace, with_key_totals
+from claimlake.llm.common import Workspace, packed, with_key_totals
 
 FIRST_DIGIT_BYTES = 64
 NEXT_DIGIT_BYTES = 4096
@@ -35,7 +35,7 @@ def mark_equal_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     work = Workspace(docs.sparkSession, "exact-dedup")
     columns = carry if carry is not None else docs.columns
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    start = docs.select(F.struct(*columns).alias("document"), F.col(doc_id).alias("id"),
+    start = docs.select(packed(columns).alias("document"), F.col(doc_id).alias("id"),
                         body.alias("body"), F.octet_length(body).cast("long").alias("node"))
 
     digit = F.substring("body", 1, FIRST_DIGIT_BYTES)

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.llm.common import Workspace, numbered_in_place
+from claimlake.llm.common import Workspace, numbered_in_place, packed
 
 BLOCK_ROWS = 64
 SLOTS_PER_PERIOD = 1000
@@ -74,7 +74,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     spark = docs.sparkSession
     columns = carry if carry is not None else docs.columns
     key = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("null"))
-    keyed = docs.select(F.struct(*columns).alias("document"), F.col(source).alias("source"),
+    keyed = docs.select(packed(columns).alias("document"), F.col(source).alias("source"),
                         key.alias("key"), F.xxhash64(F.col(doc_id)).alias("deal"))
     placed = numbered_in_place(Workspace(spark, "mixing"), keyed, "key", [F.col("deal")], "at")
     rows = {r["key"]: r["n"] for r in

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from claimlake.llm.bloom import build_filter, passing
-from claimlake.llm.common import SLICES, Workspace, with_key_totals
+from claimlake.llm.common import SLICES, Workspace, packed, with_key_totals
 from claimlake.llm.components import connected_components
 from claimlake.llm.hashing import byte_chunks, counted, mixed, shingles
 
@@ -307,7 +307,7 @@ def mark_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     work = Workspace(docs.sparkSession, "near-dedup")
     columns = carry if carry is not None else docs.columns
     key = F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
-    rows = work.store(docs.select(F.struct(*columns).alias("document"), F.col(doc_id).alias("id"),
+    rows = work.store(docs.select(packed(columns).alias("document"), F.col(doc_id).alias("id"),
                                   key.alias("t"), F.monotonically_increasing_id().alias("row")))
     texts = docs.select(key.alias("t"), F.col(text).alias("text"))
     signatures = work.store(texts.select("t", text_signature(plain_words(F.col("text"))).alias("signature"))

@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.llm import (
-    articles, exact_dedup, mixing, near_text, near_vectors, repeats, sharding, tokens, toxicity,
+    alignment, articles, exact_dedup, mixing, near_text, near_vectors, repeats, sharding, tokens, toxicity,
     url_rules)
+from claimlake.llm import token_counts as counting
 from claimlake.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 1024
 URL_RULES = [
     url_rules.Rule("com", "/", "allow"),
     url_rules.Rule("example.com", "/en/", "block"),
@@ -69,6 +73,33 @@ def document_tokens(spark: SparkSession, base_dir: str,
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def token_counts(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Per document: its size, its number of tokens and whether it is longer
+    than ``CONTEXT_TOKENS``.  ``vocabulary`` is the path of a ``tokenizers``
+    file, by default the one in the folder that TOKENIZER_DIR names."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    text = F.coalesce("text", F.lit(""))
+    counted = read_table(spark, base_dir, "documents").select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
+        counting.count_tokens(F.col("text"), vocabulary).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Per document: how the tokens of two tokenizers line up in its text, and
+    how usual the linked pairs of ids are in the whole table.  ``folder`` holds
+    both tokenizers' files, by default the one that TOKENIZER_DIR names."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    groups = alignment.token_groups(read_table(spark, base_dir, "documents"), os.path.join(folder, TOKENIZER_FILE),
+                                    os.path.join(folder, PIECES_FILE), carry=["doc_id"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    links = alignment.with_link_counts(groups.select("document.doc_id", "n_a", "n_b", "links",
+                                                     digest.alias("groups_sha256")))
+    # Every group ends with one link.
+    return links.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                        "groups_sha256")
+
+
 def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per page: the article's text, one block per line, and its length."""
     pages = read_table(spark, base_dir, "pages")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from claimlake.llm.bloom import build_filter, passing
-from claimlake.llm.common import Workspace, with_key_totals
+from claimlake.llm.common import Workspace, packed, with_key_totals
 from claimlake.llm.hashing import RangeHasher, byte_chunks, counted
 
 LENGTH = 200
@@ -231,7 +231,7 @@ def find_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     t = F.xxhash64(body, F.octet_length(body))
     who = F.xxhash64(F.col(doc_id))
-    rows = work.store(docs.select(F.struct(*columns).alias("document"), t.alias("t"), who.alias("who"),
+    rows = work.store(docs.select(packed(columns).alias("document"), t.alias("t"), who.alias("who"),
                                   F.octet_length(body).cast("long").alias("n_bytes")))
     entries = work.store(docs.select(t.alias("t"), F.explode(_entries(body)).alias("e")).select("t", "e.*"))
     index, matched = SuffixIndex(work), None

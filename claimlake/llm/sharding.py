@@ -18,7 +18,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.llm.common import Workspace, numbered_in_place, with_key_totals
+from claimlake.llm.common import Workspace, numbered_in_place, packed, with_key_totals
 from claimlake.operators.ranking import with_row_number
 
 MOST_ROUNDS = 8
@@ -51,7 +51,7 @@ def assign_shards(docs: DataFrame, shards: int = 8, text: str = "text",
     work = Workspace(docs.sparkSession, "sharding")
     columns = carry if carry is not None else docs.columns
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    start = docs.select(F.struct(*columns).alias("document"), F.sha2(body, 256).alias("star"),
+    start = docs.select(packed(columns).alias("document"), F.sha2(body, 256).alias("star"),
                         F.lit(0).alias("all"))
     dealt = work.store(numbered_in_place(work, start, "all", [F.col("star")], "row").drop("all"))
     total = dealt.count()

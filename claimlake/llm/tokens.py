@@ -2,9 +2,8 @@
 
 A rank file in the ``.tiktoken`` format lists each token's bytes and id.  The
 ``tokenizers`` library merges characters, not bytes, so every byte is shown to
-it as one printable character; decoding reverses that table.  Text is cut
-before white space that follows other text, where the split pattern always
-ends a match, and the ids of repeated chunks are reused.
+it as one printable character; decoding reverses that table.  Words that are
+tokens themselves are looked up; only the others are merged.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
-import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import regex
@@ -22,14 +21,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import models
 
+from claimlake.llm.common import packed
+
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# Unicode's White_Space property, which \s of the split pattern stands for.
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-# Chunks remembered per worker process, and the longest one worth remembering.
-CACHED_CHUNKS = 200_000
-CACHED_CHUNK_CHARS = 48
+# The split pattern never matches across a space that follows other text, so a
+# text may be cut there.  Longer texts are worked off in parts of about this size.
+PART_CHARS = 1_000_000
+_CUT = regex.compile(r"(?<=\S)(?= )")
+# Words that a worker process remembers beside the vocabulary, and the longest one.
+REMEMBERED_WORDS = 100_000
+REMEMBERED_CHARS = 48
+
+
+def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
+    """``text`` in parts of at least ``size`` characters, cut before a space that
+    follows other text."""
+    start = 0
+    while len(text) - start > size and (cut := _CUT.search(text, start + size)):
+        yield text[start:cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
+class Words(dict):
+    """Answers by word: those of the vocabulary for good, and a bounded number
+    of others, which ``work_out`` gives."""
+
+    def __init__(self, vocabulary: dict, work_out: Callable[[str], object]):
+        super().__init__(vocabulary)
+        self.vocabulary, self.work_out = vocabulary, work_out
+
+    def __missing__(self, word: str):
+        answer = self.work_out(word)
+        if len(word) <= REMEMBERED_CHARS:
+            if len(self) >= len(self.vocabulary) + REMEMBERED_WORDS:
+                self.clear()
+                self.update(self.vocabulary)
+            self[word] = answer
+        return answer
 
 
 def byte_characters() -> list[str]:
@@ -56,7 +86,13 @@ class ByteBpe:
         self.model = models.BPE(vocab={self._shown(t): r for t, r in self.ranks.items()},
                                 merges=merges, ignore_merges=True)
         self.words = regex.compile(SPLIT_PATTERN)
-        self.known: dict[str, bytes] = {}
+        whole = {}
+        for token, rank in self.ranks.items():
+            try:  # with ``ignore_merges`` a word that is a token is never split
+                whole[token.decode()] = rank.to_bytes(4, "little")
+            except UnicodeDecodeError:
+                continue  # part of a character, which no word is
+        self.known = Words(whole, self._merge)
 
     def _shown(self, token: bytes) -> str:
         return token.decode("latin-1").translate(self.to_char)
@@ -71,23 +107,12 @@ class ByteBpe:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts[0], parts[1]
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(token.id.to_bytes(4, "little") for word in self.words.findall(chunk)
-                        for token in self.model.tokenize(self._shown(word.encode())))
+    def _merge(self, word: str) -> bytes:
+        return b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(self._shown(word.encode())))
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text``, packed as little-endian unsigned 32-bit integers."""
-        known, ids = self.known, []
-        for chunk in _CHUNKS.findall(text):
-            packed = known.get(chunk)
-            if packed is None:
-                packed = self._encode_chunk(chunk)
-                if len(chunk) <= CACHED_CHUNK_CHARS:
-                    if len(known) >= CACHED_CHUNKS:
-                        known.clear()
-                    known[chunk] = packed
-            ids.append(packed)
-        return b"".join(ids)
+        return b"".join(b"".join(map(self.known.__getitem__, self.words.findall(part))) for part in parts(text))
 
     def decode(self, ids: bytes) -> bytes:
         """Bytes of packed ids.  A token may hold part of a character, so only
@@ -105,11 +130,16 @@ class ByteBpe:
         return found
 
 
+def local_file(path: str) -> str:
+    """``path`` as a worker reads it.  A bare file name is looked up among the
+    files shipped with ``SparkContext.addFile``."""
+    return path if os.path.dirname(path) else SparkFiles.get(path)
+
+
 @functools.cache
 def load_vocabulary(path: str) -> ByteBpe:
-    """The vocabulary at ``path``, built once per worker process.  A bare file
-    name is looked up among the files shipped with ``SparkContext.addFile``."""
-    return ByteBpe(path if os.path.dirname(path) else SparkFiles.get(path))
+    """The vocabulary at ``path``, built once per worker process."""
+    return ByteBpe(local_file(path))
 
 
 def encode_text(text: Column, vocabulary: str) -> Column:
@@ -145,6 +175,6 @@ def tokenize_documents(docs: DataFrame, vocabulary: str, text: str = "text",
     by default), ``ids`` (packed ids) and ``decoded`` (their bytes, equal to the
     text in UTF-8).  NULL and empty texts give no ids."""
     columns = carry if carry is not None else docs.columns
-    encoded = docs.select(F.struct(*columns).alias("document"),
+    encoded = docs.select(packed(columns).alias("document"),
                           encode_text(F.col(text), vocabulary).alias("ids"))
     return encoded.withColumn("decoded", decode_ids(F.col("ids"), vocabulary))

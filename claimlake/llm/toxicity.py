@@ -27,11 +27,13 @@ from pyspark.sql.functions import arrow_udf
 
 # Labelled documents of each class that the lexicon is learned from, at most.
 SAMPLE_PER_CLASS = 4000
-# An entry must occur in this many toxic sample documents and in this share of
-# them, and this many times as often in toxic ones as in clean ones.
+# An entry must occur in this many toxic sample documents and this many times as
+# often in toxic ones as in clean ones.
 LEAST_DOCUMENTS = 4
-LEAST_SHARE = 0.03
 LEAST_RATIO = 8.0
+# Least log-likelihood ratio (G test) of an entry being tied to toxic documents.
+# Chance reaches 25 once in about two million entries, more than a sample has.
+LEAST_EVIDENCE = 25.0
 # Words this much more frequent are tried with exception phrases before they are judged.
 SUSPECT_RATIO = 2.0
 # A longer beginning replaces a shorter one if it still finds this share of its documents.
@@ -53,7 +55,9 @@ def letter_folds() -> dict[str, str]:
         base = unicodedata.normalize("NFKD", chr(code))[0].lower()
         if "a" <= base <= "z":
             folds[chr(code)] = base
-    return folds | SUBSTITUTES | LOOK_ALIKES
+    folds |= SUBSTITUTES | LOOK_ALIKES
+    # 1 and | stand for i as well as for l, so these two letters become one.
+    return {char: "i" if letter == "l" else letter for char, letter in folds.items()} | {"l": "i"}
 
 
 def folded(text: Column) -> Column:
@@ -130,7 +134,11 @@ def _entries(sample: DataFrame, toxic: int, clean: int) -> list[tuple[str, int,
         F.length("entry") > 2).groupBy("entry").agg(
         F.count(F.when(F.col("label") == 1, 1)).alias("toxic"),
         F.count(F.when(F.col("label") == 0, 1)).alias("clean"))
-    frequent = counted.where((F.col("toxic") >= max(LEAST_DOCUMENTS, LEAST_SHARE * toxic))
+    share = toxic / (toxic + clean)
+    found = F.col("toxic") + F.col("clean")
+    evidence = 2 * sum(F.when(F.col(kind) > 0, F.col(kind) * F.log(F.col(kind) / (found * part))).otherwise(0)
+                       for kind, part in [("toxic", share), ("clean", 1 - share)])
+    frequent = counted.where((F.col("toxic") >= LEAST_DOCUMENTS) & (evidence >= LEAST_EVIDENCE)
                              & (F.col("toxic") * clean > F.col("clean") * SUSPECT_RATIO * toxic))
     return [tuple(row) for row in frequent.collect()]
 
