@@ -67,5 +67,7 @@ def count_tokens(text: Column, vocabulary: str) -> Column:
     @arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         counter = load_counter(vocabulary)
-        return pa.array([counter.count(t.as_py() or "") for t in texts], pa.int64())
+        counts = pa.array([counter.count(t.as_py() or "") for t in texts], pa.int64())
+        counter.lengths.forget()
+        return counts
     return count(text)

@@ -29,8 +29,8 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # text may be cut there.  Longer texts are worked off in parts of about this size.
 PART_CHARS = 1_000_000
 _CUT = regex.compile(r"(?<=\S)(?= )")
-# Words that a worker process remembers beside the vocabulary, and the longest one.
-REMEMBERED_WORDS = 100_000
+# Words remembered within a batch beside the vocabulary, and the longest one.
+REMEMBERED_WORDS = 300_000
 REMEMBERED_CHARS = 48
 
 
@@ -56,11 +56,15 @@ class Words(dict):
         answer = self.work_out(word)
         if len(word) <= REMEMBERED_CHARS:
             if len(self) >= len(self.vocabulary) + REMEMBERED_WORDS:
-                self.clear()
-                self.update(self.vocabulary)
+                self.forget()
             self[word] = answer
         return answer
 
+    def forget(self) -> None:
+        """Drop all words but the vocabulary, so that an idle process holds no more."""
+        self.clear()
+        self.update(self.vocabulary)
+
 
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte: itself where it is
@@ -147,7 +151,9 @@ def encode_text(text: Column, vocabulary: str) -> Column:
     @arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = load_vocabulary(vocabulary)
-        return pa.array([bpe.encode(t.as_py() or "") for t in texts], pa.binary())
+        ids = pa.array([bpe.encode(t.as_py() or "") for t in texts], pa.binary())
+        bpe.known.forget()
+        return ids
     return encode(text)
 
 
