@@ -17,9 +17,11 @@ import functools
 import itertools
 import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,14 +30,29 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from tokenizers import Tokenizer
 
 from claimlake.llm.common import Workspace, packed
-from claimlake.llm.tokens import byte_characters, local_file, parts
-
-# Longer texts are aligned in parts of about this many characters, which keeps
-# the libraries' lists of tokens short.
-PART_CHARS = 100_000
+from claimlake.llm.tokens import byte_characters, local_file
+
+# Neither tokenizer joins text across a space that follows other text, so texts
+# are cut there into words, and each word is aligned once.  New words go to the
+# libraries together, about this many characters at a time.
+CHARS_AT_ONCE = 100_000
+# Words remembered within a batch.
+REMEMBERED_WORDS = 300_000
+# Where texts are cut: before a space that follows other text, unless nothing else comes after it.
+_CUT = regex.compile(r"(?<=\S)(?= \s*\S)")
 ROWS_AT_ONCE = 200
 
 
+class Aligned(NamedTuple):
+    """Number of tokens of both kinds, the groups that common ends cut them into
+    (``a1,a2|b1;a3|b2,b3``), and the linked id pairs (packed, see ``pair_key``)."""
+
+    n_a: int
+    n_b: int
+    groups: str
+    links: bytes
+
+
 class TokenAligner:
     """Both tokenizers, with the bytes of each of their tokens."""
 
@@ -50,12 +67,13 @@ class TokenAligner:
         self.second_bytes = [self._piece_bytes(self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())]
         self.first_sizes, self.second_sizes = (np.array(list(map(len, known)), np.int64)
                                                for known in (self.first_bytes, self.second_bytes))
-        # No piece goes on with a space after other text, so a text may be cut there.
-        self.part_chars = None if any("\u2581" in self.second.id_to_piece(i).lstrip("\u2581")
-                                      for i in range(self.second.get_piece_size())) else PART_CHARS
+        # A piece that went on after a space could join words; texts then stay whole.
+        self.by_word = not any("\u2581" in self.second.id_to_piece(i).lstrip("\u2581")
+                               for i in range(self.second.get_piece_size()))
         largest = max(len(self.first_bytes), len(self.second_bytes))
-        # "id," "id|" and "id;" for every id, to write groups from
-        self.written = [f"{i}{mark}" for i in range(largest) for mark in ",|;"]
+        # Every id before each mark, to write groups from; a line ends with a word.
+        self.written = [f"{i}{mark}" for i in range(largest) for mark in ",|;\n"]
+        self.known: dict[str, Aligned | None] = {}
 
     @staticmethod
     def _piece_bytes(piece: str) -> bytes:
@@ -74,49 +92,76 @@ class TokenAligner:
             ends[refined] = np.cumsum(sizes)[refined]
         return ends
 
-    def _align_part(self, text: str) -> tuple | None:
-        """Ids of both tokenizers for a text that starts with a space, and the
-        indices of the tokens that end together; None where tokens don't spell
-        the text."""
+    def _learn(self, words: list[str]) -> None:
+        """Align new words, joined to one text.  None stands for words that their
+        tokens don't spell."""
+        text = "".join(words)
         encoding = self.first.encode(text, add_special_tokens=False)
         pieces = self.second.encode(text[1:], return_type="offset_mapping", return_bytes=True, num_threads=1)
-        a, b = np.array(encoding.ids, np.int64), np.array(pieces["ids"], np.int64)
         body = text.encode()
         if (b"".join(map(self.first_bytes.__getitem__, encoding.ids)) != body
                 or b"".join(map(self.second_bytes.__getitem__, pieces["ids"])) != body):
-            return None
+            half = len(words) // 2
+            if half:
+                self._learn(words[:half])
+                self._learn(words[half:])
+            else:
+                self.known[text] = None
+            return
+        a, b = np.array(encoding.ids, np.int64), np.array(pieces["ids"], np.int64)
         starts = np.flatnonzero(np.frombuffer(body + b" ", np.uint8) & 0xC0 != 0x80)
         a_ends = self._ends(encoding.offsets, self.first_sizes[a], starts)
         # The second library counts bytes from after the space that it adds.
         b_ends = self._ends(pieces["offsets"], self.second_sizes[b], np.arange(1, len(body) + 1))
-        _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-        return a, b, a_last, b_last
-
-    def align(self, text: str | None) -> tuple[int, int, str, bytes]:
-        """Number of tokens of both kinds, the groups that common ends cut them
-        into (``a1,a2|b1;a3|b2,b3``), and the linked id pairs (packed 64-bit
-        integers, see ``pair_key``)."""
-        aligned = []
-        for part in parts(" " + text, self.part_chars or len(text) + 1) if text else []:
-            found = self._align_part(part)
-            if found is None:
-                return 0, 0, "", b""
-            aligned.append(found)
-        groups = ";".join(self._write(*part) for part in aligned)
-        links = b"".join(pair_key(a[a_last], b[b_last]).tobytes() for a, b, a_last, b_last in aligned)
-        return sum(len(a) for a, *_ in aligned), sum(len(b) for _, b, *_ in aligned), groups, links
-
-    def _write(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> str:
-        """The groups as text.  Each id is put after all tokens of earlier
+        ends, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+        word_last = np.searchsorted(ends, np.cumsum([len(word.encode()) for word in words]))
+        links = pair_key(a[a_last], b[b_last]).tobytes()
+        counts = [np.diff(last[word_last], prepend=-1).tolist() for last in (a_last, b_last)]
+        begin = 0
+        for word, n_a, n_b, groups, end in zip(words, *counts, self._write(a, b, a_last, b_last, word_last),
+                                               (8 * (word_last + 1)).tolist()):
+            self.known[word] = Aligned(n_a, n_b, groups, links[begin:end])
+            begin = end
+
+    def _write(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray,
+               word_last: np.ndarray) -> list[str]:
+        """Each word's groups as text.  An id is put after all tokens of earlier
         groups, first tokens before second ones."""
         marked = np.empty(len(a) + len(b), np.int64)
         a_place, b_place = np.arange(len(a)), np.arange(len(b))
         a_place += np.concatenate([[0], b_last + 1])[np.searchsorted(a_last, a_place)]
         b_place += a_last[np.searchsorted(b_last, b_place)] + 1
-        marked[a_place], marked[b_place] = a * 3, b * 3
+        marked[a_place], marked[b_place] = a * 4, b * 4
         marked[a_place[a_last]] += 1
         marked[b_place[b_last]] += 2
-        return "".join(map(self.written.__getitem__, marked.tolist()))[:-1]
+        marked[b_place[b_last[word_last]]] += 1
+        return "".join(map(self.written.__getitem__, marked.tolist())).split("\n")[:-1]
+
+    def align(self, texts: list[str | None]) -> list[Aligned]:
+        """The alignment of each text, read with a space before it."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        split = [(_CUT.split(" " + text) if self.by_word else [" " + text]) if text else [] for text in texts]
+        fresh, size = [], 0
+        for word in dict.fromkeys(word for words in split for word in words if word not in self.known):
+            if word[-1].isspace():
+                self._learn([word])  # the end of a text; white space would join what follows
+                continue
+            fresh.append(word)
+            size += len(word)
+            if size > CHARS_AT_ONCE:
+                self._learn(fresh)
+                fresh, size = [], 0
+        if fresh:
+            self._learn(fresh)
+        return [self._joined([self.known[word] for word in words]) for words in split]
+
+    @staticmethod
+    def _joined(words: list[Aligned | None]) -> Aligned:
+        if not words or None in words:
+            return Aligned(0, 0, "", b"")
+        n_a, n_b, groups, links = zip(*words)
+        return Aligned(sum(n_a), sum(n_b), ";".join(groups), b"".join(links))
 
 
 def pair_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -147,11 +192,12 @@ def token_groups(docs: DataFrame, first: str, second: str, text: str = "text",
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(start, ROWS_AT_ONCE)
-                found = zip(*[aligner.align(t.as_py()) for t in rows["text"]])
+                found = zip(*aligner.align(rows["text"].to_pylist()))
                 columns = [pa.array(values, kind) for values, kind in zip(
                     found, [pa.int64(), pa.int64(), pa.string(), pa.binary()])]
                 yield pa.RecordBatch.from_arrays([rows["document"], *columns],
                                                  ["document", "n_a", "n_b", "groups", "links"])
+            aligner.known.clear()
 
     return rows.mapInArrow(align, StructType([
         rows.schema["document"], StructField("n_a", LongType()), StructField("n_b", LongType()),
@@ -163,12 +209,14 @@ def _counted(links: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.array([], np.int64), np.array([], np.int64)
         for batch in batches:
-            found = np.frombuffer(b"".join(batch["links"].to_pylist()), np.int64)
-            both, place = np.unique(np.concatenate([pairs, found]), return_inverse=True)
-            weights = np.concatenate([counts, np.ones(len(found), np.int64)])
-            counts = np.zeros(len(both), np.int64)
-            np.add.at(counts, place, weights)
-            pairs = both
+            for start in range(0, batch.num_rows, 5 * ROWS_AT_ONCE):
+                rows = batch["links"].slice(start, 5 * ROWS_AT_ONCE)
+                new, times = np.unique(np.frombuffer(b"".join(rows.to_pylist()), np.int64), return_counts=True)
+                both = np.union1d(pairs, new)
+                total = np.zeros(len(both), np.int64)
+                total[np.searchsorted(both, pairs)] = counts
+                total[np.searchsorted(both, new)] += times
+                pairs, counts = both, total
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "count"])
 
     return links.mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))

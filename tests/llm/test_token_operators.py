@@ -107,13 +107,17 @@ def test_alignment(docs, folder):
         empty, os.path.join(folder, queries.TOKENIZER_FILE), os.path.join(folder, queries.PIECES_FILE))).count() == 0
 
 
-def test_long_texts_are_aligned_in_parts(folder):
+def test_words_align_as_in_the_whole_text(folder, monkeypatch):
     aligner = alignment.TokenAligner(os.path.join(folder, queries.TOKENIZER_FILE),
                                      os.path.join(folder, queries.PIECES_FILE))
-    text = "".join(TEXTS[3:8]) * 20
-    whole = aligner.align(text)
-    aligner.part_chars = 50
-    assert aligner.align(text) == whole and whole[0] > 0
+    texts = [*TEXTS, "".join(TEXTS[3:8]) * 20, " ".join(map(str, TEXTS))]
+    by_word = aligner.align(texts)
+    monkeypatch.setattr(alignment, "CHARS_AT_ONCE", 50)
+    monkeypatch.setattr(alignment, "REMEMBERED_WORDS", 3)
+    assert [aligner.align([text])[0] for text in texts] == by_word
+    aligner.by_word = False
+    aligner.known.clear()
+    assert aligner.align(texts) == by_word and by_word[-2].n_a > 0
 
 
 def digest(text):
