@@ -29,7 +29,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from claimlake.llm.common import Workspace, packed
+from claimlake.llm.common import Workspace, packed, release_memory
 from claimlake.llm.tokens import byte_characters, local_file
 
 # Neither tokenizer joins text across a space that follows other text, so texts
@@ -198,6 +198,7 @@ def token_groups(docs: DataFrame, first: str, second: str, text: str = "text",
                 yield pa.RecordBatch.from_arrays([rows["document"], *columns],
                                                  ["document", "n_a", "n_b", "groups", "links"])
             aligner.known.clear()
+            release_memory()
 
     return rows.mapInArrow(align, StructType([
         rows.schema["document"], StructField("n_a", LongType()), StructField("n_b", LongType()),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,12 @@ SLICES = 128
 _SLICE = "__slice"
 
 
+def release_memory() -> None:
+    """Give back what earlier batches left in Arrow's memory pool.  Worker
+    processes live on from job to job and would keep it all along."""
+    pa.default_memory_pool().release_unused()
+
+
 def packed(columns: list[str]) -> Column:
     """A struct of the named columns, whatever characters their names hold."""
     quoted = [name.replace("`", "``") for name in columns]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import models
 
-from claimlake.llm.common import packed
+from claimlake.llm.common import packed, release_memory
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -153,6 +153,7 @@ def encode_text(text: Column, vocabulary: str) -> Column:
         bpe = load_vocabulary(vocabulary)
         ids = pa.array([bpe.encode(t.as_py() or "") for t in texts], pa.binary())
         bpe.known.forget()
+        release_memory()
         return ids
     return encode(text)
 
@@ -161,6 +162,7 @@ def decode_ids(ids: Column, vocabulary: str) -> Column:
     """Binary column with the bytes that packed ids stand for."""
     @arrow_udf("binary")
     def decode(packed: pa.Array) -> pa.Array:
+        release_memory()
         bpe = load_vocabulary(vocabulary)
         return pa.array([bpe.decode(p.as_py() or b"") for p in packed], pa.binary())
     return decode(ids)

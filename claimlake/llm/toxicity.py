@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from claimlake.llm.common import release_memory
+
 # Labelled documents of each class that the lexicon is learned from, at most.
 SAMPLE_PER_CLASS = 4000
 # An entry must occur in this many toxic sample documents and this many times as
@@ -97,6 +99,7 @@ class Lexicon:
 def _densities(text: Column, lexicon: Lexicon) -> Column:
     @arrow_udf("double")
     def density(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.array([lexicon.density(t.as_py()) for t in texts], pa.float64())
     return density(text)
 
