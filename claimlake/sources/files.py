@@ -1,50 +1,76 @@
-"""Statement and registry CSV files on shared storage, read with Spark's CSV reader.
-
-Files may order their columns differently, so a plain multi-file read (which
-binds columns by position) would silently swap them.  Every file is read
-positionally as text columns, together with its path; each file's first line
-(its header) is found by line position inside the file, and data rows are
-bound to names through that file's header.  The scan stays splittable and
-distributed; only one header row per file is joined back.
-
-Both uses of the scan (the header search and the rows) see the same ids:
-file splits and the order of rows inside a split are fixed, so a recomputed
-task yields the same ids too.
+"""Statement and registry CSV files on shared storage, of any size.
+
+Quoted fields may hold line breaks, so a line is not always a record.  Files are
+read line by line in splits, and the running count of quotes tells which lines
+begin a record: those with an even count before them.  Counts are kept per split
+and added up per file, so no file has to pass through one task.
+
+Files may order their columns differently.  Every record is split into its fields
+by position and bound to names through its own file's header.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions.text import strip_text
 from claimlake.sources.delimited import (REGISTRY_KEYS, STATEMENT_COLUMNS,
                                          STATEMENT_NULL_TOKENS, line_fields)
 
-# Lines are read whole, under a separator that text files do not contain.
-FILE_OPTIONS = {"sep": "\x01", "quote": "", "header": "false",
-                "encoding": "ISO-8859-1", "mode": "PERMISSIVE", "multiLine": "false",
-                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+def _joined(lines: Column) -> Column:
+    """The texts of (place, text) structs in order, with their line feeds."""
+    return F.array_join(F.transform(F.array_sort(lines), lambda line: line["text"]), "\n")
+
+
+def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Non-empty records of Latin-1 text files: ``file``, ``at`` (sorts a file's
+    records as they stand in it) and ``record``, without the line end.
+
+    Quotes must stand around fields or be doubled inside them.  A quote that is
+    never closed makes the rest of its file one record."""
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.input_file_name().alias("file"), F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("text")).withColumn(
+        "quotes", F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit(""))))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("n")).select(
+        "file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+
+    # A split holds at most spark.sql.files.maxPartitionBytes, and so does each window.
+    within = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    begins = (F.col("before") + F.sum("quotes").over(within) - F.col("quotes")) % 2 == 0
+    numbered = lines.join(blocks, ["file", "block"]).withColumn("begins", begins.cast("int")).withColumn(
+        "number", F.sum("begins").over(within))
+    pieces = numbered.groupBy("file", "block", "number").agg(
+        _joined(F.collect_list(F.struct("line", "text"))).alias("record"), F.sum("quotes").alias("quotes"))
+
+    # Number 0 goes on from an earlier split; an odd count of quotes is still open at the split's end.
+    cut = (F.col("number") == 0) | (F.col("quotes") % 2 == 1)
+    at = F.struct("block", "number")
+    so_far = Window.partitionBy("file").orderBy("block", "number").rowsBetween(Window.unboundedPreceding, 0)
+    mended = (pieces.where(cut).withColumn("nth", F.count_if(F.col("number") > 0).over(so_far))
+              .groupBy("file", "nth").agg(
+                  F.min(at).alias("at"),
+                  _joined(F.collect_list(F.struct(at.alias("at"), F.col("record").alias("text")))).alias("record"))
+              .select("file", "at", "record"))
+    records = pieces.where(~cut).select("file", at.alias("at"), "record").unionByName(mended)
+    return records.withColumn("record", F.regexp_replace("record", r"\r\z", "")).where("record <> ''")
 
 
 def read_positional(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Rows of all files as ``file``, ``fields`` and ``header`` (the file's
-    first line, names stripped); the header line itself is not a row.
-
-    The first line of a file is the row with the smallest (split start,
-    position in split): the CSV source reads each split front to back.  It is
-    found with a partial-aggregated ``min_by`` per file, so no file's rows are
-    gathered in one task, and joined back as one small row per file."""
-    raw = (spark.read.schema("line string").options(**FILE_OPTIONS).csv(paths)
-           .select(F.input_file_name().alias("file"),
-                   F.struct(F.input_file_block_start().alias("block"),
-                            F.monotonically_increasing_id().alias("seq")).alias("__at"),
-                   line_fields(F.col("line")).alias("fields")))
+    """Records of all files as ``file``, ``fields`` and ``header`` (the file's
+    first record, names stripped); the header itself is not a row.
+
+    The header is found with a partial-aggregated ``min_by`` per file, so no
+    file's rows are gathered in one task, and joined back as one small row per file."""
+    raw = read_records(spark, paths).select("file", "at", line_fields(F.col("record")).alias("fields"))
     headers = raw.groupBy(F.col("file").alias("__hfile")).agg(
-        F.min("__at").alias("__hat"),
-        F.min_by("fields", "__at").alias("__hfields"))
+        F.min("at").alias("__hat"), F.min_by("fields", "at").alias("__hfields"))
     joined = raw.join(headers, F.col("file") == F.col("__hfile"))
-    return joined.where(F.col("__at") != F.col("__hat")).select(
+    return joined.where(F.col("at") != F.col("__hat")).select(
         "file", "fields",
         F.transform("__hfields", lambda h: F.coalesce(strip_text(h), F.lit(""))).alias("header"))
 
