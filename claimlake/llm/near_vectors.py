@@ -6,7 +6,9 @@ no edge leads where a shorter one already does.  The adjacency lists of all
 shards are united, and each vector then searches its shards: greedily from
 several medoids to its own surroundings, then outwards for as long as the
 cosine stays near the threshold.  All links are verified in double precision, and a
-sample of vectors is audited against all others.
+sample of vectors is audited against all others.  Should the graph search miss too
+many of their links even with wider shards, shards are compared directly and widened
+to everything that a link can reach, which finds all links.
 
 Vectors so close to a centroid that any two of them must be linked form a core.
 They are counted, not compared with each other, so a vector with very many near
@@ -255,19 +257,43 @@ def _part_links(members: pd.DataFrame) -> pd.DataFrame:
         lambda found: (found["links"] > 0) | (found["root"] != found["row"])]
 
 
+def _cosines(vectors: pa.Array, aims: np.ndarray) -> np.ndarray:
+    """Cosines of a column of unit vectors with each row of ``aims``."""
+    flat = vectors.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(len(vectors), aims.shape[1]) @ aims.T
+
+
+def _link_reach(units: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each centre the least cosine with it that a vector linked to one of
+    the centre's nearest vectors can have."""
+    @arrow_udf("struct<centre: int, cosine: double>")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        near = _cosines(vectors, centres)
+        return pa.StructArray.from_arrays([pa.array(near.argmax(axis=1), pa.int32()), pa.array(near.max(axis=1))],
+                                          ["centre", "cosine"])
+    farthest = units.select(nearest("unit").alias("n")).groupBy("n.centre").agg(F.min("n.cosine").alias("cosine"))
+    reach = np.full(len(centres), 2.0)
+    for row in farthest.collect():
+        angle = math.acos(max(-1.0, min(1.0, row["cosine"]))) + math.acos(SIMILARITY)
+        reach[row["centre"]] = math.cos(min(math.pi, angle)) - 1e-9
+    return reach
+
+
 def _search_shards(work: Workspace, units: DataFrame, centres: np.ndarray, overlap: int,
                    beam: int) -> DataFrame:
     """Per vector its number of links, and per link group its smallest row:
-    (row, links, root).  A vector can have several rows."""
+    (row, links, root).  A vector can have several rows.  Without ``overlap``
+    shards hold all that their members can be linked with, and are compared directly."""
+    reach = np.full(len(centres), REACH) if overlap else _link_reach(units, centres)
+
     @arrow_udf("struct<core: int, shards: array<int>>")
     def place(vectors: pa.Array) -> pa.Array:
-        flat = vectors.flatten().to_numpy(zero_copy_only=False)
-        near = flat.reshape(len(vectors), -1) @ centres.T if len(vectors) else np.empty((0, 1))
-        first = np.argsort(-near, axis=1)
+        near = _cosines(vectors, centres)
         close = near.max(axis=1, initial=-1) >= CORE
-        count = np.maximum(np.where(close, 1, overlap), (near >= REACH).sum(axis=1))
-        return pa.array([{"core": int(f[0]) if c else -1, "shards": np.sort(f[:n])}
-                         for f, c, n in zip(first, close, count)],
+        rank = np.argsort(np.argsort(-near, axis=1), axis=1)
+        held = (near >= reach) | (rank < np.where(close, 1, max(1, overlap))[:, None])
+        return pa.array([{"core": int(r.argmin()) if c else -1, "shards": np.flatnonzero(h)}
+                         for r, c, h in zip(rank, close, held)],
                         pa.struct([("core", pa.int32()), ("shards", pa.list_(pa.int32()))]))
 
     placed = work.store(units.select("row", "unit", place("unit").alias("p")).select("row", "unit", "p.*"))
@@ -277,7 +303,8 @@ def _search_shards(work: Workspace, units: DataFrame, centres: np.ndarray, overl
     sizes = work.store(spread.groupBy("shard").agg(
         F.count_if(own).alias("own"), F.count_if(~own).alias("others"),
         F.count_if(~own & (F.col("core") >= 0)).alias("guests")).select(
-        "shard", ((F.col("own") + F.col("others") <= MOST_ROWS) & (F.col("guests") == 0)).alias("whole"),
+        "shard", ((F.col("own") + F.col("others") <= MOST_ROWS) & (F.col("guests") == 0) & F.lit(overlap > 0))
+        .alias("whole"),
         F.ceil(F.col("others") / PART_ROWS).cast("int").alias("n_others"),
         F.ceil(F.col("own") / MOST_ROWS).cast("int").alias("n_own")))
     sized = spread.join(F.broadcast(sizes), "shard")
@@ -304,22 +331,45 @@ def _search_shards(work: Workspace, units: DataFrame, centres: np.ndarray, overl
 
 
 def audit_recall(units: DataFrame, found: DataFrame, sample: pd.DataFrame) -> float:
-    """Share of the sample's true links, by comparison with all vectors, that
-    ``found`` (row, links) has."""
+    """Share of a vector's true links, by comparison with all vectors, that
+    ``found`` (row, links) has, on average over the linked vectors of ``sample``."""
     aims = np.stack(sample["unit"].to_numpy())
 
     @arrow_udf("array<int>")
     def near(vectors: pa.Array) -> pa.Array:
-        flat = vectors.flatten().to_numpy(zero_copy_only=False)
-        hits = flat.reshape(len(vectors), -1) @ aims.T >= SIMILARITY if len(vectors) else []
-        return pa.array([np.flatnonzero(h) for h in hits], pa.list_(pa.int32()))
+        return pa.array([np.flatnonzero(hits) for hits in _cosines(vectors, aims) >= SIMILARITY],
+                        pa.list_(pa.int32()))
 
     true = units.select(F.explode(near("unit")).alias("i")).groupBy("i").count().toPandas()
     wanted = pd.Series(true["count"].to_numpy() - 1, sample["row"].to_numpy()[true["i"]])
     chosen = found.where(F.col("row").isin(sample["row"].tolist())).groupBy("row").agg(
         F.sum("links").alias("links")).toPandas().set_index("row")["links"]
+    wanted = wanted[wanted > 0]
     have = np.minimum(wanted, chosen.reindex(wanted.index, fill_value=0))
-    return float(have.sum() / wanted.sum()) if wanted.sum() else 1.0
+    return float((have / wanted).mean()) if len(wanted) else 1.0
+
+
+def _link_units(work: Workspace, units: DataFrame, count: int) -> tuple[DataFrame, float]:
+    """Links of ``count`` unit vectors of one length, as ``_search_shards`` gives
+    them, and their audited recall."""
+    drawn = units.orderBy(F.xxhash64("row")).limit(CENTROID_SAMPLE).toPandas()
+    centres = fit_centroids(np.stack(drawn["unit"].to_numpy()), math.ceil(count / SHARD_ROWS))
+    for widening in (1, 2, 4):
+        found = _search_shards(work, units, centres, min(widening * OVERLAP, len(centres)), widening * BEAM)
+        recall = audit_recall(units, found, drawn.head(AUDIT_SAMPLE))
+        if recall >= LEAST_RECALL:
+            return found, recall
+    return _search_shards(work, units, centres, 0, BEAM), 1.0
+
+
+def _link_few(units: DataFrame) -> DataFrame:
+    """Links of unit vectors of unusual lengths, each shared by at most
+    ``MOST_ROWS``, by direct comparison within each length."""
+    one = F.lit(0)
+    return units.select(F.size("unit").alias("shard"), "row", "unit", F.lit(-1).alias("core"),
+                        F.array(F.size("unit")).alias("shards"), one.alias("part"), one.alias("low"),
+                        one.alias("high")).groupBy("shard").applyInPandas(
+        _part_links, "row long, links long, root long")
 
 
 def link_near_vectors(vectors: DataFrame, vector: str = "embedding", vec_id: str = "vec_id") -> DataFrame:
@@ -327,27 +377,21 @@ def link_near_vectors(vectors: DataFrame, vector: str = "embedding", vec_id: str
 
     Returns one row per vector: ``vec_id``, ``n_links``, ``component_id`` (the
     smallest id reachable over links), ``kept`` (whether that is the vector's own
-    id) and ``audited_recall``.  Vectors that are NULL or zero, that have NULL or
-    non-finite components or another length than most link with nothing.
+    id) and ``audited_recall`` (the least of all vector lengths).  Only vectors of the
+    same length are linked.  Vectors that are NULL or zero or that have NULL or
+    non-finite components link with nothing.
     """
     work = Workspace(vectors.sparkSession, "near-vectors")
     rows = work.store(vectors.select(F.col(vec_id).alias("vec_id"), unit_vector(F.col(vector)).alias("unit"))
                       .withColumn("row", F.monotonically_increasing_id()))
-    usual = rows.where("unit is not null").groupBy(F.size("unit").alias("n")).count().orderBy(
-        F.desc("count"), "n").first()
-    if usual is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                           F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"),
-                           F.lit(1.0).alias("audited_recall"))
-    units = rows.where(F.size("unit") == usual["n"])
-    drawn = units.orderBy(F.xxhash64("row")).limit(CENTROID_SAMPLE).toPandas()
-    overlap, beam, recall = OVERLAP, BEAM, 0.0
-    centres = fit_centroids(np.stack(drawn["unit"].to_numpy()),
-                            math.ceil(usual["count"] / SHARD_ROWS))
-    while recall < LEAST_RECALL and overlap <= 4 * OVERLAP:
-        found = _search_shards(work, units, centres, min(overlap, len(centres)), beam)
-        recall = audit_recall(units, found, drawn.head(AUDIT_SAMPLE))
-        overlap, beam = 2 * overlap, 2 * beam
+    lengths = rows.where("unit is not null").groupBy(F.size("unit").alias("n")).count().orderBy(
+        F.desc("count"), "n").collect()
+    large = {r["n"]: r["count"] for i, r in enumerate(lengths) if i == 0 or r["count"] > MOST_ROWS}
+    found, recall = _link_few(rows.where(F.col("unit").isNotNull() & ~F.size("unit").isin(list(large)))), 1.0
+    for length, count in large.items():
+        linked, share = _link_units(work, rows.where(F.size("unit") == length).select("row", "unit"), count)
+        found, recall = found.unionByName(linked), min(recall, share)
+    found = work.store(found)
     links = found.groupBy("row").agg(F.sum("links").alias("n_links"))
     roots = connected_components(work, found.select(F.col("row").alias("a"), F.col("root").alias("b")))
     classed = rows.select("vec_id", "row").join(links, "row", "left").join(

@@ -1,8 +1,8 @@
 """Allow and block rules for URLs, stored as cascades of Bloom filters.
 
 A rule is a host and the beginning of a path.  A URL can only match the keys
-made of one of its host's suffixes and one of its path's beginnings that is as
-long as some rule's.  All keys of the corpus together are the key universe.
+made of one of its host's suffixes with as many labels as some rule's host and one
+of its path's beginnings that is as long as some rule's.  All keys of the corpus together are the key universe.
 
 The first filter of a cascade holds the listed keys.  Keys of the universe that
 pass it without being listed go into a second filter, listed keys that pass
@@ -53,13 +53,14 @@ def split_url(url: str | None) -> tuple[str, str]:
     return host.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass"), slash + path
 
 
-def url_keys(url: str | None, lengths: Iterable[int]) -> list[str]:
-    """All keys that a rule for this URL can have, the longest first."""
+def url_keys(url: str | None, labels: Iterable[int], lengths: Iterable[int]) -> list[str]:
+    """All keys that a rule for this URL can have, the longest first, for rules
+    whose hosts have so many ``labels`` and whose paths have such ``lengths``."""
     host, path = split_url(url)
     if not host:
         return []
-    labels = host.split(".")
-    hosts = [".".join(labels[i:]) for i in range(len(labels))]
+    parts = host.split(".")
+    hosts = [".".join(parts[-n:]) for n in labels if n <= len(parts)]
     keys = [(h, path[:n]) for h in hosts for n in lengths if n <= len(path)]
     return [h + p for h, p in sorted(keys, key=lambda k: (-len(k[0]) - len(k[1]), -len(k[0])))]
 
@@ -98,11 +99,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> Column:
     URLs that no rule lists are allowed."""
     spark = pages.sparkSession
     work = Workspace(spark, "url-rules")
+    labels = sorted({rule.host.count(".") + 1 for rule in rules})
     lengths = sorted({len(rule.path) for rule in rules})
 
     @arrow_udf("array<string>")
     def keys(urls: pa.Array) -> pa.Array:
-        return pa.array([url_keys(u.as_py(), lengths) for u in urls], pa.list_(pa.string()))
+        return pa.array([url_keys(u.as_py(), labels, lengths) for u in urls], pa.list_(pa.string()))
 
     universe = work.store(pages.select(F.explode(keys(url)).alias("key")).distinct())
     cascades = {}
@@ -115,7 +117,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> Column:
         found = []
         for address in (u.as_py() for u in urls):
             host, path = split_url(address)
-            rule, verdict = next(((key, verdict) for key in url_keys(address, lengths)
+            rule, verdict = next(((key, verdict) for key in url_keys(address, labels, lengths)
                                   for verdict in VERDICTS if key in cascades[verdict]), (None, "allow"))
             found.append({"host": host, "path": path, "rule": rule, "verdict": verdict})
         return pa.array(found, pa.struct([(n, pa.string()) for n in ("host", "path", "rule", "verdict")]))

@@ -70,6 +70,26 @@ def test_dense_groups_of_vectors(spark, noise, degrees, rows):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == linked_by_hand(vectors)
 
 
+def test_missed_links_are_found_by_direct_comparison(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LEAST_RECALL", 2)  # no search is good enough
+    monkeypatch.setattr(near_vectors, "SHARD_ROWS", 60)
+    draw = np.random.default_rng(6)
+    vectors = np.repeat(draw.normal(size=(40, 8)), 10, axis=0) + draw.normal(size=(400, 8)) * 0.35
+    vectors[:90] = vectors[0] + draw.normal(size=(90, 8)) * 0.03
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = near_vectors.link_near_vectors(frame).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == linked_by_hand(vectors)
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, float(i), 0.0]) for i in range(4)] + [(10, [1.0, 2.0]), (11, [2.0, 4.0]), (12, [2.0, -1.0]), (13, [5.0])]
+    found = near_vectors.link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {
+        0: (0, 0), 1: (1, 1), 2: (2, 1), 3: (1, 1), 10: (1, 10), 11: (1, 10), 12: (0, 12), 13: (0, 13)}
+
+
 def best_rule(url, rules):
     parts = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
     if not parts:
@@ -83,7 +103,8 @@ def best_rule(url, rules):
 def test_url_rules(spark):
     random.seed(2)
     urls = [f"http://{random.choice('abC')}.x{i % 90}.org/{random.choice('pqr')}{i % 7}/z?u" for i in range(1500)]
-    urls += [None, "", "no scheme", "https://X1.ORG", "ftp://x2.org#/p", "a://b://x3.org/p", "http:///p"]
+    urls += [None, "", "no scheme", "https://X1.ORG", "ftp://x2.org#/p", "a://b://x3.org/p", "http:///p",
+             f"http://{'a.' * 9000}x4.org/p"]
     rules = [url_rules.Rule(f"x{i}.org", random.choice(["/p", "/q1/", "/", ""]), random.choice(url_rules.VERDICTS))
              for i in range(70)] + [url_rules.Rule("a.x5.org", "/", "block")]
     pages = spark.createDataFrame(list(enumerate(urls)), "i int, url string")
