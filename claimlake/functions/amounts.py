@@ -50,6 +50,15 @@ def parse_amount(text: Column) -> Column:
                       F.lit(0).cast(AMOUNT_TYPE)).cast(AMOUNT_TYPE)
 
 
+def separated_amount(text: Column) -> Column:
+    """Amount of a text with thousands separators (``1.234,56`` is 1234.56); 0
+    for a negative one and for any other text."""
+    trimmed = _trimmed(text)
+    plain = F.translate(trimmed, ",.", ".").try_cast(AMOUNT_TYPE)
+    zero = F.lit(0).cast(AMOUNT_TYPE)
+    return F.greatest(F.when(trimmed.rlike(THOUSANDS_PATTERN), plain), zero).cast(AMOUNT_TYPE)
+
+
 def amount_class(text: Column) -> Column:
     """Quality class of a closing balance, first that applies:
     missing, thousands_separator, not_a_number, negative, valid."""

@@ -35,6 +35,11 @@ def utc_day(moment: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))
 
 
+def quarter_number(year: Column, quarter: Column) -> Column:
+    """Quarters counted through, so that neighbouring quarters differ by one."""
+    return (year * 4 + quarter).cast("int")
+
+
 def quarter_end_utc(ano: Column, trimestre: Column) -> Column:
     """First UTC instant of the quarter after (ano, trimestre)."""
     next_month = trimestre * 3 + 1

@@ -3,20 +3,17 @@ was registered in at the time, and by company across its registrations."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions.cnpj import cnpj_digits, is_valid_cnpj
-from claimlake.functions.dates import utc_day
+from claimlake.functions.dates import quarter_number, utc_day
 from claimlake.functions.text import repair_mojibake, strip_text
-from claimlake.operators.enrich import TOTAL_TYPE
-from claimlake.operators.ledger import QUARTERLY_TOTALS_SQL
-from claimlake.operators.registry import CHECKED_RECORDS_SQL, cnpj_checks
-
-
-def _quarter_number(year: Column, quarter: Column) -> Column:
-    """Quarters counted through, so that neighbouring quarters differ by one."""
-    return (year * 4 + quarter).cast("int")
+from claimlake.operators.enrich import TOTAL_TYPE, operator_stats, valid_registry
+from claimlake.operators.ledger import QUARTERLY_TOTALS_SQL, quarterly_totals
+from claimlake.operators.registry import CHECKED_RECORDS_SQL, cnpj_checks, current_registry
 
 
 def registrations_over_time(quarterly: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -33,10 +30,10 @@ def registrations_over_time(quarterly: DataFrame, snapshots: DataFrame) -> DataF
     day = utc_day(F.col("snapshot_at"))
     record = F.struct("uf", is_valid_cnpj(cnpj_digits(F.col("cnpj"))).alias("valid"))
     versions = (snapshots.select("registro_operadora", "snapshot_at", record.alias("record"),
-                                 _quarter_number(F.year(day), F.quarter(day)).alias("at"))
+                                 quarter_number(F.year(day), F.quarter(day)).alias("at"))
                 .groupBy(F.col("registro_operadora").alias("registro_ans"), "at")
                 .agg(F.min_by("record", "snapshot_at").alias("first"), F.max_by("record", "snapshot_at").alias("last")))
-    totals = quarterly.withColumn("at", _quarter_number(F.col("ano"), F.col("trimestre")))
+    totals = quarterly.withColumn("at", quarter_number(F.col("ano"), F.col("trimestre")))
     both = totals.unionByName(versions, allowMissingColumns=True)
     by_time = Window.partitionBy("registro_ans").orderBy("at")
     until_then = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -88,6 +85,34 @@ def company_history(enriched: DataFrame, current: DataFrame) -> DataFrame:
         "cnpj_digits", "ano", "trimestre", "razao_social", "registrations", "valor_despesas")
 
 
+def refresh_impact(lines: DataFrame, snapshots: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Operator statistics before and after everything that arrived from
+    ``cutoff`` on: each operator's total and rank on both sides, and whether it
+    is ``new``, ``gone``, ``changed`` (another total) or the ``same``.
+
+    Statement lines are totalled once, apart for early and later ones; the early
+    totals count on both sides.  Each side uses the registry that was current
+    then, so an operator with a new name or state is gone under the old one."""
+    cut = F.lit(cutoff)
+    sides = F.when(F.col("early"), F.array(F.lit("before"), F.lit("after"))).otherwise(F.array(F.lit("after")))
+    totals = (quarterly_totals(lines.withColumn("early", F.col("received_at") < cut), within=["early"])
+              .withColumn("side", F.explode(sides))
+              .groupBy("side", "registro_ans", "ano", "trimestre")
+              .agg(F.sum("valor_despesas").cast(TOTAL_TYPE).alias("valor_despesas")))
+    known = {"before": snapshots.where(F.col("snapshot_at") < cut), "after": snapshots}
+    before, after = (valid_registry(current_registry(rows)).select(
+        F.lit(side).alias("side"), F.col("registro_operadora").alias("registro_ans"), "razao_social", "uf")
+        for side, rows in known.items())
+    stats = operator_stats(totals.join(before.unionByName(after), ["side", "registro_ans"]), within=["side"])
+    paired = stats.groupBy("razao_social", "uf").agg(*[
+        F.max(F.when(F.col("side") == side, F.col(measure))).alias(f"{name}_{side}")
+        for name, measure in [("total", "total_despesas"), ("rank", "rank")] for side in known])
+    status = (F.when(F.col("total_before").isNull(), "new").when(F.col("total_after").isNull(), "gone")
+              .when(F.col("total_before") != F.col("total_after"), "changed").otherwise("same"))
+    return paired.select("razao_social", "uf", status.alias("status"), "total_before", "total_after",
+                         "rank_before", "rank_after")
+
+
 # Reference SQL (DuckDB dialect) over the input tables.
 STATE_RESTATEMENT_SQL = f"""
 WITH totals AS ({QUARTERLY_TOTALS_SQL}), records AS ({CHECKED_RECORDS_SQL}),

@@ -207,7 +207,7 @@ SELECT file_name, line_no, received_at, data,
 FROM ledger_lines
 """
 
-_COUNTED_LINES = f"""
+COUNTED_LINES_SQL = f"""
 SELECT *, CAST({_AMOUNT} AS DECIMAL(18,2)) AS amount,
        CAST(year({_BALANCE_DAY}) AS INTEGER) AS ano,
        CAST(quarter({_BALANCE_DAY}) AS INTEGER) AS trimestre
@@ -216,7 +216,7 @@ FROM ledger_lines WHERE {_EXPENSE_PREDICATE}
 
 QUARTERLY_TOTALS_SQL = f"""
 SELECT reg_ans AS registro_ans, ano, trimestre, CAST(sum(amount) AS DECIMAL(28,2)) AS valor_despesas
-FROM ({_COUNTED_LINES}) AS counted
+FROM ({COUNTED_LINES_SQL}) AS counted
 WHERE reg_ans IS NOT NULL AND ano IS NOT NULL AND trimestre IS NOT NULL
 GROUP BY reg_ans, ano, trimestre
 """
@@ -268,7 +268,7 @@ FROM e WHERE elapsed > 90 * 86400000000
 ACCOUNT_CODE_TOTALS_SQL = f"""
 SELECT cd_conta_contabil, ano, trimestre, count(*) AS lines,
        CAST(sum(amount) AS DECIMAL(28,2)) AS valor_despesas
-FROM ({_COUNTED_LINES}) AS counted
+FROM ({COUNTED_LINES_SQL}) AS counted
 WHERE ano IS NOT NULL AND trimestre IS NOT NULL
 GROUP BY cd_conta_contabil, ano, trimestre
 """

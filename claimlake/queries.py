@@ -8,12 +8,13 @@ Parquet.  Jobs that write stage files or tables put them below the session's
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.operators import analytics, enrich, history, ledger, portal, registry, reports, search, service
+from claimlake.operators import analytics, enrich, filings, history, ledger, portal, registry, reports, search, service
 from claimlake.plans import consolidation, crawls, ingestion, publishing
 from claimlake.session import checkpoint_root, job_folder
 from claimlake.sources import archives, delimited, tables
@@ -286,6 +287,29 @@ def audit_sample_ledger_lines(spark: SparkSession, base_dir: str, k: int = 5,
     return ledger.audit_sample(tables.ledger_lines(spark, base_dir), k, seed)
 
 
+def corrected_quarterly_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarterly totals without repeated deliveries, unread separators, double-counted
+    subtotals and split ids, with what each correction moves."""
+    return filings.corrected_totals(tables.ledger_lines(spark, base_dir))
+
+
+def filing_punctuality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per registration and filing period: lines that first arrived late, and lines sent again."""
+    return filings.punctuality(tables.ledger_lines(spark, base_dir))
+
+
+def late_claim_reserve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected final claim total of each quarter, from how earlier quarters grew."""
+    return filings.late_claim_reserve(tables.ledger_lines(spark, base_dir))
+
+
+def refresh_impact_report(spark: SparkSession, base_dir: str,
+                          cutoff: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Operators that appear, vanish or change in the statistics through what arrived from ``cutoff`` on."""
+    return history.refresh_impact(tables.ledger_lines(spark, base_dir), tables.operator_registry(spark, base_dir),
+                                  cutoff)
+
+
 # Analyses ------------------------------------------------------------------------
 
 def quarter_over_quarter_change(spark: SparkSession, base_dir: str) -> DataFrame:
