@@ -21,7 +21,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,8 +37,9 @@ from claimlake.llm.tokens import byte_characters, local_file
 CHARS_AT_ONCE = 100_000
 # Words remembered within a batch.
 REMEMBERED_WORDS = 300_000
-# Where texts are cut: before a space that follows other text, unless nothing else comes after it.
-_CUT = regex.compile(r"(?<=\S)(?= \s*\S)")
+# Where texts are cut: at a space that follows other text, unless nothing else comes after it.
+# That space belongs to the next word; as every word has one, words are kept without it.
+_CUT = re.compile(r" (?<=\S )(?=\s*\S)")
 ROWS_AT_ONCE = 200
 
 
@@ -95,7 +95,7 @@ class TokenAligner:
     def _learn(self, words: list[str]) -> None:
         """Align new words, joined to one text.  None stands for words that their
         tokens don't spell."""
-        text = "".join(words)
+        text = " " + " ".join(words)
         encoding = self.first.encode(text, add_special_tokens=False)
         pieces = self.second.encode(text[1:], return_type="offset_mapping", return_bytes=True, num_threads=1)
         body = text.encode()
@@ -106,7 +106,7 @@ class TokenAligner:
                 self._learn(words[:half])
                 self._learn(words[half:])
             else:
-                self.known[text] = None
+                self.known[words[0]] = None
             return
         a, b = np.array(encoding.ids, np.int64), np.array(pieces["ids"], np.int64)
         starts = np.flatnonzero(np.frombuffer(body + b" ", np.uint8) & 0xC0 != 0x80)
@@ -114,7 +114,7 @@ class TokenAligner:
         # The second library counts bytes from after the space that it adds.
         b_ends = self._ends(pieces["offsets"], self.second_sizes[b], np.arange(1, len(body) + 1))
         ends, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-        word_last = np.searchsorted(ends, np.cumsum([len(word.encode()) for word in words]))
+        word_last = np.searchsorted(ends, np.cumsum([1 + len(word.encode()) for word in words]))
         links = pair_key(a[a_last], b[b_last]).tobytes()
         counts = [np.diff(last[word_last], prepend=-1).tolist() for last in (a_last, b_last)]
         begin = 0
@@ -141,7 +141,7 @@ class TokenAligner:
         """The alignment of each text, read with a space before it."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        split = [(_CUT.split(" " + text) if self.by_word else [" " + text]) if text else [] for text in texts]
+        split = [(_CUT.split(text) if self.by_word else [text]) if text else [] for text in texts]
         fresh, size = [], 0
         for word in dict.fromkeys(word for words in split for word in words if word not in self.known):
             if word[-1].isspace():
