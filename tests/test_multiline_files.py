@@ -33,3 +33,18 @@ def test_records_equal_the_csv_module(spark, tmp_path, split):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert sorted(found, key=repr) == sorted(wanted, key=repr)
+
+
+def test_records_run_on_over_batches_and_files_are_read_once(spark, tmp_path, capsys):
+    # Made-up values; records of several lines lie across the ends of batches.
+    rows = [f'"{i}";"a\n\nb{i}"' for i in range(50)]
+    (tmp_path / "a.csv").write_text("\n".join(["REG_ANS;DESCRICAO", *rows]))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        lines = read_statement_files(spark, str(tmp_path))
+        found = {(row.REG_ANS, row.DESCRICAO) for row in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == {(str(i), f"a\n\nb{i}") for i in range(50)}
+    lines.explain()
+    assert "FileScan text" not in capsys.readouterr().out
