@@ -78,8 +78,8 @@ def numbered_in_place(work: Workspace, rows: DataFrame, key: str, order: list[Co
 
     Rows stay in their partitions.  They are sorted there by ``key`` and
     ``order``, and a table of row counts per partition and key turns local
-    positions into global ones, so nothing but that table is shuffled.
-    ``key`` must not be NULL.
+    positions into global ones, so nothing but that table is shuffled.  It is
+    broadcast, so ``key`` should have few values.  ``key`` must not be NULL.
     """
     stored = work.store(rows.sortWithinPartitions(key, *order)
                         .withColumn("__part", F.spark_partition_id())
@@ -88,6 +88,6 @@ def numbered_in_place(work: Workspace, rows: DataFrame, key: str, order: list[Co
                                                F.min("__at").alias("__first"))
     earlier = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n")
-    return (stored.join(offsets, ["__part", key])
+    return (stored.join(F.broadcast(offsets), ["__part", key])
             .withColumn(name, F.col("__before") + F.col("__at") - F.col("__first"))
             .drop("__part", "__at", "__first", "__before"))

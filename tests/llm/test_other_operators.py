@@ -166,6 +166,16 @@ def test_mixing_places_every_row_once(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_documents_are_shuffled_once_to_be_mixed(spark, capsys):
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('s', id % 3) AS source", "'x' AS text")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        mixing.in_mixed_order(docs).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_shards_are_even_and_hold_linked_texts(spark):
     texts = ["hot"] * 200 + [f"pair {i // 2}" for i in range(200)] + [f"single {i}" for i in range(198)] + [None, ""]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(6)
