@@ -24,6 +24,8 @@ from claimlake.session import job_folder
 from claimlake.sources.delimited import (REGISTRY_KEYS, STATEMENT_COLUMNS,
                                          STATEMENT_NULL_TOKENS, line_fields)
 
+# Tasks, and stored files, that many small splits share; larger clusters get more.
+MOST_PARTS = 200
 PIECES = "split long, number long, begun boolean, ended boolean, text binary"
 
 
@@ -107,7 +109,7 @@ def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     known = F.broadcast(spark.read.parquet(f"{folder}/splits"))
     put_together = (lines.select(F.xxhash64(file, block).alias("split"), F.col("value").cast("binary").alias("value"))
                     .join(known.select("split", "odd"), "split").select("split", "odd", "value")
-                    .mapInArrow(_pieces, PIECES))
+                    .coalesce(max(MOST_PARTS, 4 * spark.sparkContext.defaultParallelism)).mapInArrow(_pieces, PIECES))
     # No line is shorter than its line feed, and the line at a split's end belongs to that split.
     at = F.col("block") + F.col("number") + F.when(F.col("block") > 0, 1).otherwise(0)
     put_together.join(known.drop("odd"), "split").select(
