@@ -48,6 +48,8 @@ DARTS = COORDINATES * (np.log(COORDINATES) + 3)
 COUNTERS = 1 << 20
 # Texts with a common shingle that one task compares with others.
 SHARED_ROWS = 1_000
+# 64-bit words of a text's sketch.
+SKETCH_WORDS = 8
 
 
 def plain_words(text: Column) -> Column:
@@ -209,18 +211,29 @@ def _shingle_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
+def sketches(text: np.ndarray, value: np.ndarray, texts: int) -> np.ndarray:
+    """Bits (texts x SKETCH_WORDS, 64 each) that every distinct shingle (text,
+    value) flips one of.  Two texts' bits differ in at most as many places as
+    there are shingles that only one of the texts has."""
+    bits = np.zeros((texts, SKETCH_WORDS), np.uint64)
+    place = mixed(value) % np.uint64(64 * SKETCH_WORDS)
+    np.bitwise_xor.at(bits, (text, (place >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (place & np.uint64(63)))
+    return bits
+
+
 def rarest_shingles(words: Column, counts: np.ndarray) -> Column:
-    """Number of distinct shingles of a prepared text and the rarest of them,
-    rarest first, each with the number of parts its texts are dealt into.
+    """Number of distinct shingles of a prepared text, its sketch, and the rarest
+    shingles, rarest first, each with the number of parts its texts are dealt into.
 
     Of two similar texts, the one with more shingles has one of the other's
     first ``_own_share`` among these.
     """
     kind = pa.struct([("value", pa.int64()), ("parts", pa.int32())])
+    whole = pa.struct([("size", pa.int32()), ("sketch", pa.list_(pa.int64())), ("rarest", pa.list_(kind))])
 
-    @arrow_udf("struct<size: int, rarest: array<struct<value: bigint, parts: int>>>")
+    @arrow_udf("struct<size: int, sketch: array<bigint>, rarest: array<struct<value: bigint, parts: int>>>")
     def rarest(texts: pa.Array) -> pa.Array:
-        sizes, lengths, values, parts = [], [], [], []
+        sizes, bits, lengths, values, parts = [], [], [], [], []
         for _, data, offsets in byte_chunks(texts):
             text, value, _ = counted(*shingles(data, offsets, SHINGLE_WORDS))
             common = counts[(value % np.uint64(COUNTERS)).astype(np.int64)]
@@ -230,17 +243,20 @@ def rarest_shingles(words: Column, counts: np.ndarray) -> Column:
             # Similar texts share at least SIMILARITY of the shingles of either.
             taken = order[place <= np.floor(size * (1 - SIMILARITY) + 1e-6)[text]]
             sizes.append(size)
+            bits.append(sketches(text, value, len(size)).view(np.int64))
             lengths.append(np.bincount(text[taken], minlength=len(size)))
             values.append(value[taken].view(np.int64))
             parts.append(1 + common[taken] // SHARED_ROWS)
         if not sizes:
-            return pa.array([], pa.struct([("size", pa.int32()), ("rarest", pa.list_(kind))]))
+            return pa.array([], whole)
         lists = pa.ListArray.from_arrays(
             pa.array(np.append(0, np.cumsum(np.concatenate(lengths))), pa.int32()),
             pa.StructArray.from_arrays([pa.array(np.concatenate(values)),
                                         pa.array(np.concatenate(parts), pa.int32())], fields=list(kind)))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes), pa.int32()), lists],
-                                          ["size", "rarest"])
+        sketch = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * SKETCH_WORDS, pa.int32()),
+                                          pa.array(np.concatenate(bits).ravel()))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes), pa.int32()), sketch, lists],
+                                          fields=list(whole))
     return rarest(words)
 
 
@@ -250,6 +266,17 @@ def _own_share(size: Column) -> Column:
     return F.floor(size * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6) + 1
 
 
+def _can_be_similar(x: str, y: str) -> Column:
+    """False only for texts (aliases with ``size`` and ``sketch``) whose sizes or
+    sketches differ too much for ``SIMILARITY``."""
+    small, large = (f(F.col(f"{x}.size"), F.col(f"{y}.size")) for f in (F.least, F.greatest))
+    differ = sum((F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i]))
+                  for i in range(SKETCH_WORDS)), F.lit(0))
+    # Similar texts have at most this share of all their shingles to themselves.
+    alone = (small + large) * ((1 - SIMILARITY) / (1 + SIMILARITY))
+    return (small >= large * SIMILARITY - 1e-6) & (differ <= alone + 1e-6)
+
+
 def _still_apart(work: Workspace, large: DataFrame, roots: DataFrame, words: DataFrame) -> DataFrame | None:
     """Pairs (a, b) of different classes that can be similar, among members of
     large buckets; None if no such bucket holds more than one class."""
@@ -267,8 +294,8 @@ def _still_apart(work: Workspace, large: DataFrame, roots: DataFrame, words: Dat
     members = work.store(apart.join(words, "t"))
     keys = work.store(members.select("t", "root", "outside", rarest_shingles(
         F.col("words"), _shingle_counts(members)).alias("r")).select(
-        "t", "root", "outside", "r.size", F.posexplode("r.rarest").alias("place", "key")).select(
-        "t", "root", "outside", "size", "place", "key.*"))
+        "t", "root", "outside", "r.size", "r.sketch", F.posexplode("r.rarest").alias("place", "key")).select(
+        "t", "root", "outside", "size", "sketch", "place", "key.*"))
     # Texts outside are copied to all parts of a shingle, the others dealt into them.
     outside = keys.where("outside").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     dealt = keys.withColumn("part", F.pmod(F.xxhash64("t"), F.col("parts")).cast("int"))
@@ -276,9 +303,7 @@ def _still_apart(work: Workspace, large: DataFrame, roots: DataFrame, words: Dat
     own_x = F.col("x.place") < _own_share(F.col("x.size"))
     own_y = F.col("y.place") < _own_share(F.col("y.size"))
     met = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.part") == F.col("y.part"))
-                 & (F.col("x.root") != F.col("y.root"))
-                 & (F.col("x.size") >= F.col("y.size") * SIMILARITY - 1e-6)
-                 & (F.col("y.size") >= F.col("x.size") * SIMILARITY - 1e-6)
+                 & (F.col("x.root") != F.col("y.root")) & _can_be_similar("x", "y")
                  & F.when(F.col("x.size") <= F.col("y.size"), own_x).otherwise(own_y))
     return work.store(met.select(F.least("x.t", "y.t").alias("a"), F.greatest("x.t", "y.t").alias("b")).distinct())
 

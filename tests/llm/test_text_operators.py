@@ -120,6 +120,28 @@ def test_near_copies_within_a_template(spark):
     assert {r.document.doc_id: r.class_id for r in marked} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_texts_that_only_share_a_template_are_not_compared_in_full(spark, monkeypatch):
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choices("abcdefgh", k=8))
+    template = [word() for _ in range(170)]
+    texts = [" ".join(template[:80] + [word() for _ in range(30)] + template[80:]) for _ in range(200)]
+    compared, verified = [], near_text._verified
+    monkeypatch.setattr(near_text, "_verified", lambda pairs, words: (
+        compared.append(pairs.count()) or verified(pairs, words)))
+    marked = near_text.mark_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert marked.where("class_size > 1").count() == 0
+    assert len(compared) == 2 and compared[1] < len(texts)
+
+
+def test_sketches_differ_no_more_than_shingles():
+    values = np.random.default_rng(8).integers(1, 1 << 62, 3000).astype(np.uint64)
+    for common, own in [(0, 1), (100, 0), (100, 10), (1000, 250), (0, 1000)]:
+        first, second = values[:common + own], np.append(values[:common], values[-own:] if own else [])
+        bits = near_text.sketches(np.repeat([0, 1], common + own), np.concatenate([first, second]).astype(np.uint64), 2)
+        differ = sum(int(word).bit_count() for word in bits[0] ^ bits[1])
+        assert min(own, 50) <= differ <= 2 * own
+
+
 def test_signatures_agree_like_weighted_sets():
     random = np.random.default_rng(3)
     first, second = random.integers(1, 5, 400).astype(float), random.integers(1, 5, 400).astype(float)
