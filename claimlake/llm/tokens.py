@@ -23,8 +23,9 @@ from tokenizers import models
 
 from claimlake.llm.common import packed, release_memory
 
-# The split pattern that belongs to the rank files.
-SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The split pattern that belongs to the rank files.  Letters come first, before the
+# endings after an apostrophe: no word fits both, and most words are letters.
+SPLIT_PATTERN = (r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # The split pattern never matches across a space that follows other text, so a
 # text may be cut there.  Longer texts are worked off in parts of about this size.
 PART_CHARS = 1_000_000
@@ -90,10 +91,11 @@ class ByteBpe:
         self.model = models.BPE(vocab={self._shown(t): r for t, r in self.ranks.items()},
                                 merges=merges, ignore_merges=True)
         self.words = regex.compile(SPLIT_PATTERN)
+        self.packed = [rank.to_bytes(4, "little") for rank in range(len(self.token_bytes))]
         whole = {}
         for token, rank in self.ranks.items():
             try:  # with ``ignore_merges`` a word that is a token is never split
-                whole[token.decode()] = rank.to_bytes(4, "little")
+                whole[token.decode()] = self.packed[rank]
             except UnicodeDecodeError:
                 continue  # part of a character, which no word is
         self.known = Words(whole, self._merge)
@@ -112,7 +114,10 @@ class ByteBpe:
         return parts[0], parts[1]
 
     def _merge(self, word: str) -> bytes:
-        return b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(self._shown(word.encode())))
+        # Of printable ASCII characters, only the space is shown as another one.
+        shown = (word.replace(" ", self.to_char[32]) if word.isascii() and word.isprintable()
+                 else self._shown(word.encode()))
+        return b"".join([self.packed[token.id] for token in self.model.tokenize(shown)])
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text``, packed as little-endian unsigned 32-bit integers."""

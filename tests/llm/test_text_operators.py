@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from claimlake.llm import exact_dedup, near_text, repeats, tokens
@@ -219,3 +220,12 @@ def test_empty_tables(spark, vocabulary):
     assert near_text.mark_near_duplicates(none).count() == 0
     assert repeats.find_repeats(none).count() == 0
     assert tokens.tokenize_documents(none, vocabulary).count() == 0
+
+
+def test_split_pattern_finds_the_same_words_as_the_published_one():
+    published = regex.compile(
+        r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+    own = regex.compile(tokens.SPLIT_PATTERN)
+    draw = random.Random(6)
+    odd = "".join(draw.choices("'stremvld aé1²五  \n\t\u00a0\u0301.,_", k=100_000))
+    assert own.findall(odd) == published.findall(odd)
