@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -16,9 +17,12 @@ _SLICE = "__slice"
 
 
 def release_memory() -> None:
-    """Give back what earlier batches left in Arrow's memory pool.  Worker
-    processes live on from job to job and would keep it all along."""
+    """Give back what earlier batches left in Arrow's memory pool and in freed
+    arrays.  Worker processes live on from job to job and would keep it all along."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
 
 
 def packed(columns: list[str]) -> Column:

@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ import regex
 import tiktoken
 
 from claimlake.llm import exact_dedup, near_text, repeats, tokens
+from claimlake.llm.common import release_memory
 from claimlake.llm.queries import VOCABULARY_FILE
 
 SCHEMA = "doc_id long, text string, source string, kept string"
@@ -229,3 +231,12 @@ def test_split_pattern_finds_the_same_words_as_the_published_one():
     draw = random.Random(6)
     odd = "".join(draw.choices("'stremvld aé1²五  \n\t\u00a0\u0301.,_", k=100_000))
     assert own.findall(odd) == published.findall(odd)
+
+
+def test_freed_arrays_are_given_back():
+    held = lambda: int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+    blocks = [np.ones(8_000) for _ in range(3_000)]  # 192 MB
+    before, last = held(), blocks[-1]
+    del blocks
+    release_memory()
+    assert held() < before - 150_000_000 and last[0] == 1
