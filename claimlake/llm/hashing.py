@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from claimlake.llm.common import release_memory
+
 # Bytes hashed together; the arrays for them take about 40 times as much.
 CHUNK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C55
@@ -63,6 +65,7 @@ def byte_chunks(texts: pa.Array, size: int = CHUNK_BYTES
         last = min(last, len(column))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
+    release_memory()
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
